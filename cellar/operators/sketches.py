@@ -1,0 +1,98 @@
+"""Bounded-memory frequency summaries.
+
+``frequent_items`` finds every item whose share of all occurrences is at least ``support`` using
+mergeable Misra-Gries summaries: each partition keeps at most ``capacity`` counters (Arrow batches
+are counted with pandas and folded in), so no task holds more than ``capacity`` items whatever the
+data size. Summed over partitions, each item's estimate undercounts its true count by at most
+``N / (capacity + 1)``. Items whose summed estimate clears ``support * N - N / (capacity + 1)`` are
+the candidates: there are at most ``1 / (support - 1 / (capacity + 1))`` of them, so that small set
+is broadcast and counted exactly in a second pass. Shares returned are exact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellar.session import ensure_checkpoint_dir
+
+DEFAULT_CAPACITY = 4096
+
+
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (capacity+1)-th largest count and drop non-positive ones."""
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def misra_gries_partitions(
+    items_of: Callable[[pd.DataFrame], pd.Series], capacity: int
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A ``mapInPandas`` function emitting one summary (item, estimate, n) per partition."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            items = items_of(batch)
+            seen += len(items)
+            if len(items) == 0:
+                continue
+            merged = summary.add(items.value_counts(), fill_value=0).astype("int64")
+            summary = _reduce(merged, capacity)
+        out = pd.DataFrame({"item": summary.index.astype(object), "estimate": summary.values.astype("int64")})
+        out["n"] = 0
+        # One marker row carries the partition's total number of items.
+        marker = pd.DataFrame({"item": [None], "estimate": [0], "n": [seen]})
+        yield pd.concat([out, marker], ignore_index=True)
+
+    return run
+
+
+def frequent_items(
+    source: DataFrame,
+    items_of: Callable[[pd.DataFrame], pd.Series],
+    exact_items: DataFrame,
+    support: float,
+    capacity: int = DEFAULT_CAPACITY,
+) -> DataFrame:
+    """Items with share >= ``support``; columns (item, count, total, share).
+
+    ``items_of`` maps one Arrow batch of ``source`` to the pandas Series of its items, and
+    ``exact_items`` is the same items as a one-column frame ``item`` computed by Spark, used for
+    the exact count of the candidates.
+    """
+    if support <= 1.0 / (capacity + 1):
+        raise ValueError("capacity too small for the requested support")
+    ensure_checkpoint_dir(source.sparkSession)
+    summaries = source.mapInPandas(
+        misra_gries_partitions(items_of, capacity), "item string, estimate long, n long"
+    )
+    # Bounded: at most ``capacity`` rows per partition plus one marker row.
+    merged = (
+        summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"), F.sum("n").alias("n"))
+        .checkpoint(eager=True)
+    )
+    total = merged.where(F.col("item").isNull()).select("n").first()[0] or 0
+    slack = 1.0 / (capacity + 1)
+    candidates = (
+        merged.where(F.col("item").isNotNull())
+        .where(F.col("estimate") >= F.lit(total * (support - slack)))
+        .select("item", F.lit(total).cast("bigint").alias("total"))
+    )
+    exact = (
+        exact_items.join(F.broadcast(candidates.select("item")), "item", "left_semi")
+        .groupBy("item")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    return (
+        exact.join(F.broadcast(candidates), "item")
+        .withColumn("share", F.col("count") / F.col("total"))
+        .where(F.col("share") >= F.lit(support))
+    )

@@ -1,0 +1,58 @@
+"""Joins that stay balanced when one key holds a large share of one side.
+
+``hot_keys`` pre-aggregates the key column (partial aggregation, key columns only) and keeps keys
+holding at least ``share`` of the rows. At most ``1 / share`` keys can qualify, which bounds what is
+broadcast.
+
+``salted_join`` spreads each hot key of the large side over ``salt`` sub-keys (by a hash of the
+row) and replicates the matching rows of the other side once per sub-key. Cold keys keep sub-key 0
+and join as usual, so the result is exactly the plain equi-join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_SHARE = 0.002
+DEFAULT_SALT = 32
+
+
+def hot_keys(df: DataFrame, keys: list[str], share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Keys of ``df`` holding at least ``share`` of its rows (never more than ``1 / share`` keys)."""
+    total = df.count()
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.where(F.col("_n") >= F.lit(max(1.0, total * share))).select(*keys)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_keys: list[str],
+    small_keys: list[str],
+    how: str = "inner",
+    salt: int = DEFAULT_SALT,
+    share: float = DEFAULT_HOT_SHARE,
+) -> DataFrame:
+    """Equi-join ``big`` and ``small`` on ``big_keys[i] == small_keys[i]``, salting the hot keys of ``big``.
+
+    The two frames must have disjoint column names; all columns of both are kept. ``how`` is
+    ``inner`` or ``left`` (outer on the big side). The sub-key of a big row is a hash of the whole
+    row, so a rerun task puts every row under the same sub-key again.
+    """
+    hot = F.broadcast(hot_keys(big, big_keys, share).withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt))
+    big_s = (
+        big.join(hot, big_keys, "left")
+        .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int"))
+        .drop("_hot")
+    )
+    hot_small = hot.select(*[F.col(b).alias(s) for b, s in zip(big_keys, small_keys)], "_hot")
+    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(F.array(F.lit(0)))
+    small_s = (
+        small.join(hot_small, small_keys, "left")
+        .withColumn("_salt_s", F.explode(replicas).cast("int"))
+        .drop("_hot")
+    )
+    cond = [big_s[b] == small_s[s] for b, s in zip(big_keys, small_keys)] + [big_s["_salt"] == small_s["_salt_s"]]
+    return big_s.join(small_s, cond, how).drop("_salt", "_salt_s")
