@@ -51,7 +51,7 @@ def salted_join(
     replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(F.array(F.lit(0)))
     small_s = (
         small.join(hot_small, small_keys, "left")
-        .withColumn("_salt_s", F.explode(replicas).cast("int"))
+        .withColumn("_salt_s", F.explode(replicas))
         .drop("_hot")
     )
     cond = [big_s[b] == small_s[s] for b, s in zip(big_keys, small_keys)] + [big_s["_salt"] == small_s["_salt_s"]]
