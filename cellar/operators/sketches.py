@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.session import ensure_checkpoint_dir
+from cellar.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 DEFAULT_CAPACITY = 4096
 

@@ -14,6 +14,9 @@ from cellar.functions.text import WORD_SEPARATORS, word_tokens
 from cellar.operators.ordering import top_k
 from cellar.operators.sketches import frequent_items
 from cellar.session import read_table
+from cellar.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 # DuckDB tokenization matching ours: split on the five separators, drop empty pieces.
 WORD_TOKENS_SQL = """

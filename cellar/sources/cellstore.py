@@ -1,0 +1,200 @@
+"""A store of named cell tables on any Hadoop-compatible file system.
+
+Layout under ``root``::
+
+    _catalog/v<N>/      one Parquet version of the catalog: table_name, families, location
+    tables/<id>/v<N>/   one Parquet version of a table's cells, partitioned by family
+
+Tables are copy-on-write: a write produces a new version folder and then a new catalog version
+pointing at it, so a job can read a table and replace it in the same run, and readers never see a
+half-written table (they follow the catalog, which moves only after the data is complete). Table
+names are exact strings: case and white space count, so ``roster`` and ``Roster `` are two tables.
+The catalog itself holds one small row per table; it is the only thing read on the driver.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+
+CELL_SCHEMA = StructType(
+    [
+        StructField("row_key", StringType(), False),
+        StructField("family", StringType(), False),
+        StructField("qualifier", StringType(), False),
+        StructField("value", StringType(), True),
+        StructField("counter", LongType(), True),
+    ]
+)
+CELL_COLUMNS = [f.name for f in CELL_SCHEMA.fields]
+CATALOG_SCHEMA = StructType(
+    [
+        StructField("table_name", StringType(), False),
+        StructField("families", ArrayType(StringType(), False), False),
+        StructField("location", StringType(), False),
+    ]
+)
+
+
+class TableExistsError(Exception):
+    pass
+
+
+class NoSuchTableError(Exception):
+    pass
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[1:]))
+    return sorted(out)
+
+
+def _delete_tree(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+@dataclass
+class TableSpec:
+    table_name: str
+    families: list[str]
+
+
+class CellStore:
+    """Catalog and tables of one store root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._made_here: set[str] = set()
+
+    # ---------------------------------------------------------------- catalog
+    def _catalog_folder(self) -> str:
+        return f"{self.root}/_catalog"
+
+    def catalog_rows(self) -> list[tuple[str, list[str], str]]:
+        versions = _versions(self.spark, self._catalog_folder())
+        if not versions:
+            return []
+        df = self.spark.read.schema(CATALOG_SCHEMA).parquet(f"{self._catalog_folder()}/v{versions[-1]}")
+        return [(r.table_name, list(r.families), r.location) for r in df.collect()]
+
+    def catalog(self) -> DataFrame:
+        """(table_name, families) of every table."""
+        rows = [(n, f) for n, f, _ in self.catalog_rows()]
+        return self.spark.createDataFrame(rows, "table_name string, families array<string>")
+
+    def _write_catalog(self, rows: list[tuple[str, list[str], str]]) -> None:
+        versions = _versions(self.spark, self._catalog_folder())
+        nxt = (versions[-1] + 1) if versions else 1
+        self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{self._catalog_folder()}/v{nxt}"
+        )
+
+    def families(self, table: str) -> list[str]:
+        for name, fams, _ in self.catalog_rows():
+            if name == table:
+                return fams
+        raise NoSuchTableError(table)
+
+    def _table_folder(self, table: str) -> str:
+        return f"{self.root}/tables/{hashlib.sha1(table.encode('utf-8')).hexdigest()[:20]}"
+
+    # ---------------------------------------------------------------- DDL
+    @staticmethod
+    def resolve_specs(specs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(accepted, conflicts): one row per exact table name with its sorted distinct families,
+        and the names whose specs declare different family sets."""
+        per_spec = specs.select("table_name", F.array_sort(F.array_distinct("families")).alias("families"))
+        grouped = per_spec.groupBy("table_name").agg(
+            F.count_distinct("families").alias("_sets"), F.first("families").alias("families")
+        )
+        ok = grouped.where(F.col("_sets") == 1).select("table_name", "families")
+        bad = grouped.where(F.col("_sets") > 1).select("table_name")
+        return ok, bad
+
+    def create_tables(self, specs: DataFrame) -> DataFrame:
+        """Create every declared table that does not exist yet; returns the conflicting names.
+
+        Existing tables, their families and their data are left exactly as they are.
+        """
+        ok, conflicts = self.resolve_specs(specs)
+        wanted = [(r.table_name, list(r.families)) for r in ok.collect()]  # one row per declared table
+        rows = self.catalog_rows()
+        present = {n for n, _, _ in rows}
+        added = False
+        for name, fams in wanted:
+            if name in present:
+                continue
+            location = f"{self._table_folder(name)}/v1"
+            self.spark.createDataFrame([], CELL_SCHEMA).write.mode("overwrite").partitionBy("family").parquet(location)
+            self._made_here.add(self._table_folder(name))
+            rows.append((name, fams, location))
+            added = True
+        if added or not _versions(self.spark, self._catalog_folder()):
+            self._write_catalog(rows)
+        return conflicts
+
+    def drop_table(self, table: str) -> None:
+        """Remove a table from the catalog and delete its data; a missing table is an error.
+
+        Data folders are deleted only when this store object created them; a table created by an
+        earlier run is unlinked from the catalog and its folder left for the owner to remove.
+        """
+        rows = self.catalog_rows()
+        if table not in {n for n, _, _ in rows}:
+            raise NoSuchTableError(table)
+        self._write_catalog([r for r in rows if r[0] != table])
+        folder = self._table_folder(table)
+        if folder in self._made_here:
+            _delete_tree(self.spark, folder)
+            self._made_here.discard(folder)
+
+    # ---------------------------------------------------------------- data
+    def read(self, table: str) -> DataFrame:
+        for name, _, location in self.catalog_rows():
+            if name == table:
+                return self.spark.read.schema(CELL_SCHEMA).parquet(location).select(*CELL_COLUMNS)
+        raise NoSuchTableError(table)
+
+    def replace(self, table: str, cells: DataFrame) -> None:
+        """Store ``cells`` as the new contents of ``table`` (a new version, then the catalog flip)."""
+        rows = self.catalog_rows()
+        entry = [r for r in rows if r[0] == table]
+        if not entry:
+            raise NoSuchTableError(table)
+        folder = self._table_folder(table)
+        versions = _versions(self.spark, folder)
+        location = f"{folder}/v{(versions[-1] + 1) if versions else 1}"
+        (
+            cells.select(*CELL_COLUMNS)
+            .repartitionByRange("family", "row_key")
+            .sortWithinPartitions("family", "row_key", "qualifier")
+            .write.mode("overwrite")
+            .partitionBy("family")
+            .parquet(location)
+        )
+        self._write_catalog([(n, f, location if n == table else loc) for n, f, loc in rows])

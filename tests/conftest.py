@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import duckdb
-import pandas as pd
+from decimal import Decimal
 import pytest
 
 from cellar.session import local_session
@@ -43,44 +43,52 @@ def scratch():
     return tempfile.mkdtemp(prefix="cellar-test-")
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+class Rows:
+    """Result rows as plain Python values (None for NULL, float('nan') for NaN)."""
+
+    def __init__(self, columns: list[str], rows: list[tuple]):
+        self.columns = list(columns)
+        self.rows = [tuple(r) for r in rows]
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+
+def duck(tables_dir: str, sql: str) -> Rows:
     con = duckdb.connect()
     for f in os.listdir(tables_dir):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, f)}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return Rows(cols, cur.fetchall())
+
+
+def spark_rows(df) -> Rows:
+    return Rows(df.columns, [tuple(r) for r in df.collect()])
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat() if not hasattr(v, "hour") or True else v
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(v.tolist() if hasattr(v, "tolist") else v)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, Decimal):
+        return float(v)
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _sorted(rows: list[tuple]) -> list[tuple]:
+    normed = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(normed, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:
-    cols = list(expected.columns)
-    assert list(actual.columns) == cols, (list(actual.columns), cols)
-    a, e = rows_of(actual, cols), rows_of(expected, cols)
+def assert_same_rows(actual, expected: Rows, rel: float = 1e-9) -> None:
+    """Compare a Spark DataFrame (or Rows) with expected rows as multisets, floats within ``rel``."""
+    if not isinstance(actual, Rows):
+        actual = spark_rows(actual)
+    assert actual.columns == expected.columns, (actual.columns, expected.columns)
+    a, e = _sorted(actual.rows), _sorted(expected.rows)
     assert len(a) == len(e), (len(a), len(e))
     for ra, re_ in zip(a, e):
         for x, y in zip(ra, re_):
