@@ -346,3 +346,109 @@ def shop_payment_forecast(
             F.greatest(F.lit(0.0), F.col("_dow_mean") * trend).alias("pay_count_forecast"),
         )
     )
+
+
+# ------------------------------------------------------------------ landing and de-duplication
+
+def ingest_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed payment rows of every well-formed line, with day and strictly parsed event time."""
+    pay = payments(pay_log(spark, tables_dir))
+    return with_event_time(pay).select("line_id", "user_id", "shop_id", "time", "day", "event_time", "arrived_at")
+
+
+def land_payments(pay_log_df: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write the typed payment table partitioned by day, and the malformed lines with a reason.
+
+    Both writes replace their folder, so a rerun after a stop lands each line exactly once.
+    """
+    parsed = records.parse_payments(pay_log_df)
+    records.rejected(parsed, ["line_id", "line"]).write.mode("overwrite").parquet(quarantine_path)
+    good = with_event_time(records.accepted(parsed)).select(
+        "line_id", "user_id", "shop_id", "time", "day", "event_time", "arrived_at"
+    )
+    good.repartition("day").write.mode("overwrite").partitionBy("day").parquet(table_path)
+
+
+# DuckDB strict timestamp of a payment's time field.
+EVENT_TIME_SQL = (
+    "CASE WHEN regexp_matches(substring(time, 1, 19), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
+    "THEN try_strptime(substring(time, 1, 19), '%Y-%m-%d %H:%M:%S') END"
+)
+
+INGEST_PAYMENT_LINES_SQL = PAYMENT_FIELDS_SQL + f"""
+SELECT line_id, user_id, shop_id, time, day, {EVENT_TIME_SQL} AS event_time, arrived_at FROM pay
+"""
+
+
+def dedup_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct (user, shop, time) with its number of copies and earliest arrival."""
+    pay = payments(pay_log(spark, tables_dir)).select("user_id", "shop_id", "time", "arrived_at")
+    return pay.groupBy("user_id", "shop_id", "time").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("arrived_at").alias("first_arrival")
+    )
+
+
+DEDUP_PAYMENTS_SQL = PAYMENT_FIELDS_SQL + """
+SELECT user_id, shop_id, time, count(*)::BIGINT AS copies, min(arrived_at) AS first_arrival
+FROM pay GROUP BY user_id, shop_id, time
+"""
+
+# Payment records with three fields and a strict event time, for the time-based reference SQL.
+TIMED_PAYMENTS_SQL = f"""
+WITH split AS (
+  SELECT arrived_at, list_filter(string_split(line, ','), lambda x: x <> '') AS f FROM pay_log
+), fields AS (
+  SELECT arrived_at, f[1] AS user_id, f[2] AS shop_id, f[3] AS time FROM split WHERE len(f) >= 3
+), timed AS (
+  SELECT *, {EVENT_TIME_SQL} AS event_time FROM fields
+), tp AS (SELECT * FROM timed WHERE event_time IS NOT NULL)
+"""
+
+SHOP_HOURLY_PROFILE_SQL = TIMED_PAYMENTS_SQL + """
+SELECT shop_id, hour(event_time)::INTEGER AS hour, count(*)::BIGINT AS pay_count FROM tp GROUP BY 1, 2
+"""
+
+LATE_PAYMENT_REPORT_SQL = TIMED_PAYMENTS_SQL + """
+SELECT event_time::DATE AS event_date, count(*)::BIGINT AS line_count,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(event_time) > 86400000000)::BIGINT AS late_lines,
+       max(epoch_us(arrived_at) - epoch_us(event_time)) / 3600000000.0 AS max_delay_hours
+FROM tp WHERE arrived_at IS NOT NULL GROUP BY 1
+"""
+
+PAYMENT_SESSIONS_SQL = TIMED_PAYMENTS_SQL + """, o AS (
+  SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) IS NULL
+                   OR event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS s
+  FROM tp
+), g AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY event_time, s DESC ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*)::BIGINT AS payments, count(DISTINCT shop_id)::BIGINT AS shops
+FROM g GROUP BY user_id, sid
+"""
+
+SHOP_SLIDING_HOURLY_COUNTS_SQL = TIMED_PAYMENTS_SQL + """, w AS (
+  SELECT shop_id, time_bucket(INTERVAL 15 MINUTE, event_time) - k * INTERVAL 15 MINUTE AS window_start
+  FROM tp, (SELECT unnest([0, 1, 2, 3]) AS k)
+)
+SELECT shop_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*)::BIGINT AS pay_count
+FROM w GROUP BY 1, 2
+"""
+
+SHOP_DAY_ANOMALIES_SQL = r"""
+WITH split AS (SELECT list_filter(string_split(line, ','), lambda x: x <> '') AS f FROM pay_log),
+d AS (
+  SELECT f[2] AS shop_id,
+         CASE WHEN regexp_matches(substring(f[3], 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN try_strptime(substring(f[3], 1, 10), '%Y-%m-%d')::DATE END AS pay_date
+  FROM split WHERE len(f) >= 3
+), c AS (SELECT shop_id, pay_date, count(*) AS n FROM d WHERE pay_date IS NOT NULL GROUP BY ALL),
+span AS (SELECT shop_id, min(pay_date) AS lo, max(pay_date) AS hi FROM c GROUP BY shop_id),
+cal AS (SELECT shop_id, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS pay_date FROM span),
+dense AS (SELECT cal.shop_id, cal.pay_date, coalesce(c.n, 0) AS pay_count FROM cal LEFT JOIN c USING (shop_id, pay_date)),
+w AS (
+  SELECT *, count(*) OVER w28 AS k, avg(pay_count) OVER w28 AS baseline_mean, stddev_pop(pay_count) OVER w28 AS baseline_std
+  FROM dense WINDOW w28 AS (PARTITION BY shop_id ORDER BY pay_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT shop_id, pay_date, pay_count::BIGINT AS pay_count, baseline_mean, baseline_std FROM w
+WHERE k = 28 AND pay_count >= 10 AND pay_count > baseline_mean + 3 * baseline_std
+"""
