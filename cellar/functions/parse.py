@@ -46,3 +46,24 @@ def strict_timestamp_ntz(text: Column) -> Column:
         valid,
         F.make_timestamp_ntz(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), hh, mi, ss.cast("decimal(16,6)")),
     )
+
+
+def strict_utc_instant(text: Column) -> Column:
+    """Like :func:`strict_timestamp_ntz` but as a TIMESTAMP instant reading the wall clock as UTC.
+
+    Streaming watermarks need instants; reading the wall clock as UTC keeps the result independent
+    of the session time zone, and day windows then fall on wall-clock days.
+    """
+    ntz = strict_timestamp_ntz(text)
+    return F.when(
+        ntz.isNotNull(),
+        F.make_timestamp(
+            _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2), _int(text, 15, 2),
+            _int(text, 18, 2).cast("decimal(16,6)"), F.lit("UTC"),
+        ),
+    )
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))

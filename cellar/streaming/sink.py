@@ -1,0 +1,64 @@
+"""A result table kept current by a stream, one committed Parquet version per micro-batch.
+
+``foreachBatch`` hands each micro-batch with its ``batch_id``. The new state is written to
+``<root>/v=<batch_id>``; a version counts only once its ``_SUCCESS`` marker exists. A restart that
+replays a batch already committed finds its version and skips it, and a batch that died half-way
+is simply rewritten, so every batch is applied exactly once. Together with the stream's own
+checkpoint (which records the source offsets of every batch), nothing is lost or counted twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cellar.sources.cellstore import _fs
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _committed(self) -> list[int]:
+        fs, p = _fs(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    out.append(int(name[2:]))
+        return sorted(out)
+
+    def has(self, batch_id: int) -> bool:
+        return batch_id in self._committed()
+
+    def _read(self, version: int) -> DataFrame:
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(self.schema)
+        return reader.parquet(f"{self.root}/v={version}")
+
+    def latest_before(self, batch_id: int) -> DataFrame | None:
+        older = [v for v in self._committed() if v < batch_id]
+        return self._read(older[-1]) if older else None
+
+    def latest(self) -> DataFrame | None:
+        versions = self._committed()
+        return self._read(versions[-1]) if versions else None
+
+    def commit(self, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+
+    def all_versions(self) -> DataFrame | None:
+        """Union of every committed version (for append-only results, one version per batch)."""
+        versions = self._committed()
+        if not versions:
+            return None
+        out = self._read(versions[0])
+        for v in versions[1:]:
+            out = out.unionByName(self._read(v))
+        return out
