@@ -26,25 +26,22 @@ def _int(text: Column, start: int, length: int) -> Column:
 
 def strict_date(text: Column) -> Column:
     """Parse exactly 'YYYY-MM-DD' as DATE; NULL when malformed or not a calendar date."""
-    parsed = F.try_to_date(text, "yyyy-MM-dd")
-    return F.when(text.rlike(DATE_PATTERN) & (F.date_format(parsed, "yyyy-MM-dd") == text), parsed)
+    made = F.try_make_timestamp_ntz(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike(DATE_PATTERN), made.cast("date"))
 
 
 def strict_timestamp_ntz(text: Column) -> Column:
     """Parse exactly 'YYYY-MM-DD HH:MM:SS' as TIMESTAMP_NTZ; NULL when malformed or not a real instant.
 
-    The shape is checked by pattern, the calendar date by a strict date parse and the clock fields by
-    range, so the result depends neither on the session time zone nor on ANSI mode.
+    The shape is checked by pattern and the fields by ``try_make_timestamp_ntz``, which returns NULL
+    for an impossible date or clock time; nothing depends on the session time zone or ANSI mode.
     """
-    hh, mi, ss = _int(text, 12, 2), _int(text, 15, 2), _int(text, 18, 2)
-    valid = (
-        text.rlike(TIMESTAMP_PATTERN)
-        & strict_date(F.substring(text, 1, 10)).isNotNull()
-        & (hh <= 23) & (mi <= 59) & (ss <= 59)
-    )
     return F.when(
-        valid,
-        F.make_timestamp_ntz(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), hh, mi, ss.cast("decimal(16,6)")),
+        text.rlike(TIMESTAMP_PATTERN),
+        F.try_make_timestamp_ntz(
+            _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2), _int(text, 15, 2),
+            _int(text, 18, 2).cast("decimal(16,6)"),
+        ),
     )
 
 
