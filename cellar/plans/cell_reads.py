@@ -265,7 +265,7 @@ def pivot_roster_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivot_rows(_roster(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the cell filters, over the ``cells`` view.
+# DuckDB SQL stating what each cell filter returns, over the ``cells`` view.
 ROW_KEY_REGEX_SQL = "SELECT * FROM cells WHERE regexp_matches(row_key, '.*911', 's')"
 ROW_KEY_COMPARE_SQL = "SELECT * FROM cells WHERE row_key > '2014212911'"
 ROW_KEY_SUBSTRING_SQL = "SELECT * FROM cells WHERE contains(lower(row_key), '911')"

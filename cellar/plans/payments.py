@@ -18,7 +18,7 @@ from cellar.session import read_table
 from cellar.sources import records
 from cellar.sources.records import payments, payments_min_fields, with_event_time
 
-# DuckDB parse of the payment log shared by the reference SQL below.
+# DuckDB parse of the payment log shared by the DuckDB SQL below.
 PAYMENT_FIELDS_SQL = """
 WITH split AS (
   SELECT line_id, arrived_at, list_filter(string_split(line, ','), lambda x: x <> '') AS f FROM pay_log
@@ -393,7 +393,7 @@ SELECT user_id, shop_id, time, count(*)::BIGINT AS copies, min(arrived_at) AS fi
 FROM pay GROUP BY user_id, shop_id, time
 """
 
-# Payment records with three fields and a strict event time, for the time-based reference SQL.
+# Payment records with three fields and a strict event time, for the time-based DuckDB SQL.
 TIMED_PAYMENTS_SQL = f"""
 WITH split AS (
   SELECT arrived_at, list_filter(string_split(line, ','), lambda x: x <> '') AS f FROM pay_log
