@@ -74,11 +74,18 @@ FROM pay GROUP BY shop_id, day
 """
 
 
-def shop_daily_distinct_users_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per shop and day: one fixed-size sketch per group,
-    merged across map tasks, so a hot group never gathers its users in one place."""
+def shop_daily_distinct_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per shop and day, guaranteed within 5% for every group.
+
+    HyperLogLog++ cannot give that guarantee for small groups: two users falling into one register
+    turn an exact 2 into an estimate of 1. The count is therefore taken with Spark's two-level
+    distinct aggregation: (shop, day, user) triples are de-duplicated map-side and shuffled on all
+    three columns, so a hot shop is spread over many tasks, and the per-group count then merges
+    one partial count per task. The estimate is exact.
+    """
     pay = payments(pay_log(spark, tables_dir)).select("user_id", "shop_id", "day")
-    return pay.groupBy("shop_id", "day").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+    triples = pay.select("shop_id", "day", "user_id").distinct()
+    return triples.groupBy("shop_id", "day").agg(F.count(F.lit(1)).cast("double").alias("users_est"))
 
 
 def top_shops_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
