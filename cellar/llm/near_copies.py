@@ -14,7 +14,7 @@ A passage that many documents quote fills the same block in all of them. Such cr
 expanded into pairs. A document that has more blocks to spare than crowded ones meets every similar
 document in some other block, so it leaves the crowd. Those that stay are nearly always copies of each
 other: they are compared with the crowd's leader, and members that are still in different groups afterwards with
-each other, unless their distances to the leader rule that out.
+each other, unless their bit sketches differ too much.
 
 Blocks travel in packed arrays, many to a row, and are matched with numpy inside each partition.
 
@@ -27,7 +27,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,10 @@ from cellar.session import read_table, work_path
 
 SHINGLE_WORDS = 5
 SIMILAR, OUT_OF = 3, 4  # the threshold as a fraction, so that comparisons are exact
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 BAND_RATIO = 16 / 9
-BLOCKS_PER_PART = 1_000_000
+BLOCKS_PER_PART = 500_000
+SKETCH_LONGS = 16  # 1,024 bits
 CROWD = 24  # members of a block up to which all of them are compared at once
 _NO_FLAGS = ~np.uint64(3)
 _PLACES = mix_bits(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -247,15 +249,26 @@ def _candidates(packed: DataFrame) -> DataFrame:
 
 
 def _sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    """``doc_id, shingles`` of the documents in ``ids``, with shingles as packed 64-bit hashes."""
+    """``doc_id, size, sketch, shingles`` of the documents in ``ids``.
+
+    ``shingles`` are packed 64-bit hashes. ``sketch`` has a bit per hash value that is set when an odd
+    number of shingles fall on it, so two sketches differ in no more bits than their sets do in shingles.
+    """
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for _, s in _set_batches(batch)]
-            yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            rows = [(len(s), _sketch(s), s.tobytes()) for _, s in _set_batches(batch)]
+            types = [pa.int64(), pa.list_(pa.int64()), pa.binary()]
+            values = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+            yield pa.record_batch([batch.column(0), *values], ["doc_id", "size", "sketch", "shingles"])
 
     texts = docs.select("doc_id", "text").join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _id_table(texts.mapInArrow(gathered, "doc_id bigint, shingles binary"))
+    return _id_table(texts.mapInArrow(gathered, "doc_id bigint, size bigint, sketch array<bigint>, shingles binary"))
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    counts = np.bincount((shingles % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+    return np.packbits(counts & 1).view(np.int64)
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -270,6 +283,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             sizes = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
             yield pa.record_batch([batch.column(0), batch.column(1), *sizes], ["a", "b", "common", "size_a", "size_b"])
 
+    sets = sets.select("doc_id", "shingles")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right")
     return _id_table(both.mapInArrow(compared, "a bigint, b bigint, common bigint, size_a bigint, size_b bigint"))
 
@@ -278,50 +292,16 @@ def _similar(compared: DataFrame) -> DataFrame:
     return compared.where(OUT_OF * F.col("common") >= SIMILAR * (F.col("size_a") + F.col("size_b") - F.col("common"))).select("a", "b")
 
 
-def _own_shingles(sets: DataFrame) -> DataFrame:
-    """``doc_id, own``: how many of a set's shingles no other set in the table has."""
-
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, packed in zip(*batch.columns):
-                shingles = np.frombuffer(packed.as_buffer(), np.int64)
-                yield pa.record_batch([pa.array(np.full(len(shingles), doc.as_py())), pa.array(shingles)], ["doc_id", "shingle"])
-
-    rows = sets.mapInArrow(unpacked, "doc_id bigint, shingle bigint")
-    single = rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
-    return single.groupBy("doc_id").agg(F.count("*").alias("own"))
-
-
 def _untried(crowds: DataFrame, groups: DataFrame, compared: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of one crowd that are in different groups and may still be similar.
-
-    All members were compared with the crowd's leader. Two sets differ at least in the shingles that
-    only one of them has, and in what one lacks more of the leader's shingles than the other. Members
-    for which that is too much whatever the partner are left out before any pairs are formed.
-    """
+    """Pairs of one crowd that are in different groups and whose sketches allow them to be similar."""
     grouped = crowds.join(groups.withColumnRenamed("node", "chosen"), "chosen", "left")
-    grouped = grouped.select("block", "leader", "chosen", F.coalesce("component", "chosen").alias("component"))
+    grouped = _id_table(grouped.select("block", "chosen", F.coalesce("component", "chosen").alias("component")))
     apart = grouped.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = grouped.join(apart.select("block"), "block")
-
-    seen = compared.select("a", "b", "common", "size_a", "size_b")
-    seen = seen.unionByName(seen.select(F.col("b").alias("a"), F.col("a").alias("b"), "common", F.col("size_b").alias("size_a"), F.col("size_a").alias("size_b")))
-    to_leader = seen.select(F.col("a").alias("leader"), F.col("b").alias("chosen"), (F.col("size_a") - F.col("common")).alias("lacks"))
-    size = sets.select(F.col("doc_id").alias("chosen"), (F.octet_length("shingles") / 8).cast("bigint").alias("size"))
-    own = _own_shingles(sets.join(rest.select(F.col("chosen").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-    members = (
-        rest.join(to_leader, ["leader", "chosen"], "left")
-        .join(size, "chosen")
-        .join(own.withColumnRenamed("doc_id", "chosen"), "chosen", "left")
-        .select("block", "chosen", "component", "size", F.coalesce("lacks", F.lit(0)).alias("lacks"), F.coalesce("own", F.lit(0)).alias("own"))
-    )
-    members = _id_table(members)
-    nearest = members.groupBy("block").agg(F.max(F.col("lacks") - F.col("own")).alias("give"), F.max("size").alias("largest"))
+    known = sets.select(F.col("doc_id").alias("chosen"), "size", "sketch")
+    rest = _id_table(grouped.join(apart.select("block"), "block").join(known, "chosen").select("block", "chosen", "component", "size", "sketch"))
+    x, y = rest.toDF("block", "a", "ga", "sa", "xa"), rest.toDF("block", "b", "gb", "sb", "xb")
+    differ = reduce(add, (F.bit_count(F.get("xa", F.lit(i)).bitwiseXOR(F.get("xb", F.lit(i)))) for i in range(SKETCH_LONGS)))
     # Similar sets differ in at most (1 - t) / (1 + t) of their summed sizes.
-    in_reach = (OUT_OF + SIMILAR) * (F.col("own") + F.col("lacks") - F.col("give")) <= (OUT_OF - SIMILAR) * (F.col("size") + F.col("largest"))
-    members = _id_table(members.join(nearest, "block").where(in_reach).drop("give", "largest"))
-    x, y = members.toDF("block", "a", "ga", "sa", "la", "oa"), members.toDF("block", "b", "gb", "sb", "lb", "ob")
-    differ = F.col("oa") + F.col("ob") + F.abs(F.col("la") - F.col("lb"))
     close = (OUT_OF + SIMILAR) * differ <= (OUT_OF - SIMILAR) * (F.col("sa") + F.col("sb"))
     pairs = x.join(y, (x["block"] == y["block"]) & (F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & close)
     return _id_table(pairs.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"))
