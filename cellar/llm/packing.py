@@ -21,6 +21,7 @@ often as they occur; an empty table gives no rows.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -111,7 +112,7 @@ def pack(docs: DataFrame, path: str | None = None, row_tokens: int = ROW_TOKENS,
     path = tokenizer_path(path)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path, lambda ids: array("H", ids).tobytes())
+        encoder = WordEncoder(path, lambda ids: array("i", ids).tobytes())
         pool: list[tuple[int, int, np.ndarray]] = []
         held = 0
         id_type = pa.int64()

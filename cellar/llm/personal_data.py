@@ -100,6 +100,7 @@ def _features(span: str, before: str, after: str) -> list[float]:
         float(letters > 0),
         float(any(c in "()" for c in span)),
         float(len(groups) in (3, 4, 5)),
+        float(len(groups[0]) == 4 if groups else 0),
         float("." in span),
         float("-" in span),
         float(before.isalnum() or before in ("+", "@", "-", ".", "(") and before != ""),
@@ -156,6 +157,7 @@ def train_field(texts: list[str], rounds: int = 60, rate: float = 0.3) -> np.nda
     """Weights by feature and kind, from the pattern matches in ``texts``."""
     examples = []
     for text in texts:
+        text += " 2024-01-05 12:30, 1999-12-31"  # dates are made of digits and dashes too
         spans = pattern_spans(text)
         # Every second text loses the plus and country code of its phone numbers but keeps their labels.
         for start, _, end in [s for s in reversed(spans) if s[1] == 3] if len(text) % 2 else []:

@@ -29,8 +29,8 @@ from cellar.session import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
-BATCH_CHARS = 4_000_000
-CACHED_WORDS = 600_000
+BATCH_CHARS = 2_000_000
+CACHED_WORDS = 500_000
 _UNSAFE_SPACE = re.compile(r"\s ")
 _SAFE_CUT = re.compile(r"(?<=\S) ")
 #: The split pattern that the "ByteLevel" pre-tokenizer stands for.
