@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z is the very end; $ would also match before a final line break.
 # A number in decimal or exponent form with an optional sign, e.g. 80, 70.5, .5, 1e2, +85.25, -3.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The special double spellings accepted besides decimals.
 SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
 
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strict_double(token: Column) -> Column:

@@ -136,7 +136,6 @@ def declared_families(specs: DataFrame, table: str) -> list[str]:
         specs.where(F.col("table_name") == table)
         .select(F.explode("families").alias("f"))
         .distinct()
-        .limit(10_000)
         .collect()
     )
     return sorted(r.f for r in rows)

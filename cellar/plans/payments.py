@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.parse import strict_date
 from cellar.operators.ordering import top_k_per_group
-from cellar.session import read_table
+from cellar.session import read_table, work_path
 from cellar.sources import records
 from cellar.sources.records import payments, payments_min_fields, with_event_time
 
@@ -75,17 +75,13 @@ FROM pay GROUP BY shop_id, day
 
 
 def shop_daily_distinct_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct users per shop and day, guaranteed within 5% for every group.
+    """Estimated distinct users per shop and day, from sketches that stay small however busy a shop is.
 
-    HyperLogLog++ cannot give that guarantee for small groups: two users falling into one register
-    turn an exact 2 into an estimate of 1. The count is therefore taken with Spark's two-level
-    distinct aggregation: (shop, day, user) triples are de-duplicated map-side and shuffled on all
-    three columns, so a hot shop is spread over many tasks, and the per-group count then merges
-    one partial count per task. The estimate is exact.
+    With 2^14 buckets the standard error is about 0.6%, and small groups are counted exactly.
     """
     pay = payments(pay_log(spark, tables_dir)).select("user_id", "shop_id", "day")
-    triples = pay.select("shop_id", "day", "user_id").distinct()
-    return triples.groupBy("shop_id", "day").agg(F.count(F.lit(1)).cast("double").alias("users_est"))
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(14)))
+    return pay.groupBy("shop_id", "day").agg(users.cast("double").alias("users_est"))
 
 
 def top_shops_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -308,50 +304,71 @@ def shop_sliding_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def shop_payment_forecast(
-    spark: SparkSession, tables_dir: str, horizon_days: int = 14, history_weeks: int = 4
+    spark: SparkSession, tables_dir: str, horizon_days: int = 14, half_life_weeks: float = 4.0
 ) -> DataFrame:
     """Seasonal forecast of each shop's daily payments for the ``horizon_days`` after the log ends.
 
-    Daily counts are densified per shop over the last ``history_weeks`` weeks before the log's
-    last date (zeros where a shop took nothing). The forecast for a date is the shop's mean count
-    on the same weekday over those weeks, scaled by the shop's recent trend (the last week's mean
-    over the whole window's mean), never below zero. Everything is one aggregation per shop and
-    weekday; no shop's history is gathered in one place.
+    The forecast for a date is the shop's mean count on that weekday over the whole log, scaled by the
+    shop's recent trend (the last week's mean over the mean of all days). Days count half as much for
+    every ``half_life_weeks`` that they lie back; days without payments count as zero. Only days with
+    payments are stored: the weights of all days are summed once, from the calendar.
     """
     pay = payments_min_fields(pay_log(spark, tables_dir)).select("shop_id", "time")
-    d = strict_date(F.substring("time", 1, 10))
     counts = (
-        pay.select("shop_id", d.alias("pay_date")).where(F.col("pay_date").isNotNull())
-        .groupBy("shop_id", "pay_date").agg(F.count(F.lit(1)).alias("pay_count"))
+        pay.select("shop_id", strict_date(F.substring("time", 1, 10)).alias("pay_date"))
+        .where(F.col("pay_date").isNotNull())
+        .groupBy("shop_id", "pay_date")
+        .agg(F.count(F.lit(1)).alias("pay_count"))
     )
-    last = counts.agg(F.max("pay_date")).first()[0]  # one scalar: the log's last date
-    if last is None:
-        return spark.createDataFrame([], "shop_id string, forecast_date date, pay_count_forecast double")
-    end = F.lit(last)
-    days = history_weeks * 7
-    history = F.sequence(F.date_sub(end, days - 1), end)
-    grid = counts.select("shop_id").distinct().select("shop_id", F.explode(history).alias("pay_date"))
-    dense = (
-        grid.join(counts, ["shop_id", "pay_date"], "left")
-        .withColumn("pay_count", F.coalesce("pay_count", F.lit(0)))
-        .withColumn("_end", end)
+    path = work_path(spark, "daily-counts")
+    counts.write.parquet(path)  # used three times; the log is parsed once
+    counts = spark.read.parquet(path)
+
+    span = counts.agg(F.min("pay_date").alias("first"), F.max("pay_date").alias("last"))
+    weight = F.pow(F.lit(0.5), F.date_diff("last", "pay_date") / F.lit(7 * half_life_weeks))
+    calendar = (
+        span.where(F.col("last").isNotNull())
+        .select("last", F.explode(F.sequence("first", "last")).alias("pay_date"))
+        .select("last", "pay_date", F.dayofweek("pay_date").alias("weekday"), weight.alias("weight"))
     )
-    recent = F.col("pay_date") > F.date_sub("_end", 7)
-    per_shop = dense.groupBy("shop_id").agg(
-        F.avg("pay_count").alias("_all"), F.avg(F.when(recent, F.col("pay_count"))).alias("_recent"), F.first("_end").alias("_end")
+    weekdays = calendar.groupBy("weekday").agg(F.sum("weight").alias("weekday_weight"))
+    future = (
+        calendar.groupBy("last")
+        .agg(F.sum("weight").alias("all_weight"))
+        .select("all_weight", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days))).alias("forecast_date"))
+        .withColumn("weekday", F.dayofweek("forecast_date"))
+        .join(weekdays, "weekday", "left")
     )
-    per_dow = dense.groupBy("shop_id", F.dayofweek("pay_date").alias("_dow")).agg(F.avg("pay_count").alias("_dow_mean"))
-    future = per_shop.select(
-        "shop_id", "_all", "_recent", F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon_days))).alias("forecast_date")
+    weighted = counts.join(F.broadcast(calendar), "pay_date")  # one row per day of the log
+    recent = F.when(F.col("pay_date") > F.date_sub("last", 7), F.col("pay_count")).otherwise(0)
+    per_weekday = weighted.groupBy("shop_id", "weekday").agg(
+        F.sum(F.col("weight") * F.col("pay_count")).alias("held"), F.sum(recent).alias("recent")
     )
-    trend = F.when(F.col("_all") > 0, F.col("_recent") / F.col("_all")).otherwise(F.lit(1.0))
-    return (
-        future.join(per_dow, (future.shop_id == per_dow.shop_id) & (F.dayofweek(future.forecast_date) == per_dow._dow))
-        .select(
-            future.shop_id,
-            "forecast_date",
-            F.greatest(F.lit(0.0), F.col("_dow_mean") * trend).alias("pay_count_forecast"),
-        )
+    # One row per shop with its weekdays in a map of at most seven entries.
+    shops = per_weekday.groupBy("shop_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("weekday", "held"))).alias("by_weekday"),
+        F.sum("held").alias("all_held"),
+        (F.sum("recent") / 7).alias("recent_mean"),
+    )
+    days = future.agg(F.collect_list(F.struct("forecast_date", "weekday", "weekday_weight", "all_weight")).alias("days")).first()
+    if days is None or not days["days"]:
+        return spark.createDataFrame([], "shop_id string, forecast_date date, pay_count_forecast double")
+    ahead = F.array(
+        *[
+            F.struct(
+                F.lit(d["forecast_date"]).alias("forecast_date"),
+                F.lit(d["weekday"]).alias("weekday"),
+                F.lit(d["weekday_weight"]).alias("weekday_weight"),
+                F.lit(d["all_weight"]).alias("all_weight"),
+            )
+            for d in days["days"]
+        ]
+    )
+    held = F.coalesce(F.try_element_at("by_weekday", F.col("d.weekday")), F.lit(0.0))
+    weekday_mean = F.when(F.col("d.weekday_weight") > 0, held / F.col("d.weekday_weight")).otherwise(0.0)
+    trend = F.col("recent_mean") / (F.col("all_held") / F.col("d.all_weight"))
+    return shops.select("*", F.explode(ahead).alias("d")).select(
+        "shop_id", F.col("d.forecast_date").alias("forecast_date"), (weekday_mean * trend).alias("pay_count_forecast")
     )
 
 
@@ -373,7 +390,8 @@ def land_payments(pay_log_df: DataFrame, table_path: str, quarantine_path: str)
     good = with_event_time(records.accepted(parsed)).select(
         "line_id", "user_id", "shop_id", "time", "day", "event_time", "arrived_at"
     )
-    good.repartition("day").write.mode("overwrite").partitionBy("day").parquet(table_path)
+    # A busy day is spread over many tasks, and so over several files.
+    good.repartition("day", F.pmod(F.xxhash64("line_id"), F.lit(32))).write.mode("overwrite").partitionBy("day").parquet(table_path)
 
 
 # DuckDB strict timestamp of a payment's time field.

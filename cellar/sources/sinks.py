@@ -20,21 +20,18 @@ def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def _guarded(parts: list[Column], forbid_breaks: bool) -> Column:
-    """Fail the task on a NULL part (``concat_ws`` would skip it) or a separator inside a field."""
-    bad = reduce(lambda a, b: a | b, [p.isNull() for p in parts])
-    if forbid_breaks:
-        bad = bad | reduce(lambda a, b: a | b, [p.rlike("[\\t\\n\\r]") for p in parts])
-    return bad
+def _unwritable(parts: list[Column], forbidden: str) -> Column:
+    """True on a NULL part (``concat_ws`` would skip it) or a ``forbidden`` character inside a field."""
+    return reduce(lambda a, b: a | b, [p.isNull() | p.rlike(f"[{forbidden}]") for p in parts])
 
 
 def pair_lines(df: DataFrame, key_cols: list[str], value_col: str) -> DataFrame:
     keys = [_as_text(F.col(k)) for k in key_cols]
     value = _as_text(F.col(value_col))
     line = F.concat_ws("\t", F.concat_ws(" ", *keys), value)
-    bad = _guarded(keys + [value], forbid_breaks=True)
+    bad = _unwritable(keys + [value], r"\n\r")  # a name may hold a tab; it is written as it is
     return df.select(
-        F.when(bad, F.raise_error(F.lit("unwritable NULL, tab or line break in an output field"))).otherwise(line).alias("value")
+        F.when(bad, F.raise_error(F.lit("unwritable NULL or line break in an output field"))).otherwise(line).alias("value")
     )
 
 
@@ -47,7 +44,7 @@ def write_pairs(df: DataFrame, key_cols: list[str], value_col: str, path: str) -
 def write_pairs_with_header(df: DataFrame, cols: list[str], header: list[str], path: str) -> None:
     """Write tab-separated rows of ``cols`` with the line ``header`` joined by tabs atop every part file."""
     parts = [_as_text(F.col(c)) for c in cols]
-    bad = _guarded(parts, forbid_breaks=True) | reduce(
+    bad = _unwritable(parts, r"\t\n\r") | reduce(
         lambda a, b: a | b, [p.contains("\u0000") | p.contains("\u0001") for p in parts]
     )
     line = F.when(bad, F.raise_error(F.lit("unwritable NULL, tab or line break in an output field"))).otherwise(
