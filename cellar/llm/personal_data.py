@@ -6,7 +6,7 @@ features can count digits or test a checksum, and a dynamic programme over the t
 at-signs picks boundaries and types jointly. Spans are at most ``MAX_ATOMS`` atoms long; an atom is a
 run of letters, a run of digits, or a single other character.
 
-The field is trained on the pattern matches of at most ``SAMPLE_DOCS`` documents. Some of them are
+The field is trained on the pattern matches of about ``SAMPLE_DOCS`` documents. Some of them are
 rewritten first, so that it learns shapes that the patterns do not know.
 
 Defined results: a null text is empty; pattern matches always stay, also where two kinds overlap; added
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.llm.samples import sample_rows
 from cellar.session import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -244,9 +245,9 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def learn_personal_data(docs: DataFrame) -> np.ndarray:
-    """Train the field on documents that hold digits or at-signs; the sample is fixed by the texts' hashes."""
-    likely = docs.where(F.col("text").rlike("[0-9]{3}|@")).select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCS)
-    return train_field([row["text"] for row in likely.collect()])
+    """Train the field on a sample of the documents that hold digits or at-signs."""
+    likely = docs.where(F.col("text").rlike("[0-9]{3}|@"))
+    return train_field([row["text"] for row in sample_rows(likely, SAMPLE_DOCS, "text")])
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ Features are hashes of whole words and of their first bytes, so inflected forms
 features that are over-represented in toxic documents enter the model; other words say nothing about
 which sentence is toxic.
 
-The model is fitted on at most ``SAMPLE_DOCS`` labelled documents of each class.
+The model is fitted on about ``SAMPLE_DOCS`` labelled documents of each class.
 
 Defined results: a text that is null or has no words gets the score of an empty sentence, near 0.
 Documents without a label are scored but not learned from. With no toxic or no harmless document to
@@ -26,10 +26,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.llm.samples import sample_rows
 from cellar.llm.word_hashes import NOT_ALPHANUMERIC, hash_words
 from cellar.session import read_table
 
-SAMPLE_DOCS = 4000
+SAMPLE_DOCS = 1500
 BATCH_BYTES = 1_000_000
 PREFIX_BYTES = 5
 MIN_DOCS = 4  # a feature must occur in this many toxic sample documents
@@ -152,10 +153,8 @@ def score_toxicity(docs: DataFrame, model: Model, min_sentence: float = 0.5) ->
 
 
 def learn_toxicity(labelled: DataFrame) -> Model:
-    """A model from rows of ``text, toxic``; the sample of each class is fixed by the texts' hashes."""
-    rows = []
-    for label in (0, 1):
-        rows += labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").select("text", "toxic").limit(SAMPLE_DOCS).collect()
+    """A model from rows of ``doc_id, text, toxic``."""
+    rows = [row for label in (0, 1) for row in sample_rows(labelled.where(F.col("toxic") == label), SAMPLE_DOCS, "text", "toxic")]
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], bool))
 
 

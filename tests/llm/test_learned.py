@@ -54,7 +54,7 @@ def test_the_offending_sentence_is_found(spark, odd_docs, no_docs):
     assert scored[1]["score"] > 0.5 > scored[2]["score"]
     assert scored[1]["offending"] == ["word3 grumblefoo word4."]
     assert toxicity.score_toxicity(odd_docs, model).where("score between 0 and 0.5").count() == odd_docs.count()
-    assert toxicity.score_toxicity(no_docs, toxicity.learn_toxicity(no_docs.selectExpr("text", "1 as toxic"))).isEmpty()
+    assert toxicity.score_toxicity(no_docs, toxicity.learn_toxicity(no_docs.selectExpr("doc_id", "text", "1 as toxic"))).isEmpty()
 
 
 PATTERNS = [
