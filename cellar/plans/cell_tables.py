@@ -66,13 +66,14 @@ SELECT table_name, families FROM g WHERE sets = 1 AND table_name <> 'audit'
 
 
 def load_cell_snapshot(spark: SparkSession, tables_dir: str, table: str = "roster") -> DataFrame:
-    """Validate the cell snapshot against the table's declared families, store it, and scan it back."""
-    root = work_path(spark, "cellstore")
-    store = CellStore(spark, root)
+    """Validate the cell snapshot against the table's declared families, store it, and scan it back.
+
+    Invalid cells are stored with their reason as the load's report.
+    """
+    store = CellStore(spark, work_path(spark, "cellstore"))
     store.create_tables(read_table(spark, tables_dir, "table_specs"))
     valid, invalid = validate_snapshot(read_table(spark, tables_dir, "cells"), store.families(table))
-    invalid.write.mode("overwrite").parquet(f"{root}/quarantine/{table}")
-    store.replace(table, valid)
+    store.apply_batch(table, "snapshot", change=lambda _, __: valid, report=lambda _: invalid)
     return store.read(table)
 
 

@@ -10,8 +10,11 @@ order. Rows repeating a ``seq`` are retried copies of one request.
   earlier writes within the row. The requests are hash-partitioned by row key, sorted by
   (row_key, seq) inside each partition and folded in order by ``mapInPandas``, holding only the
   current row's written cells in memory. Each request arrives with the starting state of the cell
-  it checks (a join), so the fold never needs a row's other cells. The applied requests then go
-  through the put path to give the final table.
+  it checks (a join), so the fold never needs a row's other cells. The fold hands on the cell that a
+  request wrote, so the outcomes alone give the final table.
+
+Both change a table of a :class:`cellar.sources.cellstore.CellStore`, once per named batch. The entry
+points start from the ``cells`` snapshot, attached where it lies to a fresh store.
 """
 
 from __future__ import annotations
@@ -24,8 +27,9 @@ from pyspark.sql import functions as F
 
 from cellar.operators.skew import salted_join
 from cellar.plans.cell_reads import CELL_COLUMNS, KEY, cells
-from cellar.session import read_table
+from cellar.session import read_table, table_path, work_path
 from cellar.functions.shipping import ship_by_value
+from cellar.sources.cellstore import CellStore
 
 ship_by_value(__name__)
 
@@ -78,10 +82,29 @@ def upsert(cells_df: DataFrame, puts: DataFrame, families=ROSTER_FAMILIES) -> tu
     return apply_puts(cells_df, winning_puts(valid)), rejected
 
 
+def store_puts(store: CellStore, table: str, puts: DataFrame, batch: str) -> DataFrame:
+    """Apply ``puts`` to a stored table as ``batch``; returns the stored rejects with their reasons."""
+    families = store.families(table)
+    return store.apply_batch(
+        table,
+        batch,
+        change=lambda stored, _: upsert(stored, puts, families)[0],
+        report=lambda stored: upsert(stored, puts, families)[1],
+    )
+
+
+def roster_store(spark: SparkSession, tables_dir: str) -> CellStore:
+    """A fresh store whose table ``roster`` starts as the ``cells`` snapshot."""
+    store = CellStore(spark, work_path(spark, "cellstore"))
+    store.attach("roster", ROSTER_FAMILIES, table_path(tables_dir, "cells"))
+    return store
+
+
 def upsert_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The roster table after a batch of puts."""
-    new_cells, _ = upsert(cells(spark, tables_dir), put_requests(spark, tables_dir))
-    return new_cells
+    """The stored roster table after a batch of puts."""
+    store = roster_store(spark, tables_dir)
+    store_puts(store, "roster", put_requests(spark, tables_dir), "puts")
+    return store.read("roster")
 
 
 UPSERT_CELLS_SQL = """
@@ -159,7 +182,7 @@ FROM req WHERE family NOT IN (SELECT f FROM fam) OR value IS NULL
 
 # ------------------------------------------------------------------ compare-and-put
 
-CAS_OUT_SCHEMA = "seq long, row_key string, applied boolean"
+CAS_OUT_SCHEMA = "seq long, row_key string, if_absent boolean, applied boolean, family string, qualifier string, value string"
 
 
 def _fold_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,11 +211,15 @@ def _fold_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if ok:
                 written[(r.family, r.qualifier)] = r.value
             applied.append(ok)
-        yield pd.DataFrame({"seq": pdf["seq"], "row_key": pdf["row_key"], "applied": applied})
+        out = pdf[["seq", "row_key", "family", "qualifier", "value"]]
+        yield out.assign(if_absent=pdf["expected"].isna(), applied=applied)
 
 
 def cas_outcomes(cells_df: DataFrame, requests: DataFrame) -> DataFrame:
-    """(seq, row_key, applied) of every compare-and-put request, applied in ``seq`` order per row."""
+    """Every compare-and-put request with ``applied``, and ``if_absent`` where it names no expected value.
+
+    Requests apply in ``seq`` order within their row.
+    """
     c = cells_df.select(
         F.col("row_key").alias("_c_rk"),
         F.col("family").alias("_c_f"),
@@ -215,29 +242,32 @@ def cas_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cas_requests")
 
 
+def store_conditional_puts(store: CellStore, table: str, requests: DataFrame, batch: str) -> DataFrame:
+    """Apply compare-and-put ``requests`` to a stored table as ``batch``; returns their stored outcomes."""
+    return store.apply_batch(
+        table,
+        batch,
+        change=lambda stored, outcomes: apply_puts(stored, winning_puts(outcomes.where("applied"))),
+        report=lambda stored: cas_outcomes(stored, requests),
+    )
+
+
 def put_if_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every compare-and-put request that names an expected value."""
-    req = cas_requests(spark, tables_dir)
-    out = cas_outcomes(cells(spark, tables_dir), req)
-    wanted = req.where(F.col("expected").isNotNull()).select("seq")
-    return out.join(wanted, "seq", "left_semi").select("seq", "row_key", "applied")
+    store = roster_store(spark, tables_dir)
+    outcomes = store_conditional_puts(store, "roster", cas_requests(spark, tables_dir), "conditional-puts")
+    return outcomes.where("not if_absent").select("seq", "row_key", "applied")
 
 
 def put_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every compare-and-put request that demands an absent cell."""
-    req = cas_requests(spark, tables_dir)
-    out = cas_outcomes(cells(spark, tables_dir), req)
-    wanted = req.where(F.col("expected").isNull()).select("seq")
-    return out.join(wanted, "seq", "left_semi").select("seq", "row_key", "applied")
-
-
-def apply_conditional_puts(cells_df: DataFrame, requests: DataFrame) -> DataFrame:
-    """The table after all compare-and-put requests."""
-    outcomes = cas_outcomes(cells_df, requests).where("applied").select("seq")
-    applied = requests.join(outcomes, "seq", "left_semi").select(*PUT_COLUMNS)
-    return apply_puts(cells_df, winning_puts(applied))
+    store = roster_store(spark, tables_dir)
+    outcomes = store_conditional_puts(store, "roster", cas_requests(spark, tables_dir), "conditional-puts")
+    return outcomes.where("if_absent").select("seq", "row_key", "applied")
 
 
 def conditional_put_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The roster table after all compare-and-put requests, applied in call order."""
-    return apply_conditional_puts(cells(spark, tables_dir), cas_requests(spark, tables_dir))
+    """The stored roster table after all compare-and-put requests, applied in call order."""
+    store = roster_store(spark, tables_dir)
+    store_conditional_puts(store, "roster", cas_requests(spark, tables_dir), "conditional-puts")
+    return store.read("roster")

@@ -9,6 +9,9 @@ Final states are plain sums per cell (partial aggregation; order-free). Per-requ
 running sums in ``seq`` order per cell, computed with :func:`cellar.operators.running.running_sum`,
 which bounds the rows any single window task sorts even when one cell receives a large share of
 all requests.
+
+Increments change a table of a :class:`cellar.sources.cellstore.CellStore` once per named batch, so a
+batch that is sent again counts nothing twice. The entry points start from an empty ``pay_counters``.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.operators.running import checked_long, exact_sum, running_sum
-from cellar.session import read_table
+from cellar.operators.running import LONG_MIN, checked_long, exact_sum, running_sum
+from cellar.session import read_table, work_path
+from cellar.sources.cellstore import CellStore
 from cellar.sources.records import payments
 
 KEY = ["row_key", "family", "qualifier"]
@@ -39,17 +43,43 @@ def totals_in_order(requests: DataFrame) -> DataFrame:
     return running_sum(distinct_increments(requests), KEY, "seq", "amount", "total")
 
 
-def counter_table(increments: DataFrame) -> DataFrame:
-    """(row_key, family, qualifier, counter) of every cell touched by a non-zero amount."""
-    agg = increments.groupBy(*KEY).agg(
-        exact_sum(F.col("amount")).alias("_sum"), F.count_if(F.col("amount") != 0).alias("_writes")
+def held_counters(cells: DataFrame) -> DataFrame:
+    """(row_key, family, qualifier, amount) of stored counters; a text cell among them fails the job."""
+    held = F.when(F.col("value").isNull(), F.col("counter")).otherwise(F.raise_error(F.lit("a text cell is not a counter")))
+    return cells.select(*KEY, held.alias("amount"))
+
+
+def add_increments(cells: DataFrame, increments: DataFrame) -> DataFrame:
+    """Stored counter cells after ``increments``; counters that exist stay, also at 0."""
+    parts = held_counters(cells).withColumn("_write", F.lit(True)).unionByName(
+        increments.select(*KEY, "amount", (F.col("amount") != 0).alias("_write"))
     )
-    return agg.where(F.col("_writes") > 0).select(*KEY, checked_long(F.col("_sum")).alias("counter"))
+    summed = parts.groupBy(*KEY).agg(exact_sum(F.col("amount")).alias("_sum"), F.bool_or("_write").alias("_exists"))
+    return summed.where("_exists").select(*KEY, F.lit(None).cast("string").alias("value"), checked_long(F.col("_sum")).alias("counter"))
+
+
+def store_increments(store: CellStore, table: str, requests: DataFrame, batch: str) -> DataFrame:
+    """Apply increment ``requests`` to a stored table as ``batch``; returns them with their stored totals."""
+
+    def totals(cells: DataFrame) -> DataFrame:
+        # What a counter holds already comes before every request.
+        held = held_counters(cells).withColumn("seq", F.lit(LONG_MIN).cast("bigint"))
+        out = running_sum(distinct_increments(requests).unionByName(held), KEY, "seq", "amount", "total")
+        return out.where(F.col("seq") > F.lit(LONG_MIN).cast("bigint")).select(*REQUEST_COLUMNS, "total")
+
+    return store.apply_batch(table, batch, change=lambda cells, told: add_increments(cells, told), report=totals)
+
+
+def counter_store(spark: SparkSession) -> CellStore:
+    """A fresh store with an empty table ``pay_counters``."""
+    store = CellStore(spark, work_path(spark, "cellstore"))
+    store.create_tables(spark.createDataFrame([("pay_counters", ["daily", "weekly"])], "table_name string, families array<string>"))
+    return store
 
 
 def increment_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct increment request with the total it returns."""
-    return totals_in_order(counter_requests(spark, tables_dir)).select(*REQUEST_COLUMNS, "total")
+    """Every distinct increment request with the total it returns; the counters are stored."""
+    return store_increments(counter_store(spark), "pay_counters", counter_requests(spark, tables_dir), "increments")
 
 
 INCREMENT_COUNTER_SQL = """
@@ -76,8 +106,11 @@ SELECT seq, row_key, family, qualifier, total FROM t WHERE amount = 0
 
 
 def counter_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The counter table after all increments."""
-    return counter_table(distinct_increments(counter_requests(spark, tables_dir)))
+    """The stored counter table after all increments."""
+    store = counter_store(spark)
+    increments = distinct_increments(counter_requests(spark, tables_dir))
+    store.apply_batch("pay_counters", "increments", change=lambda cells, _: add_increments(cells, increments))
+    return store.read("pay_counters").select(*KEY, "counter")
 
 
 COUNTER_STATE_SQL = """
@@ -97,15 +130,16 @@ def multi_increment_rows(row_keys: DataFrame, increments=MULTI_INCREMENT) -> Dat
 
 
 def increment_counters_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After the single increments, one multi-column increment per row; the three columns' totals."""
+    """After the single increments, one multi-column increment per row; the three columns' stored totals."""
     req = distinct_increments(counter_requests(spark, tables_dir))
     multi = multi_increment_rows(req.select("row_key").distinct())
+    both = req.select(*KEY, "amount").unionByName(multi)
+    store = counter_store(spark)
+    store.apply_batch("pay_counters", "increments", change=lambda cells, _: add_increments(cells, both))
     cols = F.lit(False)
     for f, q, _ in MULTI_INCREMENT:
         cols = cols | ((F.col("family") == f) & (F.col("qualifier") == q))
-    touched = req.where(cols).select(*KEY, "amount")
-    both = touched.unionByName(multi)
-    return both.groupBy(*KEY).agg(checked_long(exact_sum(F.col("amount"))).alias("total"))
+    return store.read("pay_counters").where(cols).select(*KEY, F.col("counter").alias("total"))
 
 
 INCREMENT_COUNTERS_MULTI_SQL = """
@@ -120,11 +154,13 @@ SELECT row_key, family, qualifier, sum(amount)::BIGINT AS total FROM u GROUP BY
 
 
 def payments_to_daily_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counter table with one daily counter per (day, shop), incremented once per payment."""
-    pay = payments(read_table(spark, tables_dir, "pay_log")).select("shop_id", "day")
-    return pay.groupBy(F.col("day").alias("row_key"), F.col("shop_id").alias("qualifier")).agg(
-        F.count(F.lit(1)).alias("counter")
-    ).select("row_key", F.lit("daily").alias("family"), "qualifier", "counter")
+    """Stored counter table with one daily counter per (day, shop), incremented once per payment."""
+    increments = payments(read_table(spark, tables_dir, "pay_log")).select(
+        F.col("day").alias("row_key"), F.lit("daily").alias("family"), F.col("shop_id").alias("qualifier"), F.lit(1).cast("bigint").alias("amount")
+    )
+    store = counter_store(spark)
+    store.apply_batch("pay_counters", "payments", change=lambda cells, _: add_increments(cells, increments))
+    return store.read("pay_counters").select(*KEY, "counter")
 
 
 PAYMENTS_TO_DAILY_COUNTERS_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators.skew import salted_join
-from cellar.session import ensure_checkpoint_dir, read_table
+from cellar.session import ensure_checkpoint_dir, read_table, work_path
 from cellar.sources import records
 
 EDGE_FIELDS_SQL = """
@@ -30,19 +30,24 @@ def edge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_edge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed edge rows (line_id, file_name, child, parent); headers and malformed lines left out."""
-    return records.edges(edge_lines(spark, tables_dir)).select("line_id", "file_name", "child", "parent")
+    """Land every edge line, and return the typed table of the well-formed ones as it was stored."""
+    path = work_path(spark, "edges")
+    return land_edges(edge_lines(spark, tables_dir), f"{path}/table", f"{path}/quarantine")
 
 
 INGEST_EDGE_LINES_SQL = EDGE_FIELDS_SQL + "SELECT line_id, file_name, child, parent FROM e"
 
 
-def land_edges(edge_lines_df: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the typed edge table and the malformed lines (headers are dropped, not quarantined)."""
+def land_edges(edge_lines_df: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Write the typed edge table and the malformed lines to new folders; returns the table.
+
+    Headers are dropped, not quarantined.
+    """
     parsed = records.parse_edges(edge_lines_df)
     bad = parsed.where(F.col(records.REASON) == "too_few_fields").select("line_id", "value", records.REASON)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    records.accepted(parsed).select("line_id", "file_name", "child", "parent").write.mode("overwrite").parquet(table_path)
+    bad.write.parquet(quarantine_path)
+    records.accepted(parsed).select("line_id", "file_name", "child", "parent").write.parquet(table_path)
+    return edge_lines_df.sparkSession.read.parquet(table_path)
 
 
 def two_hop(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.parse import strict_date
 from cellar.operators.ordering import top_k_per_group
-from cellar.session import read_table, work_path
+from cellar.session import read_table, stored, work_path
 from cellar.sources import records
 from cellar.sources.records import payments, payments_min_fields, with_event_time
 
@@ -375,23 +375,25 @@ def shop_payment_forecast(
 # ------------------------------------------------------------------ landing and de-duplication
 
 def ingest_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed payment rows of every well-formed line, with day and strictly parsed event time."""
-    pay = payments(pay_log(spark, tables_dir))
-    return with_event_time(pay).select("line_id", "user_id", "shop_id", "time", "day", "event_time", "arrived_at")
+    """Land every payment line, and return the typed table of the well-formed ones as it was stored."""
+    path = work_path(spark, "payments")
+    return land_payments(pay_log(spark, tables_dir), f"{path}/table", f"{path}/quarantine")
 
 
-def land_payments(pay_log_df: DataFrame, table_path: str, quarantine_path: str) -> None:
+def land_payments(pay_log_df: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write the typed payment table partitioned by day, and the malformed lines with a reason.
 
-    Both writes replace their folder, so a rerun after a stop lands each line exactly once.
+    Both folders must be new, so a run after a stop takes fresh ones and lands each line exactly once.
+    Returns the table as it was stored.
     """
     parsed = records.parse_payments(pay_log_df)
-    records.rejected(parsed, ["line_id", "line"]).write.mode("overwrite").parquet(quarantine_path)
+    records.rejected(parsed, ["line_id", "line"]).write.parquet(quarantine_path)
     good = with_event_time(records.accepted(parsed)).select(
         "line_id", "user_id", "shop_id", "time", "day", "event_time", "arrived_at"
     )
     # A busy day is spread over many tasks, and so over several files.
-    good.repartition("day", F.pmod(F.xxhash64("line_id"), F.lit(32))).write.mode("overwrite").partitionBy("day").parquet(table_path)
+    good.repartition("day", F.pmod(F.xxhash64("line_id"), F.lit(32))).write.partitionBy("day").parquet(table_path)
+    return pay_log_df.sparkSession.read.schema(good.schema).parquet(table_path).select(*good.columns)
 
 
 # DuckDB strict timestamp of a payment's time field.
@@ -406,11 +408,12 @@ SELECT line_id, user_id, shop_id, time, day, {EVENT_TIME_SQL} AS event_time, arr
 
 
 def dedup_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct (user, shop, time) with its number of copies and earliest arrival."""
+    """Store one row per distinct (user, shop, time) with its number of copies and earliest arrival."""
     pay = payments(pay_log(spark, tables_dir)).select("user_id", "shop_id", "time", "arrived_at")
-    return pay.groupBy("user_id", "shop_id", "time").agg(
+    once = pay.groupBy("user_id", "shop_id", "time").agg(
         F.count(F.lit(1)).alias("copies"), F.min("arrived_at").alias("first_arrival")
     )
+    return stored(once, "deduplicated-payments")
 
 
 DEDUP_PAYMENTS_SQL = PAYMENT_FIELDS_SQL + """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators.ordering import number_in_order, top_k_per_group
-from cellar.session import read_table
+from cellar.session import read_table, work_path
 from cellar.sources import records
 
 # DuckDB parse of score lines matching ours: space fields, strict double in field 2.
@@ -28,18 +28,20 @@ def score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed (line_id, name, score) rows of every well-formed line."""
-    return records.scores(score_lines(spark, tables_dir)).select("line_id", "name", "score")
+    """Land every score line, and return the typed table of the well-formed ones as it was stored."""
+    path = work_path(spark, "scores")
+    return land_scores(score_lines(spark, tables_dir), f"{path}/table", f"{path}/quarantine")
 
 
 INGEST_SCORE_LINES_SQL = SCORE_FIELDS_SQL + "SELECT line_id, name, score FROM sc"
 
 
-def land_scores(score_lines_df: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the typed score table and the malformed lines with their reason (reruns replace both)."""
+def land_scores(score_lines_df: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Write the typed score table and the malformed lines with their reason to new folders; returns the table."""
     parsed = records.parse_scores(score_lines_df)
-    records.rejected(parsed, ["line_id", "value"]).write.mode("overwrite").parquet(quarantine_path)
-    records.accepted(parsed).select("line_id", "name", "score").write.mode("overwrite").parquet(table_path)
+    records.rejected(parsed, ["line_id", "value"]).write.parquet(quarantine_path)
+    records.accepted(parsed).select("line_id", "name", "score").write.parquet(table_path)
+    return score_lines_df.sparkSession.read.parquet(table_path)
 
 
 def mean_by_name(scores: DataFrame) -> DataFrame:
@@ -64,9 +66,13 @@ def run_mean_score_by_name(score_lines_df: DataFrame, out_path: str, quarantine_
 
 
 def score_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every score record with its 1-based position in ascending score order (ties by name, NaN last)."""
-    sc = records.scores(score_lines(spark, tables_dir)).select("name", "score")
-    return number_in_order(sc, [F.col("score").asc(), F.col("name").asc()]).select("position", "name", "score")
+    """Every score record with its 1-based position in ascending score order (ties by name, NaN last).
+
+    The lines are landed first, so malformed ones are in quarantine.
+    """
+    sc = ingest_score_lines(spark, tables_dir)
+    # The line id lets the sort split a score and name that many lines share.
+    return number_in_order(sc, [F.col("score").asc(), F.col("name").asc(), F.col("line_id").asc()]).select("position", "name", "score")
 
 
 SCORE_SORT_SQL = SCORE_FIELDS_SQL + """
@@ -74,12 +80,16 @@ SELECT row_number() OVER (ORDER BY score ASC, name ASC)::BIGINT AS position, nam
 """
 
 
-def run_score_sort(score_lines_df: DataFrame, out_path: str) -> None:
-    """Batch job: write ``name<TAB>score`` text whose part files, read in name order, are in order."""
+def run_score_sort(score_lines_df: DataFrame, out_path: str, quarantine_path: str) -> None:
+    """Batch job: write ``name<TAB>score`` text whose part files, read in name order, are in order.
+
+    Malformed lines go to quarantine with their reason.
+    """
     from cellar.sources.sinks import pair_lines
 
-    sc = records.scores(score_lines_df).select("name", "score")
-    ordered = sc.orderBy(F.col("score").asc(), F.col("name").asc())
+    parsed = records.parse_scores(score_lines_df)
+    records.rejected(parsed, ["line_id", "value"]).write.parquet(quarantine_path)
+    ordered = records.accepted(parsed).orderBy(F.col("score").asc(), F.col("name").asc(), F.col("line_id").asc())
     pair_lines(ordered, ["name"], "score").write.mode("errorifexists").text(out_path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators.skew import salted_join
-from cellar.session import read_table
+from cellar.session import read_table, work_path
 from cellar.sources import records
 
 SITE_FIELDS_SQL = r"""
@@ -38,25 +38,33 @@ def site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every routed line as (line_id, kind, id, name); headers and malformed lines left out."""
-    return records.site_records(site_lines(spark, tables_dir)).select("line_id", "kind", "id", "name")
+    """Land the mixed lines as factory and address tables, and return both as (line_id, kind, id, name)."""
+    path = work_path(spark, "sites")
+    land_sites(site_lines(spark, tables_dir), f"{path}/factories", f"{path}/addresses", f"{path}/quarantine")
+    factories = spark.read.parquet(f"{path}/factories").select(
+        "line_id", F.lit("factory").alias("kind"), F.col("address_id").alias("id"), F.col("factory_name").alias("name")
+    )
+    addresses = spark.read.parquet(f"{path}/addresses").select(
+        "line_id", F.lit("address").alias("kind"), F.col("address_id").alias("id"), F.col("address_name").alias("name")
+    )
+    return factories.unionByName(addresses)
 
 
 SPLIT_SITE_LINES_SQL = SITE_FIELDS_SQL + "SELECT line_id, kind, id, name FROM typed"
 
 
 def land_sites(site_lines_df: DataFrame, factories_path: str, addresses_path: str, quarantine_path: str) -> None:
-    """Write the factory and address tables and the malformed lines (headers are dropped)."""
+    """Write the factory and address tables and the malformed lines to new folders (headers are dropped)."""
     parsed = records.parse_site_lines(site_lines_df)
     bad = parsed.where(F.col(records.REASON) == "malformed").select("line_id", "value", records.REASON)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.parquet(quarantine_path)
     good = records.accepted(parsed)
     good.where(F.col("kind") == "factory").select(
         "line_id", F.col("name").alias("factory_name"), F.col("id").alias("address_id")
-    ).write.mode("overwrite").parquet(factories_path)
+    ).write.parquet(factories_path)
     good.where(F.col("kind") == "address").select(
         "line_id", F.col("id").alias("address_id"), F.col("name").alias("address_name")
-    ).write.mode("overwrite").parquet(addresses_path)
+    ).write.parquet(addresses_path)
 
 
 def join_factories_to_addresses(sites: DataFrame) -> DataFrame:

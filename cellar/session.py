@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -58,6 +58,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/cellar-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written to a fresh folder of this run and read back."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, table: str) -> str:
     """Location of one input table inside a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{table}.parquet"

@@ -2,24 +2,29 @@
 
 Layout under ``root``::
 
-    _catalog/v<N>/      one Parquet version of the catalog: table_name, families, location
-    tables/<id>/v<N>/   one Parquet version of a table's cells, partitioned by family
+    _catalog/v<N>/           one Parquet version of the catalog
+    tables/<id>/cells-<M>/   one Parquet version of a table's cells, sorted by key
+    tables/<id>/report-<M>/  what one batch of requests reported back
 
 Tables are copy-on-write: a write produces a new version folder and then a new catalog version
 pointing at it, so a job can read a table and replace it in the same run, and readers never see a
-half-written table (they follow the catalog, which moves only after the data is complete). Table
-names are exact strings: case and white space count, so ``roster`` and ``Roster `` are two tables.
-The catalog itself holds one small row per table; it is the only thing read on the driver.
+half-written table (they follow the catalog, which moves only after the data is complete). The same
+catalog version names the batch that made the change, so a batch that is sent again, after a stop
+or by mistake, changes nothing. Table names are exact strings: case and white space count, so
+``roster`` and ``Roster `` are two tables. The catalog holds one small row per table, with one short
+entry per applied batch; it is the only thing read on the driver.
 """
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
 
 CELL_SCHEMA = StructType(
     [
@@ -35,15 +40,12 @@ CATALOG_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
         StructField("families", ArrayType(StringType(), False), False),
-        StructField("location", StringType(), False),
+        StructField("location", StringType(), True),
+        StructField("batches", MapType(StringType(), StringType(), True), False),
     ]
 )
 
 
-class TableExistsError(Exception):
-    pass
-
-
 class NoSuchTableError(Exception):
     pass
 
@@ -54,12 +56,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+def _versions(spark: SparkSession, folder: str, complete: bool = True) -> list[int]:
+    """Version numbers in ``folder``, in order; ``complete`` leaves out writes that were cut short."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
@@ -67,7 +65,7 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if not complete or fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(int(name[1:]))
     return sorted(out)
 
@@ -77,10 +75,14 @@ def _delete_tree(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-@dataclass
-class TableSpec:
+@dataclass(frozen=True)
+class TableEntry:
+    """One table in the catalog. ``location`` is None until cells are stored."""
+
     table_name: str
     families: list[str]
+    location: str | None = None
+    batches: dict[str, str | None] = field(default_factory=dict)  # applied batch -> its report's folder
 
 
 class CellStore:
@@ -89,40 +91,48 @@ class CellStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._made_here: set[str] = set()
+        self._made_here: dict[str, list[str]] = {}  # table -> folders
 
     # ---------------------------------------------------------------- catalog
     def _catalog_folder(self) -> str:
         return f"{self.root}/_catalog"
 
-    def catalog_rows(self) -> list[tuple[str, list[str], str]]:
+    def entries(self) -> list[TableEntry]:
         versions = _versions(self.spark, self._catalog_folder())
         if not versions:
             return []
         df = self.spark.read.schema(CATALOG_SCHEMA).parquet(f"{self._catalog_folder()}/v{versions[-1]}")
-        return [(r.table_name, list(r.families), r.location) for r in df.collect()]
+        return [TableEntry(r.table_name, list(r.families), r.location, dict(r.batches)) for r in df.collect()]
+
+    def entry(self, table: str) -> TableEntry:
+        for found in self.entries():
+            if found.table_name == table:
+                return found
+        raise NoSuchTableError(table)
 
     def catalog(self) -> DataFrame:
         """(table_name, families) of every table."""
-        rows = [(n, f) for n, f, _ in self.catalog_rows()]
+        rows = [(e.table_name, e.families) for e in self.entries()]
         return self.spark.createDataFrame(rows, "table_name string, families array<string>")
 
-    def _write_catalog(self, rows: list[tuple[str, list[str], str]]) -> None:
-        versions = _versions(self.spark, self._catalog_folder())
+    def _write_catalog(self, entries: list[TableEntry]) -> None:
+        versions = _versions(self.spark, self._catalog_folder(), complete=False)
         nxt = (versions[-1] + 1) if versions else 1
-        self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self._catalog_folder()}/v{nxt}"
-        )
+        rows = [(e.table_name, e.families, e.location, e.batches) for e in entries]
+        self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.parquet(f"{self._catalog_folder()}/v{nxt}")
+
+    def _update(self, changed: TableEntry) -> None:
+        self._write_catalog([changed if e.table_name == changed.table_name else e for e in self.entries()])
 
     def families(self, table: str) -> list[str]:
-        for name, fams, _ in self.catalog_rows():
-            if name == table:
-                return fams
-        raise NoSuchTableError(table)
+        return self.entry(table).families
 
     def _table_folder(self, table: str) -> str:
         return f"{self.root}/tables/{hashlib.sha1(table.encode('utf-8')).hexdigest()[:20]}"
 
+    def _new_folder(self, table: str, kind: str) -> str:
+        return f"{self._table_folder(table)}/{kind}-{uuid.uuid4().hex[:12]}"
+
     # ---------------------------------------------------------------- DDL
     @staticmethod
     def resolve_specs(specs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -142,59 +152,71 @@ class CellStore:
         Existing tables, their families and their data are left exactly as they are.
         """
         ok, conflicts = self.resolve_specs(specs)
-        wanted = [(r.table_name, list(r.families)) for r in ok.collect()]  # one row per declared table
-        rows = self.catalog_rows()
-        present = {n for n, _, _ in rows}
-        added = False
-        for name, fams in wanted:
-            if name in present:
-                continue
-            location = f"{self._table_folder(name)}/v1"
-            self.spark.createDataFrame([], CELL_SCHEMA).write.mode("overwrite").partitionBy("family").parquet(location)
-            self._made_here.add(self._table_folder(name))
-            rows.append((name, fams, location))
-            added = True
-        if added or not _versions(self.spark, self._catalog_folder()):
-            self._write_catalog(rows)
+        wanted = [TableEntry(r.table_name, list(r.families)) for r in ok.collect()]  # one row per declared table
+        entries = self.entries()
+        present = {e.table_name for e in entries}
+        missing = [e for e in wanted if e.table_name not in present]
+        if missing or not entries:
+            self._write_catalog(entries + missing)
         return conflicts
 
+    def attach(self, table: str, families: list[str] | tuple[str, ...], location: str) -> None:
+        """Add a table whose cells already lie at ``location``; they are read there and never changed."""
+        self._write_catalog([e for e in self.entries() if e.table_name != table] + [TableEntry(table, list(families), location)])
+
     def drop_table(self, table: str) -> None:
         """Remove a table from the catalog and delete its data; a missing table is an error.
 
-        Data folders are deleted only when this store object created them; a table created by an
-        earlier run is unlinked from the catalog and its folder left for the owner to remove.
+        Folders are deleted only when this store object wrote them; what an earlier run wrote is
+        unlinked from the catalog and left for the owner to remove.
         """
-        rows = self.catalog_rows()
-        if table not in {n for n, _, _ in rows}:
-            raise NoSuchTableError(table)
-        self._write_catalog([r for r in rows if r[0] != table])
-        folder = self._table_folder(table)
-        if folder in self._made_here:
+        self.entry(table)
+        self._write_catalog([e for e in self.entries() if e.table_name != table])
+        for folder in self._made_here.pop(table, []):
             _delete_tree(self.spark, folder)
-            self._made_here.discard(folder)
 
     # ---------------------------------------------------------------- data
     def read(self, table: str) -> DataFrame:
-        for name, _, location in self.catalog_rows():
-            if name == table:
-                return self.spark.read.schema(CELL_SCHEMA).parquet(location).select(*CELL_COLUMNS)
-        raise NoSuchTableError(table)
+        location = self.entry(table).location
+        if location is None:
+            return self.spark.createDataFrame([], CELL_SCHEMA)
+        return self.spark.read.schema(CELL_SCHEMA).parquet(location).select(*CELL_COLUMNS)
 
     def replace(self, table: str, cells: DataFrame) -> None:
         """Store ``cells`` as the new contents of ``table`` (a new version, then the catalog flip)."""
-        rows = self.catalog_rows()
-        entry = [r for r in rows if r[0] == table]
-        if not entry:
-            raise NoSuchTableError(table)
-        folder = self._table_folder(table)
-        versions = _versions(self.spark, folder)
-        location = f"{folder}/v{(versions[-1] + 1) if versions else 1}"
-        (
-            cells.select(*CELL_COLUMNS)
-            .repartitionByRange("family", "row_key")
-            .sortWithinPartitions("family", "row_key", "qualifier")
-            .write.mode("overwrite")
-            .partitionBy("family")
-            .parquet(location)
-        )
-        self._write_catalog([(n, f, location if n == table else loc) for n, f, loc in rows])
+        self._update(replace(self.entry(table), location=self._write_cells(table, cells)))
+
+    def apply_batch(
+        self,
+        table: str,
+        batch: str,
+        change: Callable[[DataFrame, DataFrame | None], DataFrame],
+        report: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame | None:
+        """Change ``table`` by one named batch of requests, once, and return the batch's stored report.
+
+        ``report(cells)`` is what the requests give back, such as rejected puts or new totals. It is
+        stored first, and ``change(cells, report)`` then gives the table's new cells. A batch that the
+        table already holds is not applied again; its report is returned as it was stored.
+        """
+        entry = self.entry(table)
+        if batch not in entry.batches:
+            cells, told, path = self.read(table), None, None
+            if report:
+                path = self._new_folder(table, "report")
+                self._made_here.setdefault(table, []).append(path)
+                report(cells).write.parquet(path)
+                told = self.spark.read.parquet(path)
+            location = self._write_cells(table, change(cells, told))
+            entry = replace(entry, location=location, batches=entry.batches | {batch: path})
+            self._update(entry)
+        path = entry.batches[batch]
+        return self.spark.read.parquet(path) if path else None
+
+    def _write_cells(self, table: str, cells: DataFrame) -> str:
+        location = self._new_folder(table, "cells")
+        self._made_here.setdefault(table, []).append(location)
+        # Sorted files let a scan skip row groups by family and key; the full key splits any busy row.
+        ordered = cells.select(*CELL_COLUMNS).repartitionByRange("family", "row_key", "qualifier")
+        ordered.sortWithinPartitions("family", "row_key", "qualifier").write.parquet(location)
+        return location

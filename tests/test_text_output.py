@@ -6,6 +6,8 @@ import os
 import tempfile
 from datetime import date, timedelta
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cellar.functions.parse import strict_date, strict_double
@@ -50,9 +52,10 @@ def test_a_landed_day_is_spread_over_files_and_rejects_are_kept(spark):
     table, quarantine = f"{folder}/payments", f"{folder}/quarantine"
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which would join such small files
     try:
-        for _ in range(2):  # a rerun replaces the first run's rows
+        landed = land_payments(spark.read.parquet(f"{folder}/pay_log.parquet"), table, quarantine)
+        with pytest.raises(AnalysisException):  # what an earlier run landed is never overwritten
             land_payments(spark.read.parquet(f"{folder}/pay_log.parquet"), table, quarantine)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert spark.read.parquet(table).count() == 500 and spark.read.parquet(quarantine).count() == 1
+    assert landed.count() == 500 and spark.read.parquet(quarantine).count() == 1
     assert len([f for f in os.listdir(f"{table}/day=2016-07-01") if f.endswith(".parquet")]) > 1
