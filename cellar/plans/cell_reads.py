@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,6 +225,104 @@ def filter_list_or(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cell_filter(_roster(spark, tables_dir), pred)
 
 
+def declared_families(specs: DataFrame, table: str) -> list[str]:
+    """Families declared for ``table`` across its specs (a handful of catalog values)."""
+    rows = (
+        specs.where(F.col("table_name") == table)
+        .select(F.explode("families").alias("f"))
+        .distinct()
+        .collect()
+    )
+    return sorted(r.f for r in rows)
+
+
+# ------------------------------------------------------------------ nested filter lists
+
+@dataclass(frozen=True)
+class RowTest:
+    """A test of a whole row, as a boolean aggregate over its cells."""
+
+    passes: Column
+
+
+@dataclass(frozen=True)
+class FilterList:
+    """Filters that must all pass (``operator.and_``) or of which one must (``operator.or_``)."""
+
+    op: Callable[[Column, Column], Column]
+    filters: tuple[Filter, ...]
+
+
+#: A cell predicate, a row test, or any nesting of both.
+Filter = Column | RowTest | FilterList
+
+
+def all_of(*filters: Filter) -> FilterList:
+    return FilterList(operator.and_, filters)
+
+
+def any_of(*filters: Filter) -> FilterList:
+    return FilterList(operator.or_, filters)
+
+
+def column_value_test(family: str, qualifier: str, op: str, operand: str, filter_if_missing: bool = False) -> RowTest:
+    """Rows whose tested column passes, and rows without the column unless ``filter_if_missing``."""
+    tested = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+    passes = F.bool_or(tested & value_test(op, operand))
+    return RowTest(passes if filter_if_missing else passes | ~F.bool_or(tested))
+
+
+def every_cell_test(passes: Column) -> RowTest:
+    """Rows in which every cell passes."""
+    return RowTest(F.bool_and(F.coalesce(passes, F.lit(False))))
+
+
+def filter_cells(df: DataFrame, wanted: Filter) -> DataFrame:
+    """Cells of ``df`` that pass ``wanted``.
+
+    All row tests are computed by one aggregation per row key. Without any, the filter is a plain
+    predicate that reaches the scan.
+    """
+    tests: list[Column] = []
+
+    def predicate(part: Filter) -> Column:
+        if isinstance(part, FilterList):
+            return reduce(part.op, map(predicate, part.filters))
+        if isinstance(part, RowTest):
+            tests.append(part.passes.alias(f"_test{len(tests)}"))
+            return F.col(f"_test{len(tests) - 1}")
+        return F.coalesce(part, F.lit(False))
+
+    passing = predicate(wanted)
+    if tests:
+        df = df.join(df.groupBy("row_key").agg(*tests), "row_key")
+    return df.where(passing).select(*CELL_COLUMNS)
+
+
+def scan_declared_columns(df: DataFrame, columns: list[tuple[str, str]], families: list[str]) -> DataFrame:
+    """Cells of the listed columns; a column of a family that the table does not declare is an error."""
+    unknown = sorted({family for family, _ in columns} - set(families))
+    if unknown:
+        raise ValueError(f"undeclared column families: {', '.join(unknown)}")
+    return scan_columns(df, columns)
+
+
+def filter_list_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """info:add and info:room of rows whose key contains '911', or starts with '2014' with room 'east' or none."""
+    families = declared_families(read_table(spark, tables_dir, "table_specs"), "roster")
+    columns = scan_declared_columns(cells(spark, tables_dir), [("info", "add"), ("info", "room")], families)
+    key = F.col("row_key")
+    return filter_cells(columns, any_of(key.contains("911"), all_of(key.startswith("2014"), column_value_test("info", "room", "eq", "east"))))
+
+
+FILTER_LIST_NESTED_SQL = """
+WITH c AS (SELECT * FROM cells WHERE family = 'info' AND qualifier IN ('add', 'room'))
+SELECT row_key, family, qualifier, value, counter FROM c
+WHERE contains(row_key, '911') OR (starts_with(row_key, '2014') AND NOT EXISTS (
+  SELECT 1 FROM c room WHERE room.row_key = c.row_key AND room.qualifier = 'room' AND room.value IS DISTINCT FROM 'east'))
+"""
+
+
 def cell_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (family, qualifier): cells, text and counter cells, empty values, longest value in bytes."""
     c = _roster(spark, tables_dir)

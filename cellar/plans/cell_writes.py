@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators.skew import salted_join
-from cellar.plans.cell_reads import CELL_COLUMNS, KEY, cells
+from cellar.plans.cell_reads import CELL_COLUMNS, KEY, cells, declared_families
 from cellar.session import read_table, table_path, work_path
 from cellar.functions.shipping import ship_by_value
 from cellar.sources.cellstore import CellStore
@@ -153,17 +153,6 @@ WHERE c.row_key IS NULL OR c.value IS NULL OR c.value <> w.value
 """
 
 
-def declared_families(specs: DataFrame, table: str) -> list[str]:
-    """Families declared for ``table`` across its specs (a handful of catalog values)."""
-    rows = (
-        specs.where(F.col("table_name") == table)
-        .select(F.explode("families").alias("f"))
-        .distinct()
-        .collect()
-    )
-    return sorted(r.f for r in rows)
-
-
 def put_request_rejects(spark: SparkSession, tables_dir: str, table: str = "roster") -> DataFrame:
     """Every rejected put request with its reason."""
     families = declared_families(read_table(spark, tables_dir, "table_specs"), table)

@@ -32,6 +32,15 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return out
 
 
+def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
+    """``lines`` plus the array column ``_f``.
+
+    The array comes from a generator, which later filters and projections are not merged into, so every
+    line is split once however many fields are read.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(fields.alias("_f")))))
+
+
 # ---------------------------------------------------------------- payments: "user_id,shop_id,time"
 
 def parse_payments(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -41,10 +50,8 @@ def parse_payments(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``day`` is the first ten characters of the time, unvalidated; ``event_time`` is the first nineteen
     read strictly as a wall-clock timestamp (NULL when they are not one).
     """
-    fields = comma_fields(F.col(line_col))
-    time = field(fields, 3)
     return (
-        lines.withColumn("_f", fields)
+        _with_fields(lines, comma_fields(F.col(line_col)))
         .withColumn("user_id", field(F.col("_f"), 1))
         .withColumn("shop_id", field(F.col("_f"), 2))
         .withColumn("time", field(F.col("_f"), 3))
@@ -52,7 +59,7 @@ def parse_payments(lines: DataFrame, line_col: str = "line") -> DataFrame:
             REASON,
             _first_reason(
                 (F.size("_f") < 3, "too_few_fields"),
-                (F.char_length(time) < 10, "short_time"),
+                (F.char_length("time") < 10, "short_time"),
             ),
         )
         .withColumn("day", F.substring("time", 1, 10))
@@ -79,9 +86,8 @@ def payments_min_fields(pay_log: DataFrame) -> DataFrame:
 
 def parse_scores(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Space fields; name is field 1, score is field 2 as a strict double; later fields ignored."""
-    fields = space_fields(F.col(value_col))
     return (
-        lines.withColumn("_f", fields)
+        _with_fields(lines, space_fields(F.col(value_col)))
         .withColumn("name", field(F.col("_f"), 1))
         .withColumn("score", strict_double(field(F.col("_f"), 2)))
         .withColumn(

@@ -60,6 +60,7 @@ CASES = [
     (cell_reads.while_match_query, cell_reads.WHILE_MATCH_SQL),
     (cell_reads.filter_list_and, cell_reads.FILTER_LIST_AND_SQL),
     (cell_reads.filter_list_or, cell_reads.FILTER_LIST_OR_SQL),
+    (cell_reads.filter_list_nested, cell_reads.FILTER_LIST_NESTED_SQL),
     (cell_reads.cell_column_profile, cell_reads.CELL_COLUMN_PROFILE_SQL),
     (cell_reads.pivot_roster_rows, cell_reads.PIVOT_ROSTER_ROWS_SQL),
     (cell_tables.create_cell_tables, cell_tables.CREATE_CELL_TABLES_SQL),

@@ -32,3 +32,8 @@ def test_word_count_stays_in_the_jvm(spark, sf001):
 def test_counter_state_has_no_python(spark, sf001):
     plan = plan_of(counters.counter_state(spark, sf001))
     assert "Python" not in plan
+
+
+def test_each_payment_line_is_split_once(spark, sf001):
+    for job in (payments.late_payment_report, payments.shop_hourly_profile, payments.shop_weekly_payments):
+        assert plan_of(job(spark, sf001)).count("split(line") == 1
