@@ -233,8 +233,8 @@ def shop_day_anomalies(
 ) -> DataFrame:
     """Shop days whose count exceeds mean + 3 std of the shop's previous 28 calendar days.
 
-    Counts are densified per shop from its first to its last date (one row per shop and date, a
-    bound set by the calendar, not the data volume) before the trailing window.
+    Only days with payments are rows; the other days of the look-back add nothing to its sum and sum of
+    squares. A day counts once the shop's first payment lies a whole look-back before it.
     """
     pay = payments_min_fields(pay_log(spark, tables_dir)).select("shop_id", "time")
     d = strict_date(F.substring("time", 1, 10))
@@ -242,19 +242,19 @@ def shop_day_anomalies(
         pay.select("shop_id", d.alias("pay_date")).where(F.col("pay_date").isNotNull())
         .groupBy("shop_id", "pay_date").agg(F.count(F.lit(1)).alias("pay_count"))
     )
-    spans = counts.groupBy("shop_id").agg(F.min("pay_date").alias("_lo"), F.max("pay_date").alias("_hi"))
-    calendar = spans.select("shop_id", F.explode(F.sequence("_lo", "_hi")).alias("pay_date"))
-    dense = calendar.join(counts, ["shop_id", "pay_date"], "left").withColumn(
-        "pay_count", F.coalesce("pay_count", F.lit(0)).cast("bigint")
-    )
-    w = Window.partitionBy("shop_id").orderBy("pay_date").rowsBetween(-lookback, -1)
+    by_day = Window.partitionBy("shop_id").orderBy(F.unix_date("pay_date"))
+    before = by_day.rangeBetween(-lookback, -1)
+    n = F.col("pay_count").cast("double")
     scored = (
-        dense.withColumn("_n", F.count(F.lit(1)).over(w))
-        .withColumn("baseline_mean", F.avg("pay_count").over(w))
-        .withColumn("baseline_std", F.stddev_pop("pay_count").over(w))
+        counts.withColumn("_first", F.min("pay_date").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_sum", F.coalesce(F.sum(n).over(before), F.lit(0.0)))
+        .withColumn("_squares", F.coalesce(F.sum(n * n).over(before), F.lit(0.0)))
+        .withColumn("baseline_mean", F.col("_sum") / lookback)
+        # Whole numbers until the root, so equal counts have a deviation of exactly 0.
+        .withColumn("baseline_std", F.sqrt(F.greatest(lookback * F.col("_squares") - F.col("_sum") * F.col("_sum"), F.lit(0.0))) / lookback)
     )
     return scored.where(
-        (F.col("_n") == lookback)
+        (F.date_diff("pay_date", "_first") >= lookback)
         & (F.col("pay_count") >= min_count)
         & (F.col("pay_count") > F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_std"))
     ).select("shop_id", "pay_date", "pay_count", "baseline_mean", "baseline_std")
@@ -292,12 +292,16 @@ def payment_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 18
 
 
 def shop_sliding_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payments per shop in one-hour windows starting every 15 minutes."""
+    """Payments per shop in one-hour windows starting every 15 minutes.
+
+    Payments are counted per quarter of an hour first, and only those counts are copied to the four
+    windows that hold them.
+    """
     pay = with_event_time(payments_min_fields(pay_log(spark, tables_dir)).select("shop_id", "time"))
     timed = pay.where(F.col("event_time").isNotNull())
-    grouped = timed.groupBy("shop_id", F.window("event_time", "1 hour", "15 minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("pay_count")
-    )
+    quarters = timed.groupBy("shop_id", F.window("event_time", "15 minutes").alias("quarter")).agg(F.count(F.lit(1)).alias("held"))
+    starts = quarters.select("shop_id", F.col("quarter.start").alias("start"), "held")
+    grouped = starts.groupBy("shop_id", F.window("start", "1 hour", "15 minutes").alias("w")).agg(F.sum("held").alias("pay_count"))
     return grouped.select(
         "shop_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pay_count"
     )

@@ -7,16 +7,14 @@ shuffle. Global rankings use a per-partition top-k and one merge of bounded size
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.text import WORD_SEPARATORS, word_tokens
+from cellar.functions.text import word_tokens
 from cellar.operators.ordering import top_k
-from cellar.operators.sketches import frequent_items
 from cellar.session import read_table
-from cellar.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
 
 # DuckDB tokenization matching ours: split on the five separators, drop empty pieces.
 WORD_TOKENS_SQL = """
@@ -86,23 +84,18 @@ SELECT word, count(DISTINCT file_name)::BIGINT AS files, count(*)::BIGINT AS cou
 """
 
 
-def _python_tokens(batch):
-    import re
-
-    import pandas as pd
-
-    sep = re.compile("[" + re.escape(WORD_SEPARATORS) + "]+")
-    words = [w for line in batch["value"] if line is not None for w in sep.split(line) if w]
-    return pd.Series(words, dtype=object)
-
-
 def heavy_hitter_words_approx(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
-    """Tokens making up at least ``support`` of all tokens, with their shares.
+    """Tokens making up at least ``support`` of all tokens, with their estimated shares.
 
-    Each partition keeps a Misra-Gries summary of bounded size; the merged summaries nominate a
-    provably small candidate set, whose shares are then counted exactly.
+    One pass with Spark's frequent-items sketch. It never underestimates a count, and with
+    ``65 / support`` tracked tokens it overestimates by less than 5% of the support. So no token at or
+    above the support is missed, and none below 0.9 times the support is returned.
     """
-    lines = text_lines(spark, tables_dir).select("value")
-    exact_items = tokens(lines).select(F.col("word").alias("item"))
-    found = frequent_items(lines, _python_tokens, exact_items, support)
-    return found.select(F.col("item").alias("word"), F.col("share").alias("share_est"))
+    words = tokens(text_lines(spark, tables_dir).select("value"))
+    tracked, most = math.ceil(65 / support), math.ceil(1.2 / support)
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(tracked))
+    summary = words.agg(top.alias("found"), F.count(F.lit(1)).alias("total"))
+    shares = summary.select(F.inline("found"), "total").select(
+        F.col("item").alias("word"), (F.col("count") / F.col("total")).alias("share_est")
+    )
+    return shares.where(F.col("share_est") >= F.lit(0.98 * support))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import bisect
 from collections import defaultdict
 
+import pytest
+
 from cellar.plans import payments, scores, words
 from cellar.sources import records
 from cellar.session import read_table
@@ -39,12 +41,15 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert at_most >= (q - 0.01) * n and at_least >= (1 - q - 0.01) * n
 
 
-def test_heavy_hitters_on_real_text(spark, sf001):
+@pytest.mark.parametrize("support", [0.001, 0.02])
+def test_heavy_hitters_on_real_text(spark, sf001, support):
     counts = {r[0]: r[1] for r in duck(sf001, words.WORD_COUNT_SQL).rows}
+    if support == 0.02:
+        assert len(counts) > 65 / support  # more tokens than the sketch tracks
     total = sum(counts.values())
-    found = {r.word: r.share_est for r in words.heavy_hitter_words_approx(spark, sf001).collect()}
-    must = {w for w, c in counts.items() if c >= 0.001 * total}
-    never = {w for w, c in counts.items() if c < 0.0009 * total}
+    found = {r.word: r.share_est for r in words.heavy_hitter_words_approx(spark, sf001, support).collect()}
+    must = {w for w, c in counts.items() if c >= support * total}
+    never = {w for w, c in counts.items() if c < 0.9 * support * total}
     assert must <= set(found) and not (set(found) & never)
     for w, share in found.items():
         assert abs(share - counts[w] / total) <= 0.1 * counts[w] / total
