@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators.ordering import number_in_order
-from cellar.operators.skew import salted_join
 from cellar.plans.cell_reads import KEY, cells
 from cellar.session import read_table
 
@@ -29,7 +28,7 @@ def get_rows(requests: DataFrame, cells_df: DataFrame) -> DataFrame:
     """One row per (request, cell of the requested row); absent keys answer nothing."""
     req = requests.select(*REQUEST_COLUMNS, F.col("row_key").alias("_rk"))
     c = cells_df.select(*[F.col(k).alias(f"_c_{k}") for k in cells_df.columns])
-    joined = salted_join(req, c, ["_rk"], ["_c_row_key"])
+    joined = req.join(c, F.col("_rk") == F.col("_c_row_key"))
     return joined.select(*REQUEST_COLUMNS, *[F.col(f"_c_{k}").alias(k) for k in cells_df.columns])
 
 
@@ -39,7 +38,7 @@ def get_columns(requests: DataFrame, cells_df: DataFrame) -> DataFrame:
         *REQUEST_COLUMNS, F.col("row_key").alias("_rk"), F.col("family").alias("_fam"), F.col("qualifier").alias("_q")
     )
     c = cells_df.select(*[F.col(k).alias(f"_c_{k}") for k in cells_df.columns])
-    joined = salted_join(req, c, ["_rk", "_fam"], ["_c_row_key", "_c_family"])
+    joined = req.join(c, (F.col("_rk") == F.col("_c_row_key")) & (F.col("_fam") == F.col("_c_family")))
     hit = joined.where(F.col("_q").isNull() | (F.col("_q") == F.col("_c_qualifier")))
     return hit.select(*REQUEST_COLUMNS, *[F.col(f"_c_{k}").alias(k) for k in cells_df.columns])
 

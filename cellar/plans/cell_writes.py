@@ -25,7 +25,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.operators.skew import salted_join
 from cellar.plans.cell_reads import CELL_COLUMNS, KEY, cells, declared_families
 from cellar.session import read_table, table_path, work_path
 from cellar.functions.shipping import ship_by_value
@@ -217,9 +216,8 @@ def cas_outcomes(cells_df: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("value").alias("init_value"),
     )
     req = requests.select("seq", "row_key", "check_family", "check_qualifier", "expected", "family", "qualifier", "value")
-    staged = salted_join(
-        req, c, ["row_key", "check_family", "check_qualifier"], ["_c_rk", "_c_f", "_c_q"], how="left"
-    ).select(
+    same_cell = (F.col("row_key") == F.col("_c_rk")) & (F.col("check_family") == F.col("_c_f")) & (F.col("check_qualifier") == F.col("_c_q"))
+    staged = req.join(c, same_cell, "left").select(
         "seq", "row_key", "check_family", "check_qualifier", "expected", "family", "qualifier", "value",
         F.coalesce("init_state", F.lit("absent")).alias("init_state"), "init_value",
     )

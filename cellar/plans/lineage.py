@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.operators.skew import salted_join
 from cellar.session import ensure_checkpoint_dir, read_table, work_path
 from cellar.sources import records
 
@@ -54,7 +53,7 @@ def two_hop(edges: DataFrame) -> DataFrame:
     """(grandchild, grandparent) for every pair of edges a, b with a.parent = b.child."""
     lower = edges.select(F.col("child").alias("grandchild"), F.col("parent").alias("_mid"))
     upper = edges.select(F.col("child").alias("_mid2"), F.col("parent").alias("grandparent"))
-    return salted_join(lower, upper, ["_mid"], ["_mid2"]).select("grandchild", "grandparent")
+    return lower.join(upper, F.col("_mid") == F.col("_mid2")).select("grandchild", "grandparent")
 
 
 def grandparent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def great_grandparent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = records.edges(edge_lines(spark, tables_dir)).select("child", "parent")
     two = two_hop(e).select(F.col("grandchild").alias("great_grandchild"), F.col("grandparent").alias("_mid"))
     top = e.select(F.col("child").alias("_mid2"), F.col("parent").alias("great_grandparent"))
-    return salted_join(two, top, ["_mid"], ["_mid2"]).select("great_grandchild", "great_grandparent")
+    return two.join(top, F.col("_mid") == F.col("_mid2")).select("great_grandchild", "great_grandparent")
 
 
 GREAT_GRANDPARENT_PAIRS_SQL = EDGE_FIELDS_SQL + """

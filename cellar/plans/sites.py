@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.operators.skew import salted_join
 from cellar.session import read_table, work_path
 from cellar.sources import records
 
@@ -70,7 +69,7 @@ def land_sites(site_lines_df: DataFrame, factories_path: str, addresses_path: st
 def join_factories_to_addresses(sites: DataFrame) -> DataFrame:
     fac = records.factories(sites).select("factory_name", "address_id")
     adr = records.addresses(sites).select(F.col("address_id").alias("_aid"), "address_name")
-    return salted_join(fac, adr, ["address_id"], ["_aid"]).select("factory_name", "address_name")
+    return fac.join(adr, F.col("address_id") == F.col("_aid")).select("factory_name", "address_name")
 
 
 def factory_address_join(spark: SparkSession, tables_dir: str) -> DataFrame:
