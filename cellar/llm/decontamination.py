@@ -107,11 +107,8 @@ def find_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``.
-
-    ``n_hit`` counts words inside any occurrence of a window, overlaps once.
-    """
+def _measured(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc`` and the measures that ``contamination`` returns, one row per document."""
     spark = docs.sparkSession
     path = work_path(spark, "benchmark-hits")
     find_windows(docs, benchmark).write.parquet(path)
@@ -127,7 +124,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("bigint")
     item_list = F.coalesce("items", F.array().cast("array<string>"))
     return rows.join(covered.join(items, "doc"), "doc", "left").select(
-        "doc.doc_id",
+        "doc",
         "n_words",
         n_hit.alias("n_hit"),
         F.size(item_list).cast("bigint").alias("n_items"),
@@ -136,10 +133,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``.
+
+    ``n_hit`` counts words inside any occurrence of a window, overlaps once.
+    """
+    return _measured(docs, benchmark).select("doc.doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, unchanged."""
-    bad = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    """The rows of ``docs`` that are not contaminated, unchanged; clean rows stay whatever id they share."""
+    bad = _measured(docs, benchmark).where("contaminated").select(F.col("doc").alias("bad_doc")).distinct()
+    return docs.join(bad, _document() == F.col("bad_doc"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

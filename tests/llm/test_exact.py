@@ -112,6 +112,15 @@ def test_contamination(spark, documents, odd_docs):
     assert found == sorted(contaminated(texts(docs), texts(items.toDF("doc_id", "text"))), key=str)
 
 
+def test_only_contaminated_rows_are_dropped(spark):
+    """Clean documents stay when a contaminated one has the same id, or none either."""
+    rows = [(None, "one two three"), (None, "clean"), (None, None), (1, "One, two, three!"), (1, "clean too"), (2, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, items)
+    assert sorted(texts(kept), key=str) == sorted([(None, "clean"), (None, None), (1, "clean too"), (2, "clean")], key=str)
+
+
 BASE_PART = " ".join(f"Word{i}" for i in range(5, 25))
 
 
