@@ -6,8 +6,10 @@ features can count digits or test a checksum, and a dynamic programme over the t
 at-signs picks boundaries and types jointly. Spans are at most ``MAX_ATOMS`` atoms long; an atom is a
 run of letters, a run of digits, or a single other character.
 
-The field is trained on the pattern matches of about ``SAMPLE_DOCS`` documents. Some of them are
-rewritten first, so that it learns shapes that the patterns do not know.
+The field is trained on the pattern matches in at most ``TRAINING_WINDOWS`` stretches of text. They are
+drawn by hash from about ``SAMPLE_DOCS`` documents, and no document offers more than ``DOCUMENT_WINDOWS``
+unless there are too few documents to reach the number. Some texts are rewritten first, so that the field
+learns shapes that the patterns do not know.
 
 Defined results: a null text is empty; pattern matches always stay, also where two kinds overlap; added
 spans never overlap another span. Positions count characters, ends exclusive.
@@ -16,6 +18,7 @@ spans never overlap another span. Positions count characters, ends exclusive.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 
@@ -30,6 +33,7 @@ from cellar.session import read_table
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCS = 2000
 TRAINING_WINDOWS = 800
+DOCUMENT_WINDOWS = 8
 MAX_ATOMS = 14
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -155,9 +159,12 @@ def _expected(n: int, spans: list[tuple[int, int]], scores: np.ndarray) -> np.nd
 
 
 def train_field(texts: list[str], rounds: int = 60, rate: float = 0.3) -> np.ndarray:
-    """Weights by feature and kind, from the pattern matches in ``texts``."""
-    examples = []
-    for text in texts:
+    """Weights by feature and kind, from the pattern matches in windows drawn from all ``texts``."""
+    texts = list(dict.fromkeys(texts))  # copies teach nothing new
+    limit = max(DOCUMENT_WINDOWS, -(-TRAINING_WINDOWS // max(1, len(texts))))
+    drawn = []
+    for number, text in enumerate(texts):
+        draw = random.Random(text)  # seeded with a hash of the text, so that reruns agree
         text += " 2024-01-05 12:30, 1999-12-31"  # dates are made of digits and dashes too
         spans = pattern_spans(text)
         # Every second text loses the plus and country code of its phone numbers but keeps their labels.
@@ -167,17 +174,20 @@ def train_field(texts: list[str], rounds: int = 60, rate: float = 0.3) -> np.nda
                 cut = end - start - len(bare)
                 text = text[:start] + bare + text[end:]
                 spans = [(s, k, e - cut) if s == start and k == 3 else (s - cut * (s > start), k, e - cut * (s > start)) for s, k, e in spans]
-        for start, end in _windows(text):
-            cuts, candidates, rows = _candidates(text, start, end)
-            if not candidates:
-                continue
-            gold = np.zeros((len(candidates), len(KINDS)))
-            where = {(cuts[i], cuts[j]): k for k, (i, j) in enumerate(candidates)}
-            for s, kind, e in spans:
-                if (s, e) in where:
-                    gold[where[s, e], kind] = 1
-            examples.append((len(cuts) - 1, candidates, rows, gold))
-        if len(examples) >= TRAINING_WINDOWS:
+        windows = list(_windows(text))
+        drawn += [(draw.random(), number, window, text, spans) for window in draw.sample(windows, min(limit, len(windows)))]
+    examples = []
+    for _, _, (start, end), text, spans in sorted(drawn):
+        cuts, candidates, rows = _candidates(text, start, end)
+        if not candidates:
+            continue
+        gold = np.zeros((len(candidates), len(KINDS)))
+        where = {(cuts[i], cuts[j]): k for k, (i, j) in enumerate(candidates)}
+        for s, kind, e in spans:
+            if (s, e) in where:
+                gold[where[s, e], kind] = 1
+        examples.append((len(cuts) - 1, candidates, rows, gold))
+        if len(examples) == TRAINING_WINDOWS:
             break
     weights = np.zeros((N_FEATURES, len(KINDS)))
     weights[0] = -3.0

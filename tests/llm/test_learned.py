@@ -100,3 +100,13 @@ def test_the_field_adds_phones_without_a_country_code(spark, field, odd_docs, no
     assert personal_data.find_personal_data(docs, field).first()["spans"] == "phone:5:19"
     assert personal_data.find_personal_data(odd_docs, field).where("spans != ''").isEmpty()
     assert personal_data.find_personal_data(no_docs, personal_data.learn_personal_data(no_docs)).isEmpty()
+
+
+def test_a_first_document_full_of_numbers_does_not_crowd_out_phones():
+    """A made-up log comes before made-up texts with phone numbers."""
+    draw = np.random.default_rng(7)
+    digits = lambda n: "".join(draw.choice(list("0123456789"), n))
+    log = "\n".join(f"{digits(6)} a line of an endless log" for _ in range(2000))
+    calls = [f"call +1 ({digits(3)}) 555-{digits(4)} about order {digits(6)}" + "." * (i % 2) for i in range(300)]
+    text = "ring (212) 555-0147 soon, version 4.0"  # a made-up number
+    assert personal_data.field_spans(text, personal_data.train_field([log, *calls])) == [(5, 3, 19)]
