@@ -19,8 +19,10 @@ each other, unless their bit sketches differ too much.
 Blocks travel in packed arrays, many to a row, and are matched with numpy inside each partition.
 
 Defined results: a text that is null or has no words has an empty set and is linked with nothing; a text
-of fewer than five words is one shingle; rows with a null id are never linked and have no component;
-rows that share an id share its component.
+of fewer than five words is one shingle. A document is told by its id and text together, and a null id is
+a value like any other: rows that repeat both are one document, while different texts under one id are
+compared and grouped each for itself. A group's component is its smallest id, or null if none of its rows
+has an id.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.llm.word_hashes import WHITE_SPACE, hash_words, mix_bits
@@ -72,7 +74,7 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def _set_batches(batch: pa.RecordBatch) -> Iterator[tuple[object, np.ndarray]]:
-    """``(doc_id, shingles)`` of a batch of ``doc_id, text``, a few megabytes of text at a time."""
+    """``(doc, shingles)`` of a batch of ``doc, text``, a few megabytes of text at a time."""
     ids, texts = batch.column(0).to_pylist(), batch.column(1)
     start, held, run = 0, 0, []
     for text in texts:
@@ -149,18 +151,23 @@ def _id_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def _document() -> Column:
+    """One number for id and text: tells rows apart that share an id, or have none."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text")
+
+
 def _measure(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, spare``; ``spare`` maps a band's parity to the blocks to spare."""
+    """``doc, doc_id, n_shingles, set_hash, spare``; ``spare`` maps a band's parity to the blocks to spare."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(len(s), int(mix_bits(s).sum() >> np.uint64(1)), [*_spare_blocks(s).items()] if len(s) else []) for _, s in _set_batches(batch)]
             types = [pa.int64(), pa.int64(), pa.map_(pa.int32(), pa.int32())]
             values = [pa.array([s[i] for s in sets], t) for i, t in enumerate(types)]
-            yield pa.record_batch([batch.column(0), *values], ["doc_id", "n_shingles", "set_hash", "spare"])
+            yield pa.record_batch([batch.column(0), batch.column(2), *values], ["doc", "doc_id", "n_shingles", "set_hash", "spare"])
 
-    schema = "doc_id bigint, n_shingles bigint, set_hash bigint, spare map<int, int>"
-    return docs.select("doc_id", "text").mapInArrow(measured, schema)
+    schema = "doc bigint, doc_id bigint, n_shingles bigint, set_hash bigint, spare map<int, int>"
+    return docs.select("doc", "text", "doc_id").mapInArrow(measured, schema)
 
 
 def _blocks(docs: DataFrame, parts: int) -> DataFrame:
@@ -172,7 +179,7 @@ def _blocks(docs: DataFrame, parts: int) -> DataFrame:
             found, owners, held = [], [], 0
             for doc, shingles in _set_batches(batch):
                 key = (len(shingles), int(shingles.sum()))
-                if doc is None or not len(shingles) or key in seen:
+                if not len(shingles) or key in seen:
                     continue
                 seen.add(key)
                 found.append(_signatures(shingles))
@@ -184,7 +191,7 @@ def _blocks(docs: DataFrame, parts: int) -> DataFrame:
             if found:
                 yield _deal(found, owners, parts)
 
-    return docs.select("doc_id", "text").mapInArrow(dealt, "part int, blocks binary, docs binary")
+    return docs.select("doc", "text").mapInArrow(dealt, "part int, blocks binary, docs binary")
 
 
 def _deal(found: list[np.ndarray], owners: list[int], parts: int) -> pa.RecordBatch:
@@ -249,7 +256,7 @@ def _candidates(packed: DataFrame) -> DataFrame:
 
 
 def _sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    """``doc_id, size, sketch, shingles`` of the documents in ``ids``.
+    """``doc, size, sketch, shingles`` of the documents in ``ids``.
 
     ``shingles`` are packed 64-bit hashes. ``sketch`` has a bit per hash value that is set when an odd
     number of shingles fall on it, so two sketches differ in no more bits than their sets do in shingles.
@@ -260,10 +267,10 @@ def _sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
             rows = [(len(s), _sketch(s), s.tobytes()) for _, s in _set_batches(batch)]
             types = [pa.int64(), pa.list_(pa.int64()), pa.binary()]
             values = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
-            yield pa.record_batch([batch.column(0), *values], ["doc_id", "size", "sketch", "shingles"])
+            yield pa.record_batch([batch.column(0), *values], ["doc", "size", "sketch", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _id_table(texts.mapInArrow(gathered, "doc_id bigint, size bigint, sketch array<bigint>, shingles binary"))
+    texts = docs.select("doc", "text").join(ids.distinct(), "doc", "left_semi").dropDuplicates(["doc"])
+    return _id_table(texts.mapInArrow(gathered, "doc bigint, size bigint, sketch array<bigint>, shingles binary"))
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
@@ -283,7 +290,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             sizes = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
             yield pa.record_batch([batch.column(0), batch.column(1), *sizes], ["a", "b", "common", "size_a", "size_b"])
 
-    sets = sets.select("doc_id", "shingles")
+    sets = sets.select("doc", "shingles")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right")
     return _id_table(both.mapInArrow(compared, "a bigint, b bigint, common bigint, size_a bigint, size_b bigint"))
 
@@ -297,7 +304,7 @@ def _untried(crowds: DataFrame, groups: DataFrame, compared: DataFrame, sets: Da
     grouped = crowds.join(groups.withColumnRenamed("node", "chosen"), "chosen", "left")
     grouped = _id_table(grouped.select("block", "chosen", F.coalesce("component", "chosen").alias("component")))
     apart = grouped.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    known = sets.select(F.col("doc_id").alias("chosen"), "size", "sketch")
+    known = sets.select(F.col("doc").alias("chosen"), "size", "sketch")
     rest = _id_table(grouped.join(apart.select("block"), "block").join(known, "chosen").select("block", "chosen", "component", "size", "sketch"))
     x, y = rest.toDF("block", "a", "ga", "sa", "xa"), rest.toDF("block", "b", "gb", "sb", "xb")
     differ = reduce(add, (F.bit_count(F.get("xa", F.lit(i)).bitwiseXOR(F.get("xb", F.lit(i)))) for i in range(SKETCH_LONGS)))
@@ -307,37 +314,37 @@ def _untried(crowds: DataFrame, groups: DataFrame, compared: DataFrame, sets: Da
     return _id_table(pairs.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"))
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row; ids must be integers."""
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc, doc_id, n_shingles, group`` for every row; ``group`` is one of the group's documents."""
+    docs = docs.select(_document().alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     measured = _id_table(_measure(docs))
     total = measured.agg(F.sum("n_shingles")).first()[0] or 0
     found = _id_table(_candidates(_blocks(docs, max(16, total // BLOCKS_PER_PART))))
 
     # One document stands for each class of equal sets.
-    classes = measured.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("chosen"))
-    chosen = _id_table(measured.join(classes, ["set_hash", "n_shingles"]).select("doc_id", "chosen").distinct())
+    classes = measured.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("doc").alias("chosen"))
+    chosen = _id_table(measured.join(classes, ["set_hash", "n_shingles"]).select("doc", "chosen").distinct())
 
     # How many uncrowded blocks a document must share with any similar one, by band parity.
-    crowds = found.where("crowded").select(F.col("a").alias("block"), F.col("b").alias("doc_id"), "parity", "shared")
-    in_crowds = crowds.groupBy("doc_id", "parity").agg(F.sum("shared").alias("lost"))
-    spare = measured.select("doc_id", F.explode("spare").alias("parity", "spare")).groupBy("doc_id", "parity").agg(F.min("spare").alias("spare"))
+    crowds = found.where("crowded").select(F.col("a").alias("block"), F.col("b").alias("doc"), "parity", "shared")
+    in_crowds = crowds.groupBy("doc", "parity").agg(F.sum("shared").alias("lost"))
+    spare = measured.select("doc", F.explode("spare").alias("parity", "spare")).groupBy("doc", "parity").agg(F.min("spare").alias("spare"))
     needs = _id_table(
-        spare.join(in_crowds, ["doc_id", "parity"], "left").select("doc_id", "parity", (F.col("spare") - F.coalesce("lost", F.lit(0))).alias("need"))
+        spare.join(in_crowds, ["doc", "parity"], "left").select("doc", "parity", (F.col("spare") - F.coalesce("lost", F.lit(0))).alias("need"))
     )
     met = found.where("not crowded").groupBy("a", "b", "parity").agg(F.sum("shared").alias("shared"))
     for side in ("a", "b"):
-        met = met.join(needs.withColumnRenamed("doc_id", side), [side, "parity"]).where("shared >= need").drop("need")
+        met = met.join(needs.withColumnRenamed("doc", side), [side, "parity"]).where("shared >= need").drop("need")
 
     # Documents that may miss a partner outside the crowded blocks are compared inside them.
-    crowds = crowds.join(needs.where("need <= 0"), ["doc_id", "parity"]).join(chosen, "doc_id").groupBy("block", "chosen").agg(F.min("need").alias("need"))
+    crowds = crowds.join(needs.where("need <= 0"), ["doc", "parity"]).join(chosen, "doc").groupBy("block", "chosen").agg(F.min("need").alias("need"))
     crowds = _id_table(crowds)
     # The member with most blocks in crowds is closest to what the crowd has in common.
     leaders = crowds.groupBy("block").agg(F.min_by("chosen", F.struct("need", "chosen")).alias("leader"))
     crowds = _id_table(crowds.join(leaders, "block").select("block", "leader", "chosen"))
     led = crowds.select(F.col("leader").alias("a"), F.col("chosen").alias("b"))
     pairs = _id_table(_between_classes(met.select("a", "b").unionByName(led), chosen))
-    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
+    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("doc")), docs)
     compared = _compared(pairs, sets)
     links = _similar(compared)
     groups = connected_components(links)
@@ -345,9 +352,15 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     if not untried.isEmpty():
         groups = connected_components(links.unionByName(_similar(_compared(untried, sets))))
 
-    named = chosen.join(groups.withColumnRenamed("node", "chosen"), "chosen", "left")
-    named = named.groupBy("doc_id").agg(F.min(F.coalesce("component", "chosen")).alias("component_id"))
-    return measured.join(named, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = chosen.join(groups.withColumnRenamed("node", "chosen"), "chosen", "left").select("doc", F.coalesce("component", "chosen").alias("group"))
+    return _id_table(measured.join(named, "doc", "left").select("doc", "doc_id", "n_shingles", F.coalesce("group", "doc").alias("group")))
+
+
+def near_copy_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row; ids must be integers."""
+    grouped = _grouped(docs)
+    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(smallest, "group").select("doc_id", "n_shingles", "component_id")
 
 
 def _between_classes(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -357,9 +370,11 @@ def _between_classes(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group, unchanged; rows without an id stay."""
-    dropped = near_copy_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """One row of each group, unchanged: the one with the smallest id. Of rows that repeat id and text, any one stays."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc")).alias("first")
+    kept = _grouped(docs).groupBy("group").agg(first).select(F.col("first.doc").alias("kept_doc"))
+    once = docs.withColumn("near_copy_doc", _document()).dropDuplicates(["near_copy_doc"])
+    return once.join(kept, F.col("near_copy_doc") == F.col("kept_doc"), "left_semi").drop("near_copy_doc")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

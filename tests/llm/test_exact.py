@@ -147,6 +147,18 @@ def test_near_copies(spark, documents, odd_docs):
     assert near_copies.near_copy_groups(odd_docs).where("doc_id is null and component_id is null").count() == 1
 
 
+def test_one_row_of_each_near_copy_group_stays(spark, odd_docs):
+    """Also when the table holds every row twice, and when different texts share an id or have none."""
+    base = odd_docs.where("doc_id = 1").first()["text"]
+    more = [(3, "a text that no other resembles"), (None, "another text without an id"), (None, base)]
+    docs = odd_docs.unionByName(spark.createDataFrame(more, "doc_id long, text string"), allowMissingColumns=True)
+    kept = near_copies.drop_near_copies(docs.unionByName(docs))
+    assert kept.columns == docs.columns
+    blank = [(6, ""), (7, None), (8, "12 34 !!")]
+    expected = [(1, base), (4, "  spaced\t out \r\n text "), *blank, (9, "one two"), (10, "long " * 30_000), (None, "no id"), *more[:2]]
+    assert sorted(texts(kept), key=str) == sorted(expected, key=str)
+
+
 def test_large_groups_of_near_copies_and_a_shared_passage(spark):
     """More near copies than a block compares at once, some linked only through others, and a common passage."""
     base = [f"w{i}" for i in range(80)]
