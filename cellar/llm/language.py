@@ -9,7 +9,7 @@ counts.
 Only letters and spaces take part, so numbers, markup and decoration do not decide. A text is rejected
 when the second-best language needs hardly more bytes.
 
-The dictionaries are fitted on at most ``DICTIONARY_DOCS`` labelled documents per language.
+The dictionaries are fitted on at most ``DICTIONARY_DOCS`` different labelled texts per language.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0 and is rejected; ties go
 to the language that sorts first; documents without a label are not learned from.
@@ -45,23 +45,30 @@ def letters(text: str) -> bytes:
 
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
-    """``language -> dictionary`` from rows of ``text, lang``; the sample is fixed by the texts' hashes."""
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (
-        labelled.where("lang is not null and text is not null")
-        .select("lang", F.substring("text", 1, DICTIONARY_BYTES).alias("text"))  # no more than a dictionary can hold
-        .withColumn("n", F.row_number().over(draw))
-        .where(F.col("n") <= DICTIONARY_DOCS)
-        .select("lang", "text", "n")
+    """``language -> dictionary`` from rows of ``text, lang``.
+
+    Hashes of the texts fix which distinct texts are drawn and from which place in each its share is cut.
+    """
+    known = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    draw = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    drawn = known.select("lang", "hash").distinct().withColumn("n", draw).where(F.col("n") <= DICTIONARY_DOCS)
+    # An equal share of each document, so that one long text does not fill a dictionary.
+    even = F.floor(F.lit(DICTIONARY_BYTES) / F.count("*").over(Window.partitionBy("lang")))
+    drawn = drawn.withColumn("share", F.greatest(F.lit(200), even).cast("int"))
+    places = F.greatest(F.char_length("kept") - F.col("share") + 1, F.lit(1))
+    start = F.pmod(F.xxhash64("hash"), places).cast("int") + 1
+    parts = (
+        known.join(F.broadcast(drawn), ["lang", "hash"])
+        .withColumn("kept", F.translate("text", _DROP.decode(), ""))
+        .groupBy("lang", "n", "share")
+        .agg(F.min(F.substring("kept", start, F.col("share"))).alias("part"))
         .orderBy("lang", "n")
         .collect()
     )
     learned: dict[str, list[bytes]] = {}
-    for row in sample:
-        learned.setdefault(row["lang"], []).append(letters(row["text"]))
-    # An equal share of each document, so that one long text does not fill a dictionary.
-    share = {lang: max(200, DICTIONARY_BYTES // len(texts)) for lang, texts in learned.items()}
-    return {lang: b" ".join(t[: share[lang]] for t in texts)[:DICTIONARY_BYTES] for lang, texts in sorted(learned.items())}
+    for row in parts:
+        learned.setdefault(row["lang"], []).append(letters(row["part"])[: row["share"]])
+    return {lang: b" ".join(found)[:DICTIONARY_BYTES] for lang, found in learned.items()}
 
 
 class _Classifier:

@@ -30,6 +30,16 @@ def test_languages_of_odd_rows(odd_docs, no_docs):
     assert language.identify(no_docs, language.learn_dictionaries(no_docs)).isEmpty()
 
 
+def test_dictionaries_hold_different_texts_from_all_their_parts(spark):
+    """Made-up texts: some in many copies, and some that differ only after a long common opening."""
+    name = lambda i: "".join(chr(97 + int(d)) for d in f"{i:03}")
+    copied = [(f"text{name(i)} stands here", "copied") for i in range(60) for _ in range(20)]
+    opened = [("the same opening " * 30 + f"body{name(i)} " * 200, "opened") for i in range(300)]
+    learned = language.learn_dictionaries(spark.createDataFrame(copied + opened, "text string, lang string"))
+    assert all(f"text{name(i)} ".encode() in learned["copied"] for i in range(60))
+    assert len(set(re.findall(rb"body[a-j]{3}", learned["opened"]))) > 200
+
+
 def test_toxicity_of_held_out_documents(spark):
     rows = toxicity.document_toxicity(spark, tables("sf0.1"))
     labels = spark.read.parquet(tables("sf0.1/labels.parquet")).select("doc_id", "toxic")
