@@ -30,7 +30,7 @@ from cellar.llm.samples import sample_rows
 from cellar.llm.word_hashes import NOT_ALPHANUMERIC, hash_words
 from cellar.session import read_table
 
-SAMPLE_DOCS = 1500
+SAMPLE_DOCS = 4000
 BATCH_BYTES = 1_000_000
 PREFIX_BYTES = 5
 MIN_DOCS = 4  # a feature must occur in this many toxic sample documents
@@ -83,14 +83,16 @@ def train(texts: list[str | None], toxic: np.ndarray, rounds: int = 300, rate: f
     owners = []
     for run in _runs(texts):
         feature, sentence, owner, _ = _features(run)
-        parts.append((feature, sentence + sentences, owner[sentence] + docs))
+        parts.append((feature, (sentence + sentences).astype(np.int32), (owner[sentence] + docs).astype(np.int32)))
         owners.append(owner + docs)
         docs, sentences = docs + len(run), sentences + len(owner)
     feature, sentence, doc = (np.concatenate(p) for p in zip(*parts))
+    del parts  # the arrays of a full sample take much of the memory
     owner = np.concatenate(owners)
 
     found, column = np.unique(feature, return_inverse=True)
-    in_doc = np.unique(column.astype(np.int64) * docs + doc)
+    del feature
+    in_doc = np.unique(column * docs + doc)
     column_of, doc_of = in_doc // docs, in_doc % docs
     with_toxic = np.bincount(column_of[toxic[doc_of]], minlength=len(found))
     without = np.bincount(column_of[~toxic[doc_of]], minlength=len(found))

@@ -67,6 +67,13 @@ def test_the_offending_sentence_is_found(spark, odd_docs, no_docs):
     assert toxicity.score_toxicity(no_docs, toxicity.learn_toxicity(no_docs.selectExpr("doc_id", "text", "1 as toxic"))).isEmpty()
 
 
+def test_a_word_of_few_toxic_documents_is_learned(spark):
+    """Made-up texts; the odd word stands for a slur that one toxic document in 800 holds."""
+    rows = [(i, "calm words" + " grumblefoo" * (i % 1600 == 0), int(i % 2 == 0)) for i in range(8000)]
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert len(model.features)
+
+
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
