@@ -1,7 +1,7 @@
-"""Table management jobs over a :class:`cellar.sources.cellstore.CellStore`.
+"""Table management jobs over a :class:`cellar.sources.cell_catalog.CellCatalog`.
 
-The entry points build a fresh store under the session's shared checkpoint folder for each run, so
-they never touch an existing store; applications pass their own store root to the store methods.
+The entry points use a fresh database in the session's shared checkpoint folder for each run, so they
+never touch existing tables; applications open their own database.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.plans.cell_reads import CELL_COLUMNS, KEY
-from cellar.session import read_table, work_path
-from cellar.sources.cellstore import CellStore
+from cellar.session import read_table
+from cellar.sources.cell_catalog import CellCatalog
 
 
 def validate_snapshot(snapshot: DataFrame, families: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -35,12 +35,12 @@ def validate_snapshot(snapshot: DataFrame, families: list[str]) -> tuple[DataFra
 
 
 def create_cell_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create every declared table in a fresh store (twice, to show reruns change nothing)."""
-    store = CellStore(spark, work_path(spark, "cellstore"))
+    """Create every declared table in a fresh database (twice, to show reruns change nothing)."""
+    store = CellCatalog.fresh(spark)
     specs = read_table(spark, tables_dir, "table_specs")
     store.create_tables(specs)
     store.create_tables(specs)
-    return store.catalog()
+    return store.tables()
 
 
 CREATE_CELL_TABLES_SQL = """
@@ -52,10 +52,10 @@ SELECT table_name, families FROM g WHERE sets = 1
 
 def drop_cell_table(spark: SparkSession, tables_dir: str, table: str = "audit") -> DataFrame:
     """Create the declared tables, drop ``table`` with its data, and return the catalog left."""
-    store = CellStore(spark, work_path(spark, "cellstore"))
+    store = CellCatalog.fresh(spark)
     store.create_tables(read_table(spark, tables_dir, "table_specs"))
     store.drop_table(table)
-    return store.catalog()
+    return store.tables()
 
 
 DROP_CELL_TABLE_SQL = """
@@ -70,7 +70,7 @@ def load_cell_snapshot(spark: SparkSession, tables_dir: str, table: str = "roste
 
     Invalid cells are stored with their reason as the load's report.
     """
-    store = CellStore(spark, work_path(spark, "cellstore"))
+    store = CellCatalog.fresh(spark)
     store.create_tables(read_table(spark, tables_dir, "table_specs"))
     valid, invalid = validate_snapshot(read_table(spark, tables_dir, "cells"), store.families(table))
     store.apply_batch(table, "snapshot", change=lambda _, __: valid, report=lambda _: invalid)

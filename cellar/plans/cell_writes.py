@@ -13,8 +13,8 @@ order. Rows repeating a ``seq`` are retried copies of one request.
   it checks (a join), so the fold never needs a row's other cells. The fold hands on the cell that a
   request wrote, so the outcomes alone give the final table.
 
-Both change a table of a :class:`cellar.sources.cellstore.CellStore`, once per named batch. The entry
-points start from the ``cells`` snapshot, attached where it lies to a fresh store.
+Both change a table of a :class:`cellar.sources.cell_catalog.CellCatalog`, once per named batch. The entry
+points start from the ``cells`` snapshot, attached where it lies to a fresh catalog.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.plans.cell_reads import CELL_COLUMNS, KEY, cells, declared_families
-from cellar.session import read_table, table_path, work_path
+from cellar.session import read_table, table_path
 from cellar.functions.shipping import ship_by_value
-from cellar.sources.cellstore import CellStore
+from cellar.sources.cell_catalog import CellCatalog
 
 ship_by_value(__name__)
 
@@ -81,7 +81,7 @@ def upsert(cells_df: DataFrame, puts: DataFrame, families=ROSTER_FAMILIES) -> tu
     return apply_puts(cells_df, winning_puts(valid)), rejected
 
 
-def store_puts(store: CellStore, table: str, puts: DataFrame, batch: str) -> DataFrame:
+def store_puts(store: CellCatalog, table: str, puts: DataFrame, batch: str) -> DataFrame:
     """Apply ``puts`` to a stored table as ``batch``; returns the stored rejects with their reasons."""
     families = store.families(table)
     return store.apply_batch(
@@ -92,9 +92,9 @@ def store_puts(store: CellStore, table: str, puts: DataFrame, batch: str) -> Dat
     )
 
 
-def roster_store(spark: SparkSession, tables_dir: str) -> CellStore:
-    """A fresh store whose table ``roster`` starts as the ``cells`` snapshot."""
-    store = CellStore(spark, work_path(spark, "cellstore"))
+def roster_store(spark: SparkSession, tables_dir: str) -> CellCatalog:
+    """A fresh catalog whose table ``roster`` starts as the ``cells`` snapshot."""
+    store = CellCatalog.fresh(spark)
     store.attach("roster", ROSTER_FAMILIES, table_path(tables_dir, "cells"))
     return store
 
@@ -229,7 +229,7 @@ def cas_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cas_requests")
 
 
-def store_conditional_puts(store: CellStore, table: str, requests: DataFrame, batch: str) -> DataFrame:
+def store_conditional_puts(store: CellCatalog, table: str, requests: DataFrame, batch: str) -> DataFrame:
     """Apply compare-and-put ``requests`` to a stored table as ``batch``; returns their stored outcomes."""
     return store.apply_batch(
         table,

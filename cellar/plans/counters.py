@@ -10,7 +10,7 @@ running sums in ``seq`` order per cell, computed with :func:`cellar.operators.ru
 which bounds the rows any single window task sorts even when one cell receives a large share of
 all requests.
 
-Increments change a table of a :class:`cellar.sources.cellstore.CellStore` once per named batch, so a
+Increments change a table of a :class:`cellar.sources.cell_catalog.CellCatalog` once per named batch, so a
 batch that is sent again counts nothing twice. The entry points start from an empty ``pay_counters``.
 """
 
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators.running import LONG_MIN, checked_long, exact_sum, running_sum
-from cellar.session import read_table, work_path
-from cellar.sources.cellstore import CellStore
+from cellar.session import read_table
+from cellar.sources.cell_catalog import CellCatalog
 from cellar.sources.records import payments
 
 KEY = ["row_key", "family", "qualifier"]
@@ -58,7 +58,7 @@ def add_increments(cells: DataFrame, increments: DataFrame) -> DataFrame:
     return summed.where("_exists").select(*KEY, F.lit(None).cast("string").alias("value"), checked_long(F.col("_sum")).alias("counter"))
 
 
-def store_increments(store: CellStore, table: str, requests: DataFrame, batch: str) -> DataFrame:
+def store_increments(store: CellCatalog, table: str, requests: DataFrame, batch: str) -> DataFrame:
     """Apply increment ``requests`` to a stored table as ``batch``; returns them with their stored totals."""
 
     def totals(cells: DataFrame) -> DataFrame:
@@ -70,9 +70,9 @@ def store_increments(store: CellStore, table: str, requests: DataFrame, batch: s
     return store.apply_batch(table, batch, change=lambda cells, told: add_increments(cells, told), report=totals)
 
 
-def counter_store(spark: SparkSession) -> CellStore:
-    """A fresh store with an empty table ``pay_counters``."""
-    store = CellStore(spark, work_path(spark, "cellstore"))
+def counter_store(spark: SparkSession) -> CellCatalog:
+    """A fresh catalog with an empty table ``pay_counters``."""
+    store = CellCatalog.fresh(spark)
     store.create_tables(spark.createDataFrame([("pay_counters", ["daily", "weekly"])], "table_name string, families array<string>"))
     return store
 

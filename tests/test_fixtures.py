@@ -371,17 +371,17 @@ def test_export_lines_in_key_order(spark, scratch):
 
 def test_catalog_create_is_idempotent_and_drop_fails_twice(spark):
     from cellar.session import work_path
-    from cellar.sources.cellstore import CellStore, NoSuchTableError
+    from cellar.sources.cell_catalog import CellCatalog, NoSuchTableError
 
     specs = spark.createDataFrame(
         [("roster", ["info", "age"]), ("roster", ["age", "info"]), ("audit", ["info", "info", "meta"]), ("Roster ", ["info"]), ("bad", ["a"]), ("bad", ["b"])],
         "table_name string, families array<string>",
     )
-    store = CellStore(spark, work_path(spark, "catalog-test"))
+    store = CellCatalog.fresh(spark)
     conflicts = [r.table_name for r in store.create_tables(specs).collect()]
     store.create_tables(specs)
     assert conflicts == ["bad"]
-    assert rows(store.catalog(), "table_name") == [("Roster ",), ("audit",), ("roster",)]
+    assert rows(store.tables(), "table_name") == [("Roster ",), ("audit",), ("roster",)]
     assert store.families("roster") == ["age", "info"]
     store.drop_table("audit")
     with pytest.raises(NoSuchTableError):

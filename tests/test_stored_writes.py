@@ -7,8 +7,7 @@ import os
 import pytest
 
 from cellar.plans import cell_writes, counters, scores
-from cellar.session import work_path
-from cellar.sources.cellstore import CellStore, NoSuchTableError
+from cellar.sources.cell_catalog import CellCatalog, NoSuchTableError
 
 CELLS = "row_key string, family string, qualifier string, value string, counter long"
 PUTS = "seq long, row_key string, family string, qualifier string, value string"
@@ -19,7 +18,7 @@ CHECKED_PUTS = (
 
 
 def store_with(spark, table, families, rows):
-    store = CellStore(spark, work_path(spark, "stored-writes"))
+    store = CellCatalog.fresh(spark)
     store.create_tables(spark.createDataFrame([(table, families)], "table_name string, families array<string>"))
     store.replace(table, spark.createDataFrame(rows, CELLS))
     return store
@@ -39,7 +38,7 @@ def test_puts_are_stored_once_and_rejects_are_kept(spark):
     assert sorted((r.seq, r.reason) for r in rejects.collect()) == [(5, "undeclared_family"), (6, "null_value")]
     after = contents(store, "t")
     assert after == [("r1", "info", "a", "y", None), ("r1", "info", "n", "", None), ("r2", "", "q", "v", None)]
-    again = CellStore(spark, store.root)  # as a new run after a stop would open it
+    again = CellCatalog(spark, store.database)  # as a new run after a stop would open it
     later = spark.createDataFrame([(9, "r1", "info", "a", "must not appear")], PUTS)
     assert cell_writes.store_puts(again, "t", later, "monday").count() == 2
     assert contents(again, "t") == after
@@ -83,9 +82,9 @@ def test_conditional_puts_equal_a_plain_loop(spark, request, which):
 
 def test_a_dropped_table_is_gone_with_what_was_written(spark):
     store = store_with(spark, "t", ["f"], [("r", "f", "q", "v", None)])
-    folder = store.entry("t").location.removeprefix("file:")
-    assert os.path.exists(folder)
-    store.drop_table("t")
+    folder = os.path.dirname(os.path.dirname(store.read("t").inputFiles()[0].removeprefix("file://")))
+    assert os.path.basename(os.path.dirname(store.read("t").inputFiles()[0])) == "family=f"
+    CellCatalog(spark, store.database).drop_table("t")  # as a later run would
     assert not os.path.exists(folder)
     with pytest.raises(NoSuchTableError):
         store.read("t")
