@@ -48,7 +48,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def classify_puts(puts: DataFrame, families: list[str] | tuple[str, ...]) -> DataFrame:
     """Distinct put requests with ``reason`` NULL when valid, else why they are rejected."""
-    reason = F.when(~F.col("family").isin(*families), F.lit("undeclared_family")).when(
+    reason = F.when(~F.coalesce(F.col("family").isin(*families), F.lit(False)), F.lit("undeclared_family")).when(
         F.col("value").isNull(), F.lit("null_value")
     )
     return distinct_requests(puts.select(*PUT_COLUMNS)).withColumn("reason", reason)
@@ -92,7 +92,7 @@ def store_puts(store: CellCatalog, table: str, puts: DataFrame, batch: str) -> D
     )
 
 
-def roster_store(spark: SparkSession, tables_dir: str) -> CellCatalog:
+def roster_catalog(spark: SparkSession, tables_dir: str) -> CellCatalog:
     """A fresh catalog whose table ``roster`` starts as the ``cells`` snapshot."""
     store = CellCatalog.fresh(spark)
     store.attach("roster", ROSTER_FAMILIES, table_path(tables_dir, "cells"))
@@ -101,7 +101,7 @@ def roster_store(spark: SparkSession, tables_dir: str) -> CellCatalog:
 
 def upsert_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored roster table after a batch of puts."""
-    store = roster_store(spark, tables_dir)
+    store = roster_catalog(spark, tables_dir)
     store_puts(store, "roster", put_requests(spark, tables_dir), "puts")
     return store.read("roster")
 
@@ -241,20 +241,20 @@ def store_conditional_puts(store: CellCatalog, table: str, requests: DataFrame,
 
 def put_if_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every compare-and-put request that names an expected value."""
-    store = roster_store(spark, tables_dir)
+    store = roster_catalog(spark, tables_dir)
     outcomes = store_conditional_puts(store, "roster", cas_requests(spark, tables_dir), "conditional-puts")
     return outcomes.where("not if_absent").select("seq", "row_key", "applied")
 
 
 def put_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every compare-and-put request that demands an absent cell."""
-    store = roster_store(spark, tables_dir)
+    store = roster_catalog(spark, tables_dir)
     outcomes = store_conditional_puts(store, "roster", cas_requests(spark, tables_dir), "conditional-puts")
     return outcomes.where("if_absent").select("seq", "row_key", "applied")
 
 
 def conditional_put_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored roster table after all compare-and-put requests, applied in call order."""
-    store = roster_store(spark, tables_dir)
+    store = roster_catalog(spark, tables_dir)
     store_conditional_puts(store, "roster", cas_requests(spark, tables_dir), "conditional-puts")
     return store.read("roster")

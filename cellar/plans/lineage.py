@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.operators.components import connected_components
 from cellar.session import ensure_checkpoint_dir, read_table, work_path
 from cellar.sources import records
 
@@ -177,3 +178,10 @@ def ancestry_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.where(F.col("descendant") == F.col("ancestor")).select(
         F.col("descendant").alias("name"), F.col("depth").alias("cycle_length")
     )
+
+
+def family_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone linked by any chain of parents and children, under the smallest name among them."""
+    people = connected_components(records.edges(edge_lines(spark, tables_dir)), "child", "parent")
+    sizes = people.groupBy("component").agg(F.count("*").alias("members"))
+    return people.join(sizes, "component").select(F.col("node").alias("person"), F.col("component").alias("family"), "members")

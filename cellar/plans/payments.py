@@ -307,27 +307,26 @@ def shop_sliding_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def shop_payment_forecast(
-    spark: SparkSession, tables_dir: str, horizon_days: int = 14, half_life_weeks: float = 4.0
-) -> DataFrame:
-    """Seasonal forecast of each shop's daily payments for the ``horizon_days`` after the log ends.
+def dated_counts(pay_log_df: DataFrame) -> DataFrame:
+    """(shop_id, pay_date, pay_count) over lines with a valid date; stored, as forecasts use it several times."""
+    pay = payments_min_fields(pay_log_df).select("shop_id", strict_date(F.substring("time", 1, 10)).alias("pay_date"))
+    counts = pay.where(F.col("pay_date").isNotNull()).groupBy("shop_id", "pay_date").agg(F.count(F.lit(1)).alias("pay_count"))
+    return stored(counts, "daily-counts")
+
+
+def shop_payment_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 14) -> DataFrame:
+    """Each shop's daily payments, forecast for the ``horizon_days`` after the log ends."""
+    return forecast_counts(dated_counts(pay_log(spark, tables_dir)), horizon_days)
+
+
+def forecast_counts(counts: DataFrame, horizon_days: int, half_life_weeks: float = 4.0) -> DataFrame:
+    """Seasonal forecast for the ``horizon_days`` after the last day of :func:`dated_counts`.
 
     The forecast for a date is the shop's mean count on that weekday over the whole log, scaled by the
     shop's recent trend (the last week's mean over the mean of all days). Days count half as much for
     every ``half_life_weeks`` that they lie back; days without payments count as zero. Only days with
     payments are stored: the weights of all days are summed once, from the calendar.
     """
-    pay = payments_min_fields(pay_log(spark, tables_dir)).select("shop_id", "time")
-    counts = (
-        pay.select("shop_id", strict_date(F.substring("time", 1, 10)).alias("pay_date"))
-        .where(F.col("pay_date").isNotNull())
-        .groupBy("shop_id", "pay_date")
-        .agg(F.count(F.lit(1)).alias("pay_count"))
-    )
-    path = work_path(spark, "daily-counts")
-    counts.write.parquet(path)  # used three times; the log is parsed once
-    counts = spark.read.parquet(path)
-
     span = counts.agg(F.min("pay_date").alias("first"), F.max("pay_date").alias("last"))
     weight = F.pow(F.lit(0.5), F.date_diff("last", "pay_date") / F.lit(7 * half_life_weeks))
     calendar = (
@@ -356,7 +355,7 @@ def shop_payment_forecast(
     )
     days = future.agg(F.collect_list(F.struct("forecast_date", "weekday", "weekday_weight", "all_weight")).alias("days")).first()
     if days is None or not days["days"]:
-        return spark.createDataFrame([], "shop_id string, forecast_date date, pay_count_forecast double")
+        return counts.sparkSession.createDataFrame([], "shop_id string, forecast_date date, pay_count_forecast double")
     ahead = F.array(
         *[
             F.struct(

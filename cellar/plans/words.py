@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.text import word_tokens
 from cellar.operators.ordering import top_k
-from cellar.session import read_table
+from cellar.session import read_table, stored
 
 # DuckDB tokenization matching ours: split on the five separators, drop empty pieces.
 WORD_TOKENS_SQL = """
@@ -99,3 +99,36 @@ def heavy_hitter_words_approx(spark: SparkSession, tables_dir: str, support: flo
         F.col("item").alias("word"), (F.col("count") / F.col("total")).alias("share_est")
     )
     return shares.where(F.col("share_est") >= F.lit(0.98 * support))
+
+
+# ------------------------------------------------------------------ keyword search
+
+def index_words(lines: DataFrame) -> DataFrame:
+    """One row per word and file (``occurrences, files, weight``) of ``file_name, value`` lines.
+
+    ``weight`` is the word's occurrences in the file times the logarithm of all files over those that
+    contain the word, so a word in every file weighs nothing.
+    """
+    held = tokens(lines, keep=("file_name",)).groupBy("word", "file_name").agg(F.count("*").alias("occurrences"))
+    files = held.groupBy("word").agg(F.count("*").alias("files"))
+    total = lines.agg(F.count_distinct("file_name")).first()[0]  # files without words count too
+    weight = F.col("occurrences") * F.ln(F.lit(total) / F.col("files"))
+    return held.join(files, "word").select("word", "file_name", "occurrences", "files", weight.alias("weight"))
+
+
+def search_files(index: DataFrame, words: list[str], k: int = 10) -> DataFrame:
+    """The ``k`` files that match ``words`` best: their weights summed, ties by file name."""
+    found = index.where(F.col("word").isin(words)).groupBy("file_name").agg(F.sum("weight").alias("score"))
+    return top_k(found, [F.col("score").desc(), F.col("file_name").asc()], k).select("rank", "file_name", "score")
+
+
+def word_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored search index of all text files."""
+    return stored(index_words(text_lines(spark, tables_dir).select("file_name", "value")), "word-index")
+
+
+WORD_SEARCH_INDEX_SQL = WORD_TOKENS_SQL + """, held AS (
+  SELECT word, file_name, count(*)::BIGINT AS occurrences FROM tok GROUP BY word, file_name
+), spread AS (SELECT *, (count(*) OVER (PARTITION BY word))::BIGINT AS files FROM held)
+SELECT *, occurrences * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files) AS weight FROM spread
+"""

@@ -4,7 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from cellar.plans import cell_lookups, cell_reads, cell_tables, cell_writes, counters, lineage, payments, scores, sites, words
+from cellar.plans import (
+    cell_lookups,
+    cell_mutations,
+    cell_reads,
+    cell_tables,
+    cell_writes,
+    counters,
+    lineage,
+    payment_loads,
+    payments,
+    scores,
+    shops,
+    sites,
+    words,
+)
 from cellar.streaming import jobs as streams
 
 from conftest import assert_same_rows, duck
@@ -25,6 +39,9 @@ CASES = [
     (payments.shop_day_anomalies, payments.SHOP_DAY_ANOMALIES_SQL),
     (payments.payment_sessions, payments.PAYMENT_SESSIONS_SQL),
     (payments.shop_sliding_hourly_counts, payments.SHOP_SLIDING_HOURLY_COUNTS_SQL),
+    (payment_loads.payment_daily_load, payment_loads.PAYMENT_DAILY_LOAD_SQL),
+    (shops.shop_retention_cohorts, shops.SHOP_RETENTION_COHORTS_SQL),
+    (words.word_search_index, words.WORD_SEARCH_INDEX_SQL),
     (words.word_count, words.WORD_COUNT_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
     (words.word_file_frequency, words.WORD_FILE_FREQUENCY_SQL),
@@ -72,6 +89,8 @@ CASES = [
     (cell_writes.upsert_cells, cell_writes.UPSERT_CELLS_SQL),
     (cell_writes.upsert_changes, cell_writes.UPSERT_CHANGES_SQL),
     (cell_writes.put_request_rejects, cell_writes.PUT_REQUEST_REJECTS_SQL),
+    (cell_mutations.apply_cell_mutations, cell_mutations.APPLY_CELL_MUTATIONS_SQL),
+    (cell_mutations.cell_row_versions, cell_mutations.CELL_ROW_VERSIONS_SQL),
     (counters.increment_counter, counters.INCREMENT_COUNTER_SQL),
     (counters.increment_counters_multi, counters.INCREMENT_COUNTERS_MULTI_SQL),
     (counters.read_counters, counters.READ_COUNTERS_SQL),

@@ -1,3 +1,5 @@
+from cellar.plans import lineage
+from cellar.sources import records
 from cellar.operators.components import connected_components
 
 
@@ -9,3 +11,15 @@ def test_components_of_chains_stars_and_loops(spark):
 
 def test_no_edges_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a int, b int")).isEmpty()
+
+
+def test_families_are_the_groups_of_linked_people(spark, odd):
+    edges = [(r.child, r.parent) for r in records.edges(lineage.edge_lines(spark, odd)).collect()]
+    group = {name: {name} for edge in edges for name in edge}
+    for a, b in edges:
+        if group[a] is not group[b]:
+            small, large = sorted((group[a], group[b]), key=len)
+            large |= small
+            group.update(dict.fromkeys(small, large))
+    expected = {name: (min(names, key=str.encode), len(names)) for name, names in group.items()}
+    assert {r.person: (r.family, r.members) for r in lineage.family_groups(spark, odd).collect()} == expected
