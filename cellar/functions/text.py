@@ -37,8 +37,3 @@ def comma_fields(line: Column) -> Column:
 def field(fields: Column, position: int) -> Column:
     """1-based field of an array, NULL past the end (safe under ANSI mode)."""
     return F.get(fields, position - 1)
-
-
-def utf8_length(text: Column) -> Column:
-    """Length of a string in UTF-8 bytes."""
-    return F.octet_length(text).cast("bigint")

@@ -1,9 +1,7 @@
 """Batched keyed lookups and ordered export over a cell table.
 
 Lookups are joins between a request frame and the cells: there is no index, the join is the
-lookup. A row key requested very often is salted on the request side, with only that row's few
-cells replicated. For a literal list of keys, :func:`lookup_keys` uses ``isin``, which reaches the
-Parquet scan as a pushed ``In`` filter.
+lookup. Adaptive execution splits the requests for a row key that is asked for very often.
 """
 
 from __future__ import annotations
@@ -13,17 +11,12 @@ from pyspark.sql import functions as F
 
 from cellar.operators.ordering import number_in_order
 from cellar.plans.cell_reads import KEY, cells
-from cellar.session import read_table
+from cellar.session import read_table, work_path
 
 REQUEST_COLUMNS = ["req_id", "batch_id", "pos"]
 ANSWER_COLUMNS = REQUEST_COLUMNS + ["row_key", "family", "qualifier", "value", "counter"]
 
 
-def lookup_keys(cells_df: DataFrame, row_keys: list[str]) -> DataFrame:
-    """All cells of the listed row keys (a pushed ``In`` filter)."""
-    return cells_df.where(F.col("row_key").isin(row_keys))
-
-
 def get_rows(requests: DataFrame, cells_df: DataFrame) -> DataFrame:
     """One row per (request, cell of the requested row); absent keys answer nothing."""
     req = requests.select(*REQUEST_COLUMNS, F.col("row_key").alias("_rk"))
@@ -78,10 +71,9 @@ def cell_lines(cells_df: DataFrame) -> DataFrame:
     return cells_df.select(*KEY, F.concat_ws(" ", *[F.col(k) for k in KEY], content).alias("line"))
 
 
-def export_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every cell rendered as one line, numbered in key order."""
-    numbered = number_in_order(cell_lines(cells(spark, tables_dir)), [F.col(k) for k in KEY], "line_no")
-    return numbered.select("line_no", "line")
+def export_cells(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every cell rendered as one line, numbered in key order; also written to ``<out>/text``."""
+    return run_export_cells(cells(spark, tables_dir), f"{out or work_path(spark, 'exported-cells')}/text")
 
 
 EXPORT_CELLS_SQL = """
@@ -91,8 +83,8 @@ FROM cells
 """
 
 
-def run_export_cells(cells_df: DataFrame, out_path: str) -> None:
-    """Write the cell lines as text whose part files, read in name order, are in key order."""
-    from cellar.sources.sinks import write_ordered_lines
-
-    write_ordered_lines(cell_lines(cells_df), "line", KEY, out_path)
+def run_export_cells(cells_df: DataFrame, out_path: str) -> DataFrame:
+    """Write the cell lines as text whose part files, read in name order, are in key order; returns them numbered."""
+    numbered = number_in_order(cell_lines(cells_df), list(KEY), "line_no")
+    numbered.select("line").write.text(out_path)
+    return numbered.select("line_no", "line")

@@ -1,7 +1,7 @@
 """Family-tree jobs over ``child parent`` edge lines.
 
-Path joins (grandparent, great-grandparent) are salted equi-joins: a parent with a large share of
-all child lines is spread over many tasks, and only its few parent rows are replicated. The
+Path joins (grandparent, great-grandparent) are plain joins: adaptive execution splits a parent with a
+large share of all child lines over many tasks. The
 ancestor closure is a semi-naive iteration: each round joins only the newly found pairs to the
 edges, removes pairs already known, and stops when a round finds nothing. Each round's result is
 checkpointed to the shared folder, so lineage stays short and a lost executor reruns one round.
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators.components import connected_components
-from cellar.session import ensure_checkpoint_dir, read_table, work_path
+from cellar.session import ensure_checkpoint_dir, read_table, stored, work_path
 from cellar.sources import records
+from cellar.sources.sinks import write_pairs_with_header
 
 EDGE_FIELDS_SQL = """
 WITH split AS (
@@ -57,9 +58,12 @@ def two_hop(edges: DataFrame) -> DataFrame:
     return lower.join(upper, F.col("_mid") == F.col("_mid2")).select("grandchild", "grandparent")
 
 
-def grandparent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per two-edge path from a person up to a grandparent; duplicates and loops kept."""
-    return two_hop(records.edges(edge_lines(spark, tables_dir)).select("child", "parent"))
+def grandparent_pairs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One row per two-edge path from a person up to a grandparent; also written to ``<out>/text``.
+
+    Duplicates and loops are kept.
+    """
+    return run_grandparent_pairs(edge_lines(spark, tables_dir), f"{out or work_path(spark, 'grandparents')}/text")
 
 
 GRANDPARENT_PAIRS_SQL = EDGE_FIELDS_SQL + """
@@ -67,12 +71,11 @@ SELECT a.child AS grandchild, b.parent AS grandparent FROM e a JOIN e b ON a.par
 """
 
 
-def run_grandparent_pairs(edge_lines_df: DataFrame, out_path: str) -> None:
-    """Batch job: one header line 'grandchild<TAB>grandparent' per part file, then the rows."""
-    from cellar.sources.sinks import write_pairs_with_header
-
-    pairs = two_hop(records.edges(edge_lines_df).select("child", "parent"))
+def run_grandparent_pairs(edge_lines_df: DataFrame, out_path: str) -> DataFrame:
+    """Batch job: one header line 'grandchild<TAB>grandparent' per part file, then the rows, which are returned."""
+    pairs = stored(two_hop(records.edges(edge_lines_df).select("child", "parent")), "grandparents")
     write_pairs_with_header(pairs, ["grandchild", "grandparent"], ["grandchild", "grandparent"], out_path)
+    return pairs
 
 
 def great_grandparent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ so running it again, or after a stop, adds nothing twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellar.session import read_table, work_path
+from cellar.session import read_table
 from cellar.sources import records
+from cellar.sources.appends import append_new, fresh_database
 
 PAYMENT = ["user_id", "shop_id", "time", "day"]
 
@@ -25,28 +24,13 @@ def load_arrivals(lines: DataFrame, database: str) -> None:
     Malformed lines go to ``malformed_lines``. Load dates in their order, or a payment that was delivered
     twice counts for the load that ran first.
     """
-    spark = lines.sparkSession
     parsed = records.parse_payments(lines.select("line_id", "line", F.to_date("arrived_at").alias("load_date")))
     arrived = records.accepted(parsed)
     # A null date is the lowest of structs, so lines without an arrival date come first.
     new = arrived.groupBy(*PAYMENT).agg(F.min(F.struct("load_date")).alias("first")).select(*PAYMENT, "first.load_date")
     malformed = records.rejected(parsed, ["line_id", "line", "load_date"])
-    # Only the stored days that the new payments name are read.
-    _append(new, f"{database}.payments", PAYMENT, partition="day")
-    _append(malformed, f"{database}.malformed_lines", ["line_id"])
-
-
-def _append(rows: DataFrame, table: str, key: list[str], partition: str | None = None) -> None:
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
-        held = spark.table(table)
-        if partition:
-            held = held.join(rows.select(partition).distinct(), partition, "left_semi")
-        rows = rows.join(held.select(*key), key, "left_anti")
-    if partition:
-        rows = rows.hint("rebalance", partition)  # splits only the busy values over several files
-    writer = rows.write.partitionBy(partition) if partition else rows.write
-    writer.mode("append").saveAsTable(table)
+    append_new(new, f"{database}.payments", PAYMENT, partition="day")
+    append_new(malformed, f"{database}.malformed_lines", ["line_id"])
 
 
 def load_gains(payments: DataFrame) -> DataFrame:
@@ -59,8 +43,7 @@ def load_gains(payments: DataFrame) -> DataFrame:
 
 def payment_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each arrival date added to every shop's days: the history in one load, then its last date."""
-    database = f"payment_loads_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{work_path(spark, 'payment-loads')}'")
+    database = fresh_database(spark, "payment_loads")
     log = read_table(spark, tables_dir, "pay_log")
     date = F.to_date("arrived_at")
     latest = log.agg(F.max(date)).first()[0]

@@ -16,7 +16,9 @@ from cellar.functions.parse import strict_date
 from cellar.operators.ordering import top_k_per_group
 from cellar.session import read_table, stored, work_path
 from cellar.sources import records
+from cellar.sources.appends import append_new, fresh_database
 from cellar.sources.records import payments, payments_min_fields, with_event_time
+from cellar.sources.sinks import write_pairs
 
 # DuckDB parse of the payment log shared by the DuckDB SQL below.
 PAYMENT_FIELDS_SQL = """
@@ -41,9 +43,10 @@ def daily_counts(pay: DataFrame) -> DataFrame:
     return pay.groupBy("shop_id", "day").agg(F.count(F.lit(1)).alias("pay_count"))
 
 
-def shop_daily_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many payments each shop took each day, from the raw log."""
-    return daily_counts(payments(pay_log(spark, tables_dir)).select("shop_id", "day"))
+def shop_daily_payments(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """How many payments each shop took each day; also written to ``<out>/text``, malformed lines to ``<out>/malformed``."""
+    out = out or work_path(spark, "shop-daily-payments")
+    return run_shop_daily_payments(pay_log(spark, tables_dir), f"{out}/text", f"{out}/malformed")
 
 
 SHOP_DAILY_PAYMENTS_SQL = PAYMENT_FIELDS_SQL + """
@@ -51,13 +54,13 @@ SELECT shop_id, day, count(*)::BIGINT AS pay_count FROM pay GROUP BY shop_id, da
 """
 
 
-def run_shop_daily_payments(spark: SparkSession, pay_log_df: DataFrame, out_path: str, quarantine_path: str) -> None:
-    """Batch job: write ``shop_id day<TAB>pay_count`` lines and quarantine malformed lines."""
-    from cellar.sources.sinks import write_pairs, write_table
-
+def run_shop_daily_payments(pay_log_df: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
+    """Batch job: write ``shop_id day<TAB>pay_count`` lines, quarantine malformed lines, and return the counts."""
     parsed = records.parse_payments(pay_log_df)
-    write_table(records.rejected(parsed, ["line_id", "line"]), quarantine_path)
-    write_pairs(daily_counts(records.accepted(parsed)), ["shop_id", "day"], "pay_count", out_path)
+    records.rejected(parsed, ["line_id", "line"]).write.parquet(quarantine_path)
+    counts = stored(daily_counts(records.accepted(parsed)), "shop-daily-payments")
+    write_pairs(counts, ["shop_id", "day"], "pay_count", out_path)
+    return counts
 
 
 def shop_daily_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,24 +382,20 @@ def forecast_counts(counts: DataFrame, horizon_days: int, half_life_weeks: float
 
 def ingest_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every payment line, and return the typed table of the well-formed ones as it was stored."""
-    path = work_path(spark, "payments")
-    return land_payments(pay_log(spark, tables_dir), f"{path}/table", f"{path}/quarantine")
+    return land_payments(pay_log(spark, tables_dir), fresh_database(spark, "landed_payments"))
 
 
-def land_payments(pay_log_df: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Write the typed payment table partitioned by day, and the malformed lines with a reason.
+def land_payments(pay_log_df: DataFrame, database: str) -> DataFrame:
+    """Add typed payments to the table ``payments``, partitioned by day, and malformed lines to ``malformed_lines``.
 
-    Both folders must be new, so a run after a stop takes fresh ones and lands each line exactly once.
-    Returns the table as it was stored.
+    A line that has landed before is not landed again, so a run can be repeated after a stop. Returns the
+    whole table of payments.
     """
     parsed = records.parse_payments(pay_log_df)
-    records.rejected(parsed, ["line_id", "line"]).write.parquet(quarantine_path)
-    good = with_event_time(records.accepted(parsed)).select(
-        "line_id", "user_id", "shop_id", "time", "day", "event_time", "arrived_at"
-    )
-    # A busy day is spread over many tasks, and so over several files.
-    good.repartition("day", F.pmod(F.xxhash64("line_id"), F.lit(32))).write.partitionBy("day").parquet(table_path)
-    return pay_log_df.sparkSession.read.schema(good.schema).parquet(table_path).select(*good.columns)
+    columns = ["line_id", "user_id", "shop_id", "time", "day", "event_time", "arrived_at"]
+    append_new(records.rejected(parsed, ["line_id", "line"]), f"{database}.malformed_lines", ["line_id"])
+    append_new(with_event_time(records.accepted(parsed)).select(*columns), f"{database}.payments", ["line_id"], partition="day")
+    return pay_log_df.sparkSession.table(f"{database}.payments").select(*columns)
 
 
 # DuckDB strict timestamp of a payment's time field.

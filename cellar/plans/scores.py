@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators.ordering import number_in_order, top_k_per_group
-from cellar.session import read_table, work_path
+from cellar.session import read_table, stored, work_path
 from cellar.sources import records
+from cellar.sources.sinks import pair_lines, write_pairs
 
 # DuckDB parse of score lines matching ours: space fields, strict double in field 2.
 SCORE_FIELDS_SQL = r"""
@@ -48,31 +49,34 @@ def mean_by_name(scores: DataFrame) -> DataFrame:
     return scores.groupBy("name").agg(F.avg("score").alias("mean"))
 
 
-def mean_score_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Arithmetic mean of all scores per name (NaN when any score is NaN)."""
-    return mean_by_name(records.scores(score_lines(spark, tables_dir)).select("name", "score"))
+def mean_score_by_name(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Arithmetic mean of all scores per name (NaN when any score is NaN).
 
+    Also written to ``<out>/text``, and malformed lines to ``<out>/malformed``.
+    """
+    out = out or work_path(spark, "mean-scores")
+    return run_mean_score_by_name(score_lines(spark, tables_dir), f"{out}/text", f"{out}/malformed")
 
-MEAN_SCORE_BY_NAME_SQL = SCORE_FIELDS_SQL + "SELECT name, avg(score) AS mean FROM sc GROUP BY name"
 
+MEAN_SCORE_BY_NAME_SQL = SCORE_FIELDS_SQL + "SELECT name, avg(score) AS mean FROM sc GROUP BY name"
 
-def run_mean_score_by_name(score_lines_df: DataFrame, out_path: str, quarantine_path: str) -> None:
-    """Batch job: write ``name<TAB>mean`` lines and quarantine malformed lines."""
-    from cellar.sources.sinks import write_pairs
 
+def run_mean_score_by_name(score_lines_df: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
+    """Batch job: write ``name<TAB>mean`` lines, quarantine malformed lines, and return the means."""
     parsed = records.parse_scores(score_lines_df)
-    records.rejected(parsed, ["line_id", "value"]).write.mode("errorifexists").parquet(quarantine_path)
-    write_pairs(mean_by_name(records.accepted(parsed)), ["name"], "mean", out_path)
+    records.rejected(parsed, ["line_id", "value"]).write.parquet(quarantine_path)
+    means = stored(mean_by_name(records.accepted(parsed)), "mean-scores")
+    write_pairs(means, ["name"], "mean", out_path)
+    return means
 
 
-def score_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_sort(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every score record with its 1-based position in ascending score order (ties by name, NaN last).
 
-    The lines are landed first, so malformed ones are in quarantine.
+    Also written to ``<out>/text``, and malformed lines to ``<out>/malformed``.
     """
-    sc = ingest_score_lines(spark, tables_dir)
-    # The line id lets the sort split a score and name that many lines share.
-    return number_in_order(sc, [F.col("score").asc(), F.col("name").asc(), F.col("line_id").asc()]).select("position", "name", "score")
+    out = out or work_path(spark, "sorted-scores")
+    return run_score_sort(score_lines(spark, tables_dir), f"{out}/text", f"{out}/malformed")
 
 
 SCORE_SORT_SQL = SCORE_FIELDS_SQL + """
@@ -80,17 +84,17 @@ SELECT row_number() OVER (ORDER BY score ASC, name ASC)::BIGINT AS position, nam
 """
 
 
-def run_score_sort(score_lines_df: DataFrame, out_path: str, quarantine_path: str) -> None:
+def run_score_sort(score_lines_df: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
     """Batch job: write ``name<TAB>score`` text whose part files, read in name order, are in order.
 
-    Malformed lines go to quarantine with their reason.
+    Malformed lines go to quarantine with their reason. Returns the numbered records.
     """
-    from cellar.sources.sinks import pair_lines
-
     parsed = records.parse_scores(score_lines_df)
     records.rejected(parsed, ["line_id", "value"]).write.parquet(quarantine_path)
-    ordered = records.accepted(parsed).orderBy(F.col("score").asc(), F.col("name").asc(), F.col("line_id").asc())
-    pair_lines(ordered, ["name"], "score").write.mode("errorifexists").text(out_path)
+    # The line id lets the sort split a score and name that many lines share.
+    numbered = number_in_order(records.accepted(parsed).select("line_id", "name", "score"), ["score", "name", "line_id"])
+    pair_lines(numbered, ["name"], "score").write.text(out_path)
+    return numbered.select("position", "name", "score")
 
 
 def score_stats_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,7 +93,8 @@ def shop_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ recommendations
 
-RANK = 16
+# Few factors and strong regularisation: where users share no tastes, the ranking falls back to popularity.
+RANK = 4
 ITERATIONS = 6
 
 
@@ -119,7 +120,7 @@ def learned_recommendations(visits: DataFrame, k: int) -> DataFrame:
     Candidates are scored in blocks of users and shops, and only each user's best ones leave a block.
     Users who know many shops get more candidates, so that everyone has ``k`` new ones, or all there are.
     """
-    als = ALS(rank=RANK, maxIter=ITERATIONS, implicitPrefs=True, alpha=4.0, regParam=0.05, seed=7, userCol="user", itemCol="shop", ratingCol="strength")
+    als = ALS(rank=RANK, maxIter=ITERATIONS, implicitPrefs=True, alpha=1.0, regParam=1.0, seed=7, userCol="user", itemCol="shop", ratingCol="strength")
     model = als.fit(visits.select("user", "shop", F.log1p("payments").alias("strength")))
     wanted = stored(_wanted(visits, k), "wanted-candidates")
     found = None

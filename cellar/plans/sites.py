@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.session import read_table, work_path
+from cellar.session import read_table, stored, work_path
 from cellar.sources import records
+from cellar.sources.sinks import write_pairs_with_header
 
 SITE_FIELDS_SQL = r"""
 WITH src AS (
@@ -72,9 +73,12 @@ def join_factories_to_addresses(sites: DataFrame) -> DataFrame:
     return fac.join(adr, F.col("address_id") == F.col("_aid")).select("factory_name", "address_name")
 
 
-def factory_address_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(factory_name, address_name) for every factory line and address line sharing an address id."""
-    return join_factories_to_addresses(site_lines(spark, tables_dir).select("line_id", "value"))
+def factory_address_join(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """(factory_name, address_name) for every factory line and address line sharing an address id.
+
+    Also written to ``<out>/text``.
+    """
+    return run_factory_address_join(site_lines(spark, tables_dir).select("line_id", "value"), f"{out or work_path(spark, 'site-names')}/text")
 
 
 FACTORY_ADDRESS_JOIN_SQL = SITE_FIELDS_SQL + """
@@ -82,12 +86,11 @@ SELECT f.factory_name, a.address_name FROM fac f JOIN adr a ON f.address_id = a.
 """
 
 
-def run_factory_address_join(site_lines_df: DataFrame, out_path: str) -> None:
-    """Batch job: one header 'factoryName<TAB>addressName' per part file, then the joined rows."""
-    from cellar.sources.sinks import write_pairs_with_header
-
-    pairs = join_factories_to_addresses(site_lines_df)
+def run_factory_address_join(site_lines_df: DataFrame, out_path: str) -> DataFrame:
+    """Batch job: one header 'factoryName<TAB>addressName' per part file, then the joined rows, which are returned."""
+    pairs = stored(join_factories_to_addresses(site_lines_df), "site-names")
     write_pairs_with_header(pairs, ["factory_name", "address_name"], ["factoryName", "addressName"], out_path)
+    return pairs
 
 
 def factories_without_address(spark: SparkSession, tables_dir: str) -> DataFrame:

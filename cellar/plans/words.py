@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cellar.functions.text import word_tokens
 from cellar.operators.ordering import top_k
-from cellar.session import read_table, stored
+from cellar.session import read_table, stored, work_path
+from cellar.sources.sinks import write_pairs
 
 # DuckDB tokenization matching ours: split on the five separators, drop empty pieces.
 WORD_TOKENS_SQL = """
@@ -39,19 +40,19 @@ def count_words(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return tokens(lines, value_col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of every whitespace token, case and punctuation kept."""
-    return count_words(text_lines(spark, tables_dir).select("value"))
+def word_count(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Occurrences of every whitespace token, also written as text to ``<out>/text``."""
+    return run_word_count(text_lines(spark, tables_dir).select("value"), f"{out or work_path(spark, 'word-count')}/text")
 
 
 WORD_COUNT_SQL = WORD_TOKENS_SQL + "SELECT word, count(*)::BIGINT AS count FROM tok GROUP BY word"
 
 
-def run_word_count(lines: DataFrame, out_path: str, value_col: str = "value") -> None:
-    """Batch job: write ``word<TAB>count`` lines to a new folder (fails if it exists)."""
-    from cellar.sources.sinks import write_pairs
-
-    write_pairs(count_words(lines, value_col), ["word"], "count", out_path)
+def run_word_count(lines: DataFrame, out_path: str, value_col: str = "value") -> DataFrame:
+    """Batch job: write ``word<TAB>count`` lines to a new folder (fails if it exists), and return the counts."""
+    counts = stored(count_words(lines, value_col), "word-counts")
+    write_pairs(counts, ["word"], "count", out_path)
+    return counts
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:

@@ -131,10 +131,6 @@ def edges(edge_lines: DataFrame) -> DataFrame:
     return accepted(parse_edges(edge_lines))
 
 
-def distinct_edges(edge_lines: DataFrame) -> DataFrame:
-    return edges(edge_lines).select("child", "parent").distinct()
-
-
 # ---------------------------------------------------------------- mixed site lines
 
 # Header markers of the two record kinds mixed in one site input.

@@ -2,7 +2,6 @@
 
 * ``write_pairs``             -- ``key<TAB>value`` lines, keys joined by a space; fails if the folder exists.
 * ``write_pairs_with_header`` -- tab-separated rows with one header line at the top of every part file.
-* ``write_ordered_lines``     -- lines whose part files, read in name order, follow a global order.
 
 Fields are written as they are: nothing is quoted or trimmed. A NULL, or a tab or line break inside
 a field, would make a line ambiguous, so such rows fail the write instead of being altered.
@@ -63,15 +62,3 @@ def write_pairs_with_header(df: DataFrame, cols: list[str], header: list[str], p
         .option("emptyValue", "")
         .csv(path)
     )
-
-
-def write_ordered_lines(df: DataFrame, line_col: str, order_cols: list[str], path: str) -> None:
-    """Write ``line_col`` as text lines in global ``order_cols`` order (range-partitioned sort)."""
-    df.orderBy(*order_cols).select(F.col(line_col).alias("value")).write.mode("errorifexists").text(path)
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

@@ -138,7 +138,7 @@ def test_shop_daily_payments_shifts_empty_fields_and_counts_headers(spark):
 
 def test_daily_payment_text_output_and_quarantine(spark, scratch):
     src = spark.read.parquet(os.path.join(pay_table(spark), "pay_log.parquet"))
-    payments.run_shop_daily_payments(spark, src, os.path.join(scratch, "out"), os.path.join(scratch, "bad"))
+    payments.run_shop_daily_payments(src, os.path.join(scratch, "out"), os.path.join(scratch, "bad"))
     text = sorted(r.value for r in spark.read.text(os.path.join(scratch, "out")).collect())
     assert "10 2016-07-01\t1" in text and "2 2016-07-01\t3" in text
     assert sorted(r.line_id for r in spark.read.parquet(os.path.join(scratch, "bad")).collect()) == [4, 5]

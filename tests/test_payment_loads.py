@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from cellar.plans.payment_loads import load_arrivals, load_gains
-from cellar.session import work_path
+from cellar.sources.appends import fresh_database
 
 SCHEMA = "line_id bigint, line string, arrived_at timestamp_ntz"
 DAY = "2016-07-01"
@@ -38,8 +37,7 @@ def test_loads_by_date_equal_one_load_and_can_run_again(spark):
     log = spark.createDataFrame(LOG, SCHEMA)
     loads = [log.where("arrived_at is null"), log.where("day(arrived_at) = 1"), log.where("day(arrived_at) = 2")]
     for plan in ([log], loads, [loads[0], loads[1], loads[1], loads[0], loads[2], log]):
-        database = f"loads_{uuid.uuid4().hex[:12]}"
-        spark.sql(f"CREATE DATABASE {database} LOCATION '{work_path(spark, 'loads')}'")
+        database = fresh_database(spark, "loads")
         for load in plan:
             load_arrivals(load, database)
         assert gains(spark, database) == sorted(EXPECTED, key=str)

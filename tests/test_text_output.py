@@ -7,11 +7,14 @@ import tempfile
 from datetime import date, timedelta
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cellar.functions.parse import strict_date, strict_double
+from cellar.plans import cell_lookups, lineage, payments, scores, sites, words
 from cellar.plans.payments import land_payments, shop_payment_forecast
+from cellar.session import read_table
+from cellar.sources import records
+from cellar.sources.appends import fresh_database
 from cellar.sources.sinks import write_pairs
 
 
@@ -47,15 +50,58 @@ def test_old_history_changes_the_forecast(spark):
     assert by_day[last.weekday()] > 2 * by_day[(last.weekday() + 1) % 7]
 
 
-def test_a_landed_day_is_spread_over_files_and_rejects_are_kept(spark):
-    folder = log_of(spark, [f"u{i},s,2016-07-01 10:00:00" for i in range(500)] + ["bad"])
-    table, quarantine = f"{folder}/payments", f"{folder}/quarantine"
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which would join such small files
-    try:
-        landed = land_payments(spark.read.parquet(f"{folder}/pay_log.parquet"), table, quarantine)
-        with pytest.raises(AnalysisException):  # what an earlier run landed is never overwritten
-            land_payments(spark.read.parquet(f"{folder}/pay_log.parquet"), table, quarantine)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert landed.count() == 500 and spark.read.parquet(quarantine).count() == 1
-    assert len([f for f in os.listdir(f"{table}/day=2016-07-01") if f.endswith(".parquet")]) > 1
+def test_a_landing_that_runs_again_lands_nothing_twice(spark):
+    folder = log_of(spark, [f"u{i},s,2016-07-0{i % 9 + 1} 10:00:00" for i in range(500)] + ["bad"])
+    lines, database = spark.read.parquet(f"{folder}/pay_log.parquet"), fresh_database(spark, "landing")
+    land_payments(lines.where("line_id < 300"), database)  # as a run that was stopped half-way
+    for _ in range(2):
+        landed = land_payments(lines, database)
+        assert landed.count() == landed.select("line_id").distinct().count() == 500
+        assert [r.line_id for r in spark.table(f"{database}.malformed_lines").collect()] == [500]
+    assert len(landed.inputFiles()) <= 2 * 9  # one file for each of nine days and each run that added lines
+
+
+def text_lines(spark, folder):
+    """The lines of a text folder, part file by part file."""
+    files = sorted(f for f in os.listdir(f"{folder}/text") if f.startswith("part-"))
+    return [open(f"{folder}/text/{f}", encoding="utf-8", newline="").read().split("\n")[:-1] for f in files]
+
+
+@pytest.mark.parametrize(
+    "job,columns,header",
+    [
+        (words.word_count, ["word", "count"], None),
+        (scores.mean_score_by_name, ["name", "mean"], None),
+        (payments.shop_daily_payments, ["shop_id", "day", "pay_count"], None),
+        (lineage.grandparent_pairs, ["grandchild", "grandparent"], "grandchild\tgrandparent"),
+        (sites.factory_address_join, ["factory_name", "address_name"], "factoryName\taddressName"),
+    ],
+    ids=lambda v: getattr(v, "__name__", None),
+)
+def test_jobs_write_their_rows_as_text(spark, odd, scratch, job, columns, header):
+    rows = job(spark, odd, out=scratch)
+    parts = text_lines(spark, scratch)
+    if header:
+        assert all(part[0] == header for part in parts)
+        parts = [part[1:] for part in parts]
+    texts = [F.col(c).cast("string") for c in columns]
+    keys = F.concat_ws("\t" if header else " ", *texts[:-1])
+    expected = [r[0] for r in rows.select(F.concat_ws("\t", keys, texts[-1])).collect()]
+    assert sorted(line for part in parts for line in part) == sorted(expected) and expected
+
+
+@pytest.mark.parametrize("job,order,line", [(scores.score_sort, "position", ["name", "score"]), (cell_lookups.export_cells, "line_no", ["line"])], ids=["scores", "cells"])
+def test_ordered_text_follows_the_numbering(spark, odd, scratch, job, order, line):
+    rows = job(spark, odd, out=scratch).orderBy(order).select(F.concat_ws("\t", *[F.col(c).cast("string") for c in line]))
+    written = "\n".join(text for part in text_lines(spark, scratch) for text in part)
+    assert written == "\n".join(r[0] for r in rows.collect())
+
+
+@pytest.mark.parametrize("job,table", [(scores.mean_score_by_name, "score_lines"), (scores.score_sort, "score_lines"), (payments.shop_daily_payments, "pay_log")], ids=["means", "sorted", "daily"])
+def test_malformed_lines_are_kept_with_their_ids(spark, odd, scratch, job, table):
+    job(spark, odd, out=scratch)
+    lines = read_table(spark, odd, table)
+    parsed = records.parse_payments(lines) if table == "pay_log" else records.parse_scores(lines)
+    kept = spark.read.parquet(f"{scratch}/malformed").select("line_id", "reason")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, records.rejected(parsed, ["line_id"]).collect()), key=str)
+    assert not kept.isEmpty()
