@@ -1,31 +1,39 @@
 """Structured Streaming jobs that keep stored results current as input keeps arriving.
 
 Each job reads a table folder as a file stream, transforms every micro-batch with the same column
-expressions as the batch jobs, and merges the batch into a :class:`VersionedTable` inside
-``foreachBatch``. State that must survive restarts lives in two places only: the stream checkpoint
-(source offsets per batch, plus the de-duplication state of request ``seq`` numbers where copies
-may arrive in different batches) and the versioned result table. Merges are associative, so lines
-may arrive in any order and in any number of batches and still end equal to the batch answer.
-
-``run_*`` functions start a stream and return the running query; the ``stream_*`` entry points run
-one to completion over everything available (``availableNow``) and return the stored result.
+expressions as the batch jobs, and stores what the batch adds (:mod:`cellar.streaming.additions`). State
+that must survive restarts lives in two places only: the stream's checkpoint (source offsets per batch,
+plus the ``seq`` numbers seen where copies may arrive in different batches) and the stored additions.
+These combine in any order, so lines may arrive in any order and in any number of batches and still end
+equal to the batch answer.
+
+``run_*`` functions start a stream and return the running query. The function named after the result
+reads it at any time. The ``stream_*`` entry points run a stream to completion over everything available
+and return the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellar.functions.parse import strict_utc_instant, utc_date
 from cellar.operators.running import checked_long, exact_sum
-from cellar.plans.cell_writes import ROSTER_FAMILIES, classify_puts, winning_puts
+from cellar.plans.cell_writes import ROSTER_FAMILIES, apply_puts, classify_puts, winning_puts
 from cellar.plans.counters import KEY, REQUEST_COLUMNS
-from cellar.plans.words import tokens
-from cellar.session import table_path, work_path
+from cellar.plans.words import count_words
+from cellar.session import read_table, table_path, work_path
 from cellar.sources import records
-from cellar.sources.cellstore import _fs
-from cellar.streaming.sink import VersionedTable
+from cellar.streaming.additions import Additions
+
+DAILY = "shop_id string, day string, pay_count bigint"
+FINAL_DAILY = "shop_id string, day date, pay_count bigint"
+WORDS = "word string, count bigint"
+PUTS = "row_key string, family string, qualifier string, value string, seq bigint"
+INCREMENTS = "row_key string, family string, qualifier string, amount decimal(38,0), writes bigint"
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,38 +41,25 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
     A file stream lists a folder; a single file is watched through a glob that matches only it.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, path):
-        path = path[:-1] + "[" + path[-1] + "]"
-    return reader.parquet(path)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]" if _is_file(spark, path) else path)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(found).isFile()
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], state_root: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{state_root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def _sum_merge(result: VersionedTable, keys: list[str], value: str):
-    """A foreachBatch handler adding a batch's per-key sums into the stored totals."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if result.has(version):
-            return
-        prev = result.latest_before(version)
-        merged = batch if prev is None else prev.unionByName(batch)
-        result.commit(version, merged.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value)))
-
-    return handle
+def _quarantine(rejected: DataFrame, state_root: str, batch_id: int) -> None:
+    rejected.write.mode("overwrite").parquet(f"{state_root}/quarantine/batch={batch_id}")
 
 
 # ------------------------------------------------------------------ payments per shop and day
@@ -72,58 +67,60 @@ def _sum_merge(result: VersionedTable, keys: list[str], value: str):
 def run_shop_daily_payments(
     spark: SparkSession, source: str, state_root: str, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    result = VersionedTable(spark, f"{state_root}/result")
-    quarantine = f"{state_root}/quarantine"
-    merge = _sum_merge(result, ["shop_id", "day"], "pay_count")
+    result = Additions(spark, f"{state_root}/result", DAILY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = records.parse_payments(batch).persist()
-        records.rejected(parsed, ["line_id", "line"]).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        counts = records.accepted(parsed).groupBy("shop_id", "day").agg(F.count(F.lit(1)).alias("pay_count"))
-        merge(counts, batch_id)
+        _quarantine(records.rejected(parsed, ["line_id", "line"]), state_root, batch_id)
+        result.add(batch_id, records.accepted(parsed).groupBy("shop_id", "day").agg(F.count(F.lit(1)).alias("pay_count")))
         parsed.unpersist()
 
-    stream = file_stream(spark, source, max_files_per_trigger).select("line_id", "line")
-    return _start(stream, handle, f"{state_root}/checkpoint", available_now)
+    return _start(file_stream(spark, source, max_files_per_trigger).select("line_id", "line"), handle, state_root, available_now)
+
+
+def shop_daily_totals(spark: SparkSession, state_root: str) -> DataFrame:
+    held = Additions(spark, f"{state_root}/result", DAILY).read()
+    return held.groupBy("shop_id", "day").agg(F.sum("pay_count").alias("pay_count"))
 
 
 def stream_shop_daily_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-shop daily payment counts maintained by a stream over the payment log."""
     root = work_path(spark, "stream-shop-daily")
     run_shop_daily_payments(spark, table_path(tables_dir, "pay_log"), root).awaitTermination()
-    return _result(spark, f"{root}/result", "shop_id string, day string, pay_count bigint")
+    return shop_daily_totals(spark, root)
 
 
 def run_shop_daily_payments_watermarked(
-    spark: SparkSession, source: str, state_root: str, available_now: bool = True, lateness: str = "2 days"
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    available_now: bool = True,
+    lateness: str = "2 days",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Daily counts finalised once event time passes the day's end by ``lateness``; later lines drop."""
-    result = VersionedTable(spark, f"{state_root}/result")
-    stream = file_stream(spark, source).select("line")
+    result = Additions(spark, f"{state_root}/result", FINAL_DAILY)
+    stream = file_stream(spark, source, max_files_per_trigger).select("line")
     timed = records.payments_min_fields(stream).withColumn("event_time", strict_utc_instant(F.substring("time", 1, 19)))
-    pay = timed.where(F.col("event_time").isNotNull())
     daily = (
-        pay.withWatermark("event_time", lateness)
+        timed.where(F.col("event_time").isNotNull())
+        .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day").alias("w"), "shop_id")
         .agg(F.count(F.lit(1)).alias("pay_count"))
         .select("shop_id", utc_date(F.col("w.start")).alias("day"), "pay_count")
     )
+    return _start(daily, lambda batch, batch_id: result.add(batch_id, batch), state_root, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not result.has(batch_id + 1):
-            result.commit(batch_id + 1, batch)
 
-    writer = daily.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", f"{state_root}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def finished_days(spark: SparkSession, state_root: str) -> DataFrame:
+    return Additions(spark, f"{state_root}/result", FINAL_DAILY).read()
 
 
 def stream_shop_daily_payments_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finalised per-shop daily counts from a watermarked stream over the payment log."""
     root = work_path(spark, "stream-shop-daily-wm")
     run_shop_daily_payments_watermarked(spark, table_path(tables_dir, "pay_log"), root).awaitTermination()
-    out = VersionedTable(spark, f"{root}/result", "shop_id string, day date, pay_count bigint").all_versions()
-    return out if out is not None else spark.createDataFrame([], "shop_id string, day date, pay_count bigint")
+    return finished_days(spark, root)
 
 
 # ------------------------------------------------------------------ word counts
@@ -131,80 +128,56 @@ def stream_shop_daily_payments_watermarked(spark: SparkSession, tables_dir: str)
 def run_word_count(
     spark: SparkSession, source: str, state_root: str, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    result = VersionedTable(spark, f"{state_root}/result")
-    merge = _sum_merge(result, ["word"], "count")
+    result = Additions(spark, f"{state_root}/result", WORDS)
+    stream = file_stream(spark, source, max_files_per_trigger).select("value")
+    return _start(stream, lambda batch, batch_id: result.add(batch_id, count_words(batch)), state_root, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge(tokens(batch).groupBy("word").agg(F.count(F.lit(1)).alias("count")), batch_id)
 
-    stream = file_stream(spark, source, max_files_per_trigger).select("value")
-    return _start(stream, handle, f"{state_root}/checkpoint", available_now)
+def word_totals(spark: SparkSession, state_root: str) -> DataFrame:
+    return Additions(spark, f"{state_root}/result", WORDS).read().groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts maintained by a stream over the free-text lines."""
     root = work_path(spark, "stream-words")
     run_word_count(spark, table_path(tables_dir, "text_lines"), root).awaitTermination()
-    return _result(spark, f"{root}/result", "word string, count bigint")
+    return word_totals(spark, root)
 
 
 # ------------------------------------------------------------------ cell puts
 
-STORED_CELL_SCHEMA = "row_key string, family string, qualifier string, value string, counter bigint, last_seq bigint"
-
-
 def run_upsert_cells(
     spark: SparkSession,
-    cells_df: DataFrame,
     source: str,
     state_root: str,
-    families=ROSTER_FAMILIES,
+    families: list[str] | tuple[str, ...] = ROSTER_FAMILIES,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Merge puts into the stored table as they arrive.
-
-    The stored table keeps, per cell, the ``seq`` of the put that set it; a put replaces a cell only
-    when its ``seq`` is larger, so batches may arrive out of call order, and a retried copy (same
-    ``seq``, same content) re-applies as a no-op.
-    """
-    result = VersionedTable(spark, f"{state_root}/result", STORED_CELL_SCHEMA)
-    if not result.has(0):
-        result.commit(0, cells_df.select("row_key", "family", "qualifier", "value", "counter", F.lit(None).cast("bigint").alias("last_seq")))
-    quarantine = f"{state_root}/quarantine"
+    """Store the puts that win in each batch, with their ``seq``, and quarantine rejected ones."""
+    result = Additions(spark, f"{state_root}/result", PUTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if result.has(version):
-            return
         classified = classify_puts(batch, families).persist()
-        classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        win = winning_puts(classified.where(F.col("reason").isNull()).drop("reason")).select(
-            *KEY, F.col("value").alias("_v"), F.col("seq").alias("_s")
-        )
-        prev = result.latest_before(version)
-        j = prev.join(win, KEY, "full")
-        newer = F.col("_s").isNotNull() & (F.col("last_seq").isNull() | (F.col("_s") > F.col("last_seq")))
-        merged = j.select(
-            *KEY,
-            F.when(newer, F.col("_v")).otherwise(F.col("value")).alias("value"),
-            F.when(newer, F.lit(None).cast("bigint")).otherwise(F.col("counter")).alias("counter"),
-            F.when(newer, F.col("_s")).otherwise(F.col("last_seq")).alias("last_seq"),
-        )
-        result.commit(version, merged)
+        _quarantine(classified.where(F.col("reason").isNotNull()), state_root, batch_id)
+        result.add(batch_id, winning_puts(classified.where(F.col("reason").isNull())))
         classified.unpersist()
 
-    stream = file_stream(spark, source, max_files_per_trigger).select("seq", "row_key", "family", "qualifier", "value")
-    return _start(stream, handle, f"{state_root}/checkpoint", available_now)
+    stream = file_stream(spark, source, max_files_per_trigger).select("seq", *KEY, "value")
+    return _start(stream, handle, state_root, available_now)
+
+
+def upserted_cells(cells_df: DataFrame, state_root: str) -> DataFrame:
+    """``cells_df``, the table at the start, with the stream's puts so far, whatever order they came in."""
+    held = Additions(cells_df.sparkSession, f"{state_root}/result", PUTS).read()
+    return apply_puts(cells_df, winning_puts(held))
 
 
 def stream_upsert_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roster table after a stream of puts, merged as they arrive."""
     root = work_path(spark, "stream-upsert")
-    cells_df = spark.read.parquet(table_path(tables_dir, "cells"))
-    run_upsert_cells(spark, cells_df, table_path(tables_dir, "put_requests"), root).awaitTermination()
-    final = VersionedTable(spark, f"{root}/result", STORED_CELL_SCHEMA).latest()
-    return final.select("row_key", "family", "qualifier", "value", "counter")
+    run_upsert_cells(spark, table_path(tables_dir, "put_requests"), root).awaitTermination()
+    return upserted_cells(read_table(spark, tables_dir, "cells"), root)
 
 
 # ------------------------------------------------------------------ counter increments
@@ -212,34 +185,27 @@ def stream_upsert_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_counter_increments(
     spark: SparkSession, source: str, state_root: str, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Apply increments as they arrive; ``seq`` numbers seen before are dropped by the stream's
+    """Sum increments as they arrive; ``seq`` numbers seen before are dropped by the stream's
     de-duplication state, so a retried copy in a later batch or a replay never counts twice."""
-    result = VersionedTable(spark, f"{state_root}/result")
+    result = Additions(spark, f"{state_root}/result", INCREMENTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if result.has(version):
-            return
-        delta = batch.groupBy(*KEY).agg(
-            exact_sum(F.col("amount")).alias("_sum"), F.count_if(F.col("amount") != 0).alias("_writes")
-        )
-        prev = result.latest_before(version)
-        merged = delta if prev is None else prev.unionByName(delta)
-        total = merged.groupBy(*KEY).agg(F.sum("_sum").alias("_sum"), F.sum("_writes").cast("bigint").alias("_writes"))
-        result.commit(version, total.select(*KEY, checked_long(F.col("_sum")).cast("decimal(38,0)").alias("_sum"), "_writes"))
+        summed = [exact_sum(F.col("amount")).cast("decimal(38,0)").alias("amount"), F.count_if(F.col("amount") != 0).alias("writes")]
+        result.add(batch_id, batch.groupBy(*KEY).agg(*summed))
 
     stream = file_stream(spark, source, max_files_per_trigger).select(*REQUEST_COLUMNS).dropDuplicates(["seq"])
-    return _start(stream, handle, f"{state_root}/checkpoint", available_now)
+    return _start(stream, handle, state_root, available_now)
+
+
+def counter_totals(spark: SparkSession, state_root: str) -> DataFrame:
+    """Counters that some request with an amount has written."""
+    held = Additions(spark, f"{state_root}/result", INCREMENTS).read()
+    totals = held.groupBy(*KEY).agg(F.sum("amount").alias("total"), F.sum("writes").alias("writes"))
+    return totals.where(F.col("writes") > 0).select(*KEY, checked_long(F.col("total")).alias("counter"))
 
 
 def stream_counter_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counter table after a stream of increments, each request counted once."""
     root = work_path(spark, "stream-counters")
     run_counter_increments(spark, table_path(tables_dir, "counter_requests"), root).awaitTermination()
-    final = _result(spark, f"{root}/result", "row_key string, family string, qualifier string, _sum decimal(38,0), _writes bigint")
-    return final.where(F.col("_writes") > 0).select(*KEY, checked_long(F.col("_sum")).alias("counter"))
-
-
-def _result(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    final = VersionedTable(spark, root, schema).latest()
-    return final if final is not None else spark.createDataFrame([], schema)
+    return counter_totals(spark, root)
