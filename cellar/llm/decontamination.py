@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellar.llm.text import unused_name
 from cellar.session import read_table, work_path
 
 WINDOW_WORDS = 13
@@ -143,8 +144,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged; clean rows stay whatever id they share."""
-    bad = _measured(docs, benchmark).where("contaminated").select(F.col("doc").alias("bad_doc")).distinct()
-    return docs.join(bad, _document() == F.col("bad_doc"), "left_anti")
+    own = unused_name(docs, "bad_doc")
+    bad = _measured(docs, benchmark).where("contaminated").select(F.col("doc").alias(own)).distinct()
+    return docs.join(bad, _document() == F.col(own), "left_anti")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

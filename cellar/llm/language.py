@@ -12,12 +12,12 @@ when the second-best language needs hardly more bytes.
 The dictionaries are fitted on at most ``DICTIONARY_DOCS`` different labelled texts per language.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0 and is rejected; ties go
-to the language that sorts first; documents without a label are not learned from.
+to the language that sorts first; documents without a label are not learned from; repeated rows are
+judged as often as they occur.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +33,6 @@ DICTIONARY_DOCS = 300
 DICTIONARY_BYTES = 60_000
 CHUNK_BYTES = 8192
 MIN_MARGIN = 0.005
-_LETTER = re.compile(r"[^\W\d_]")
 _SPACES = b" \t\n\r\x0b\x0c"
 _FOLD = bytes(32 if b in _SPACES else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _DROP = bytes(b for b in range(128) if b not in _SPACES and not chr(b).isalpha())
@@ -87,7 +86,7 @@ class _Classifier:
             self._coders.append(zstandard.ZstdCompressor(dict_data=fixed))
 
     def __call__(self, text: str | None) -> tuple[str, float, bool]:
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
         body = letters(text)
         chunks = [body[i : i + CHUNK_BYTES] for i in range(0, len(body), CHUNK_BYTES)]
@@ -100,9 +99,11 @@ class _Classifier:
         return self.languages[best], float(score), bool(narrow)
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
-    """``docs`` plus ``lang_pred, score, rejected``; columns of those names are replaced."""
-    added = ["lang_pred", "score", "rejected"]
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], added: tuple[str, str, str] = ("lang_pred", "score", "rejected")) -> DataFrame:
+    """``docs`` plus the columns ``added``: the language, its score, and whether the text is rejected.
+
+    Columns of those names are replaced.
+    """
     kept = docs.select("*").drop(*added)
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +113,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
             values = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *values], [*batch.schema.names, *added])
 
-    schema = StructType([*kept.schema, *StructType.fromDDL("lang_pred string, score double, rejected boolean")])
+    schema = StructType([*kept.schema, *StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in zip(added, ("string", "double", "boolean"))))])
     return kept.mapInArrow(identified, schema)
 
 

@@ -37,6 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.llm.text import unused_name
 from cellar.llm.word_hashes import WHITE_SPACE, hash_words, mix_bits
 from cellar.operators.components import connected_components
 from cellar.session import read_table, work_path
@@ -48,6 +49,8 @@ BAND_RATIO = 16 / 9
 BLOCKS_PER_PART = 500_000
 SKETCH_LONGS = 16  # 1,024 bits
 CROWD = 24  # members of a block up to which all of them are compared at once
+_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH = "8m"
 _NO_FLAGS = ~np.uint64(3)
 _PLACES = mix_bits(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -146,9 +149,16 @@ def _signatures(shingles: np.ndarray) -> np.ndarray:
 
 
 def _id_table(rows: DataFrame) -> DataFrame:
-    path = work_path(rows.sparkSession, "near-copies")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    """``rows`` as written to a fresh folder; Python workers get them in small Arrow batches meanwhile."""
+    spark = rows.sparkSession
+    path = work_path(spark, "near-copies")
+    before = spark.conf.get(_ARROW_BYTES, None)
+    spark.conf.set(_ARROW_BYTES, ARROW_BATCH)
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_ARROW_BYTES, before) if before else spark.conf.unset(_ARROW_BYTES)
+    return spark.read.parquet(path)
 
 
 def _document() -> Column:
@@ -241,13 +251,13 @@ def _candidates(packed: DataFrame) -> DataFrame:
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, blocks, docs = None, [], []
         for batch in batches:
-            for p, block, doc in zip(*(c.to_pylist() for c in batch.columns)):
+            for p, block, doc in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 if p != part and blocks:
                     yield from _matches(np.concatenate(blocks), np.concatenate(docs))
                     blocks, docs = [], []
                 part = p
-                blocks.append(np.frombuffer(block, np.uint64))
-                docs.append(np.frombuffer(doc, np.int64))
+                blocks.append(np.frombuffer(block.as_buffer(), np.uint64))
+                docs.append(np.frombuffer(doc.as_buffer(), np.int64))
         if blocks:
             yield from _matches(np.concatenate(blocks), np.concatenate(docs))
 
@@ -373,8 +383,9 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One row of each group, unchanged: the one with the smallest id. Of rows that repeat id and text, any one stays."""
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc")).alias("first")
     kept = _grouped(docs).groupBy("group").agg(first).select(F.col("first.doc").alias("kept_doc"))
-    once = docs.withColumn("near_copy_doc", _document()).dropDuplicates(["near_copy_doc"])
-    return once.join(kept, F.col("near_copy_doc") == F.col("kept_doc"), "left_semi").drop("near_copy_doc")
+    own = unused_name(docs, "near_copy_doc")
+    once = docs.withColumn(own, _document()).dropDuplicates([own])
+    return once.join(kept.toDF(f"{own}_kept"), F.col(own) == F.col(f"{own}_kept"), "left_semi").drop(own)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

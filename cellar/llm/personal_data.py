@@ -12,7 +12,8 @@ unless there are too few documents to reach the number. Some texts are rewritten
 learns shapes that the patterns do not know.
 
 Defined results: a null text is empty; pattern matches always stay, also where two kinds overlap; added
-spans never overlap another span. Positions count characters, ends exclusive.
+spans never overlap another span. Positions count characters, ends exclusive. Repeated rows are searched as
+often as they occur; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,7 @@ SAMPLE_DOCS = 2000
 TRAINING_WINDOWS = 800
 DOCUMENT_WINDOWS = 8
 MAX_ATOMS = 14
+BLOCK_ATOMS = 2000
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -66,7 +71,7 @@ def pattern_spans(text: str) -> list[Span]:
             found.append((start, 0, free))
         free = max(free, at + 1)
         at = text.find("@", free)
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := _NOT_DIGIT.sub("", m[0])) <= 19 and luhn(digits):
             found.append((m.start(), 2, m.end()))
@@ -119,11 +124,15 @@ def _features(span: str, before: str, after: str) -> list[float]:
 N_FEATURES = len(_features("1", "", ""))
 
 
-def _candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-    """Atom boundaries of a window, its candidate spans as atom ranges, and their features."""
-    cuts = [start, *(m.end() for m in _ATOM.finditer(text, start, end))]
+def _atoms(text: str, start: int, end: int) -> list[int]:
+    """The boundaries of the window's atoms: runs of digits or letters, and single signs."""
+    return [start, *(m.end() for m in _ATOM.finditer(text, start, end))]
+
+
+def _candidates(text: str, cuts: list[int], first: int, last: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Candidate spans that start at atoms ``first`` to ``last``, the latter excluded, as atom ranges, and their features."""
     spans, rows = [], []
-    for i in range(len(cuts) - 1):
+    for i in range(first, min(last, len(cuts) - 1)):
         if not (text[cuts[i]].isalnum() or text[cuts[i]] in "+("):
             continue
         for j in range(i + 1, min(len(cuts), i + 1 + MAX_ATOMS)):
@@ -133,7 +142,7 @@ def _candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[
             if span[-1].isalnum() and ("@" in span or sum(c.isdigit() for c in span) >= 4):
                 spans.append((i, j))
                 rows.append(_features(span, text[cuts[i] - 1 : cuts[i]], text[cuts[j] : cuts[j] + 1]))
-    return cuts, spans, np.array(rows, float).reshape(len(rows), N_FEATURES)
+    return spans, np.array(rows, float).reshape(len(rows), N_FEATURES)
 
 
 def _by_end(spans: list[tuple[int, int]]) -> dict[int, list[tuple[int, int]]]:
@@ -178,7 +187,8 @@ def train_field(texts: list[str], rounds: int = 60, rate: float = 0.3) -> np.nda
         drawn += [(draw.random(), number, window, text, spans) for window in draw.sample(windows, min(limit, len(windows)))]
     examples = []
     for _, _, (start, end), text, spans in sorted(drawn):
-        cuts, candidates, rows = _candidates(text, start, end)
+        cuts = _atoms(text, start, end)
+        candidates, rows = _candidates(text, cuts, 0, len(cuts))
         if not candidates:
             continue
         gold = np.zeros((len(candidates), len(KINDS)))
@@ -202,30 +212,47 @@ def train_field(texts: list[str], rounds: int = 60, rate: float = 0.3) -> np.nda
 
 
 def field_spans(text: str, weights: np.ndarray) -> list[Span]:
-    """The best joint choice of spans and kinds in ``text``."""
+    """The best joint choice of spans and kinds in ``text``, in order.
+
+    A stretch of numbers can be as long as the text, so candidates are built and scored block by block. What
+    stays of a block is one best span for each boundary at which spans end.
+    """
     found = []
     for start, end in _windows(text):
-        cuts, spans, rows = _candidates(text, start, end)
-        if not spans:
-            continue
-        scores = rows @ weights
-        kinds, best = scores.argmax(1), scores.max(1)
-        ends = _by_end(spans)
-        value, back = [0.0] * len(cuts), [-1] * len(cuts)
-        for j in range(1, len(cuts)):
-            value[j] = value[j - 1]
-            for i, k in ends.get(j, ()):
-                if value[i] + best[k] > value[j]:
-                    value[j], back[j] = value[i] + best[k], k
-        j = len(cuts) - 1
+        cuts = _atoms(text, start, end)
+        value = array("d", [0.0]) * len(cuts)  # of the best choice up to each boundary
+        ending = array("d", [-np.inf]) * len(cuts)  # and of the best one with a span that ends there
+        opened, kind_of = array("q", [-1]) * len(cuts), bytearray(len(cuts))
+        done = 0
+        for block in range(0, len(cuts) - 1, BLOCK_ATOMS):
+            spans, rows = _candidates(text, cuts, block, block + BLOCK_ATOMS)
+            scores = rows @ weights
+            ranked = zip(spans, scores.argmax(1).tolist(), scores.max(1).tolist())
+            for (i, j), kind, best in chain(ranked, [((min(block + BLOCK_ATOMS, len(cuts) - 1), 0), 0, -np.inf)]):
+                while done < i:
+                    done += 1
+                    if ending[done] > value[done - 1]:
+                        value[done] = ending[done]
+                    else:
+                        value[done], opened[done] = value[done - 1], -1
+                if value[i] + best > ending[j]:
+                    ending[j], opened[j], kind_of[j] = value[i] + best, i, kind
+        chosen, j = [], len(cuts) - 1
         while j > 0:
-            k = back[j]
-            if k >= 0:
-                found.append((cuts[spans[k][0]], int(kinds[k]), cuts[j]))
-            j = spans[k][0] if k >= 0 else j - 1
+            if opened[j] >= 0:
+                chosen.append((cuts[opened[j]], kind_of[j], cuts[j]))
+            j = opened[j] if opened[j] >= 0 else j - 1
+        found += reversed(chosen)
     return found
 
 
+def _apart(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """The ``spans`` that overlap none of ``taken``, which are in order."""
+    starts = [start for start, _, _ in taken]
+    furthest = list(accumulate((end for _, _, end in taken), max, initial=0))
+    return [span for span in spans if furthest[bisect_left(starts, span[2])] <= span[0]]
+
+
 def _written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
 
@@ -238,11 +265,7 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             rows = []
             for text in (t.as_py() or "" for t in batch.column(1)):
                 base = pattern_spans(text)
-                spans = list(base)
-                taken: list[tuple[int, int]] = sorted((s, e) for s, _, e in base)
-                for start, kind, end in field_spans(text, weights):
-                    if not any(s < end and start < e for s, e in taken):
-                        spans.append((start, kind, end))
+                spans = base + _apart(field_spans(text, weights), base)
                 counts = [sum(kind == k for _, kind, _ in spans) for k in range(len(KINDS))]
                 rows.append((*counts, hashlib.sha256(_written(base).encode()).hexdigest(), _written(spans)))
             types = [pa.int64()] * len(KINDS) + [pa.string()] * 2

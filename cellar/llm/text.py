@@ -1,13 +1,23 @@
-"""White-space handling as plain byte replacements, which are several times faster than patterns."""
+"""Shared helpers: white-space handling, and names for added columns.
+
+White space is handled by plain byte replacements, which are several times faster than patterns.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` starts with it in any case."""
+    while any(column.lower().startswith(name) for column in rows.columns):
+        name += "_"
+    return name
+
+
 def one_spaced(text: Column) -> Column:
     """``text`` with each run of ASCII white space replaced by one space; null counts as empty."""
     flat = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), "\t\n\x0b\f\r", F.coalesce(text, F.lit("")))

@@ -9,7 +9,8 @@ The vocabulary is a ``tokenizers`` JSON file. It is loaded into ``tiktoken``, wh
 several times faster; files for which that is not certain are refused. Strings of special tokens
 inside a text become those tokens, as is the default of ``tokenizers``.
 
-Defined results: a null text is empty and has no tokens.
+Defined results: a null text is empty and has no tokens; repeated rows are counted as often as they occur; an
+empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ from cellar.session import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 BATCH_CHARS = 2_000_000
-CACHED_WORDS = 500_000
+CACHED_CHARS = 12_000_000
+WORD_CHARS = 16  # what a word takes beside its characters
 _UNSAFE_SPACE = re.compile(r"\s ")
+#: Runs that the fast encoder cannot split.
+_LONG_SPACE = re.compile(r"\s{1000}")
 _SAFE_CUT = re.compile(r"(?<=\S) ")
 #: The split pattern that the "ByteLevel" pre-tokenizer stands for.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -72,23 +76,32 @@ class WordEncoder:
     """Encodes words in batches, each new one once; ``keep`` says what to remember of a word's ids."""
 
     def __init__(self, path: str, keep: Callable[[list[int]], object]) -> None:
+        self._path = path
         self._encoding = load_encoding(path)
+        self._held = 0
         self._keep = keep
         self._known: dict[str, object] = {}
 
+    def _encode(self, word: str):
+        if len(word) > 1000 and _LONG_SPACE.search(word):
+            from tokenizers import Tokenizer
+
+            return self._keep(Tokenizer.from_file(self._path).encode(word, add_special_tokens=False).ids)
+        return self._keep(self._encoding.encode(word, allowed_special="all"))
+
     def first(self, word: str):
         """For a word at the start of a text, which has no space in front of it."""
-        return self._keep(self._encoding.encode(word, allowed_special="all"))
+        return self._encode(word)
 
     def rest(self, words: list[str]) -> list:
         """For words that follow a space, in order."""
-        if len(self._known) > CACHED_WORDS:
-            self._known = {}
+        if self._held > CACHED_CHARS:
+            self._known, self._held = {}, 0
         found = list(map(self._known.get, words))
         new = list({word for word, ids in zip(words, found) if ids is None})
         if new:
-            encode, keep = self._encoding.encode, self._keep
-            self._known.update((word, keep(encode(" " + word, allowed_special="all"))) for word in new)
+            self._known.update((word, self._encode(" " + word)) for word in new)
+            self._held += sum(map(len, new)) + WORD_CHARS * len(new)
             found = list(map(self._known.__getitem__, words))
         return found
 

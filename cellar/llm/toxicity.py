@@ -12,7 +12,8 @@ which sentence is toxic.
 The model is fitted on about ``SAMPLE_DOCS`` labelled documents of each class.
 
 Defined results: a text that is null or has no words gets the score of an empty sentence, near 0.
-Documents without a label are scored but not learned from. With no toxic or no harmless document to
+Documents without a label are scored but not learned from.
+Repeated rows are scored as often as they occur. With no toxic or no harmless document to
 learn from, every score is near 0.
 """
 
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm.samples import sample_rows
+from cellar.llm.samples import draw_rows, in_order
 from cellar.llm.word_hashes import NOT_ALPHANUMERIC, hash_words
 from cellar.session import read_table
 
@@ -79,32 +80,33 @@ def train(texts: list[str | None], toxic: np.ndarray, rounds: int = 300, rate: f
     empty = Model(np.empty(0, np.uint64), np.empty(0), -9.0)
     if toxic.all() or not toxic.any():
         return empty
-    parts, docs, sentences = [], 0, 0
-    owners = []
+    # A first pass counts in how many documents each feature occurs; a second keeps only those that are used.
+    counts = pa.table({"feature": pa.array([], pa.uint64()), "toxic": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
+    docs = 0
     for run in _runs(texts):
         feature, sentence, owner, _ = _features(run)
-        parts.append((feature, (sentence + sentences).astype(np.int32), (owner[sentence] + docs).astype(np.int32)))
-        owners.append(owner + docs)
-        docs, sentences = docs + len(run), sentences + len(owner)
-    feature, sentence, doc = (np.concatenate(p) for p in zip(*parts))
-    del parts  # the arrays of a full sample take much of the memory
-    owner = np.concatenate(owners)
-
-    found, column = np.unique(feature, return_inverse=True)
-    del feature
-    in_doc = np.unique(column * docs + doc)
-    column_of, doc_of = in_doc // docs, in_doc % docs
-    with_toxic = np.bincount(column_of[toxic[doc_of]], minlength=len(found))
-    without = np.bincount(column_of[~toxic[doc_of]], minlength=len(found))
+        pairs = pa.table({"feature": feature, "doc": owner[sentence]}).group_by(["feature", "doc"]).aggregate([])
+        is_toxic = toxic[docs + pairs["doc"].to_numpy()].astype(np.int64)
+        new = pa.table({"feature": pairs["feature"], "toxic": is_toxic, "other": 1 - is_toxic})
+        counts = pa.concat_tables([counts, new]).group_by("feature").aggregate([("toxic", "sum"), ("other", "sum")])
+        counts = counts.rename_columns(["feature", "toxic", "other"])
+        docs += len(run)
+    with_toxic, without = counts["toxic"].to_numpy(), counts["other"].to_numpy()
     lift = (with_toxic / toxic.sum()) / ((without + 1) / (~toxic).sum())
-    chosen = np.flatnonzero((with_toxic >= MIN_DOCS) & (lift >= MIN_LIFT))
+    chosen = np.sort(counts["feature"].to_numpy()[(with_toxic >= MIN_DOCS) & (lift >= MIN_LIFT)])
+    del counts
     if not len(chosen):
         return empty
-    renumber = np.full(len(found), -1)
-    renumber[chosen] = np.arange(len(chosen))
-    used = renumber[column] >= 0
-    pair = np.unique(np.stack([renumber[column[used]], sentence[used]]), axis=1)
-    column, sentence = pair
+    pairs, owners, docs, sentences = [], [], 0, 0
+    for run in _runs(texts):
+        feature, sentence, owner, _ = _features(run)
+        at = np.minimum(np.searchsorted(chosen, feature), len(chosen) - 1)
+        used = chosen[at] == feature
+        pairs.append(np.stack([at[used], sentence[used] + sentences]))
+        owners.append(owner + docs)
+        docs, sentences = docs + len(run), sentences + len(owner)
+    column, sentence = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    owner = np.concatenate(owners)
 
     weights = np.full(len(chosen), 1.0)
     bias = -7.0
@@ -117,7 +119,7 @@ def train(texts: list[str | None], toxic: np.ndarray, rounds: int = 300, rate: f
         moment = np.array([0.9 * moment[0] + 0.1 * slope, 0.99 * moment[1] + 0.01 * slope**2])
         move = rate * (moment[0] / (1 - 0.9**step)) / (np.sqrt(moment[1] / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return Model(found[chosen], weights, float(bias))
+    return Model(chosen, weights, float(bias))
 
 
 def _scored(model: Model, texts: list[bytes], min_sentence: float) -> tuple[np.ndarray, list[list[str]]]:
@@ -154,9 +156,15 @@ def score_toxicity(docs: DataFrame, model: Model, min_sentence: float = 0.5) ->
     return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {id_type}, score double, offending array<string>")
 
 
-def learn_toxicity(labelled: DataFrame) -> Model:
-    """A model from rows of ``doc_id, text, toxic``."""
-    rows = [row for label in (0, 1) for row in sample_rows(labelled.where(F.col("toxic") == label), SAMPLE_DOCS, "text", "toxic")]
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
+    """A model from the texts of ``docs`` (``doc_id, text``) and their ``labels`` (``doc_id, toxic``).
+
+    The sample is drawn from the labels, so only its texts are fetched.
+    """
+    labels = labels.select("doc_id", "toxic").distinct()
+    classes = [draw_rows(labels.where(F.col("toxic") == label), SAMPLE_DOCS) for label in (0, 1)]
+    drawn = F.broadcast(classes[0].unionByName(classes[1]))  # about twice SAMPLE_DOCS small rows
+    rows = in_order(docs.select("doc_id", "text").join(drawn, "doc_id").select("toxic", "doc_id", "text"))
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], bool))
 
 
@@ -168,7 +176,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(_remainder(F.col("doc_id")) != 0).select("doc_id", "toxic")
-    scored = score_toxicity(docs, learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    scored = score_toxicity(docs, learn_toxicity(docs, labels))
     return scored.select(
         "doc_id",
         (_remainder(F.col("doc_id")) == 0).alias("held_out"),

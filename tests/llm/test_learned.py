@@ -64,13 +64,14 @@ def test_the_offending_sentence_is_found(spark, odd_docs, no_docs):
     assert scored[1]["score"] > 0.5 > scored[2]["score"]
     assert scored[1]["offending"] == ["word3 grumblefoo word4."]
     assert toxicity.score_toxicity(odd_docs, model).where("score between 0 and 0.5").count() == odd_docs.count()
-    assert toxicity.score_toxicity(no_docs, toxicity.learn_toxicity(no_docs.selectExpr("doc_id", "text", "1 as toxic"))).isEmpty()
+    assert toxicity.score_toxicity(no_docs, toxicity.learn_toxicity(no_docs, no_docs.selectExpr("doc_id", "1 as toxic"))).isEmpty()
 
 
 def test_a_word_of_few_toxic_documents_is_learned(spark):
     """Made-up texts; the odd word stands for a slur that one toxic document in 800 holds."""
     rows = [(i, "calm words" + " grumblefoo" * (i % 1600 == 0), int(i % 2 == 0)) for i in range(8000)]
-    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(labelled, labelled)
     assert len(model.features)
 
 
