@@ -2,20 +2,28 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents that go on. Its result is written
 before the next stage starts, so a stage that fails can be repeated from the one before it.
+
+Defined results: documents whose text is null or has no letter are dropped with those of no clear language,
+and of repeated rows one stays until sources are mixed. All columns but ``shard`` are as in ``documents``. An
+empty table gives an empty corpus.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellar.llm import decontamination, language, mixing, near_copies, sharding
+from cellar.llm.text import unused_name
 from cellar.session import read_table, work_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
     learned = language.learn_dictionaries(language.learning_rows(docs))
-    return language.identify(docs, learned).where("not rejected").select(*docs.columns)
+    own = unused_name(docs, "language")  # so that no column of the documents is replaced
+    added = (own, f"{own}_score", f"{own}_rejected")
+    return language.identify(docs, learned, added).where(~F.col(added[2])).drop(*added)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
