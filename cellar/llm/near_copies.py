@@ -185,8 +185,8 @@ def _blocks(docs: DataFrame, parts: int) -> DataFrame:
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()  # copies within a task are sent once
+        found, owners, held = [], [], 0
         for batch in batches:
-            found, owners, held = [], [], 0
             for doc, shingles in _set_batches(batch):
                 key = (len(shingles), int(shingles.sum()))
                 if not len(shingles) or key in seen:
@@ -198,8 +198,8 @@ def _blocks(docs: DataFrame, parts: int) -> DataFrame:
                 if held >= BLOCKS_PER_PART:
                     yield _deal(found, owners, parts)
                     found, owners, held = [], [], 0
-            if found:
-                yield _deal(found, owners, parts)
+        if found:
+            yield _deal(found, owners, parts)
 
     return docs.select("doc", "text").mapInArrow(dealt, "part int, blocks binary, docs binary")
 
