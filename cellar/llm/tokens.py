@@ -31,7 +31,7 @@ from cellar.session import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 BATCH_CHARS = 2_000_000
-CACHED_CHARS = 12_000_000
+CACHED_CHARS = 16_000_000
 WORD_CHARS = 16  # what a word takes beside its characters
 _UNSAFE_SPACE = re.compile(r"\s ")
 #: Runs that the fast encoder cannot split.
@@ -83,7 +83,7 @@ class WordEncoder:
         self._known: dict[str, object] = {}
 
     def _encode(self, word: str):
-        if len(word) > 1000 and _LONG_SPACE.search(word):
+        if len(word) >= 1000 and _LONG_SPACE.search(word):
             from tokenizers import Tokenizer
 
             return self._keep(Tokenizer.from_file(self._path).encode(word, add_special_tokens=False).ids)
@@ -100,7 +100,11 @@ class WordEncoder:
         found = list(map(self._known.get, words))
         new = list({word for word, ids in zip(words, found) if ids is None})
         if new:
-            self._known.update((word, self._encode(" " + word)) for word in new)
+            encode, keep = self._encoding.encode, self._keep
+            long = [word for word in new if len(word) >= 1000]  # only these can hold a long run of white space
+            self._known.update((word, self._encode(" " + word)) for word in long)
+            new = [word for word in new if len(word) < 1000] if long else new
+            self._known.update((word, keep(encode(" " + word, allowed_special="all"))) for word in new)
             self._held += sum(map(len, new)) + WORD_CHARS * len(new)
             found = list(map(self._known.__getitem__, words))
         return found
