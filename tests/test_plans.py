@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cellar.plans import cell_reads, counters, lineage, payments, words
+from cellar.sources import records
 
 
 def plan_of(df) -> str:
@@ -20,14 +21,13 @@ def test_cell_filters_are_pushed_to_the_scan(spark, sf001):
 
 
 def test_payment_count_reads_one_column_and_aggregates_partially(spark, sf001):
-    df = payments.shop_daily_payments(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(payments.daily_counts(records.payments(payments.pay_log(spark, sf001))))
     assert "ReadSchema: struct<line:string>" in plan
     assert "partial_count" in plan
 
 
 def test_word_count_stays_in_the_jvm(spark, sf001):
-    plan = plan_of(words.word_count(spark, sf001))
+    plan = plan_of(words.count_words(words.text_lines(spark, sf001)))
     assert "Python" not in plan and "ArrowEval" not in plan and "partial_count" in plan
 
 
