@@ -4,13 +4,14 @@ Each source gets a target in words. Targets follow the weights but stop at ``max
 source's own words; what a capped source cannot take is shared among the others by weight.
 
 A source whose target exceeds its words takes certain whole copies of every document first. The rest
-of the target is a sample of fixed size without replacement: every document draws random odds, which
-are divided by its inclusion odds, and documents are taken in that order until the words are
-reached. Inclusion odds grow with a document's length, so the order ends in short documents and the
-sample lands close to its size.
+of the target is a sample of fixed size without replacement. A document's probability p of being in it
+is in proportion to its length, set so that the expected words equal the rest of the target; documents
+for which it would reach 1 are taken for certain. Every document draws random odds, which are divided
+by its inclusion odds p / (1 - p), and documents are taken in that order until the words are reached.
 
 The order of a source is never sorted by one task. Ranks fall into buckets; bucket totals show in
-which bucket the sample ends, and only that bucket is sorted.
+which bucket the sample ends, and only that bucket is sorted. Certain documents have a bucket of their
+own, ahead of all others.
 
 Defined results: a null text has no words; a null source is a source of its own, last in order; a
 source without words has target 0; draws depend on id, text and seed only, so reruns agree and
@@ -77,6 +78,26 @@ def _drawn(docs: DataFrame, seed: int) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def _certain_sizes(ranks: DataFrame, sources: DataFrame) -> DataFrame:
+    """``s, certain_size``: the length from which a source's documents are in its sample for certain.
+
+    Shorter documents have probability ``size / certain_size``. With the documents up to some length
+    left to chance, their squared lengths over the words still wanted give ``certain_size``; the right
+    length is the greatest that does not exceed its own result. Windows hold one row per different
+    length, of which a source of n words has fewer than the root of 2n.
+    """
+    lengths = ranks.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("held"))
+    upwards = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
+    squares = F.sum(F.col("held") * F.col("size").cast("double") * F.col("size")).over(upwards)
+    longer = F.col("source_size") - F.sum(F.col("held") * F.col("size")).over(upwards)
+    wanted = _join_source(lengths, sources).select("source", "size", squares.alias("squares"), (F.col("rest") - longer).alias("wanted"))
+    return (
+        wanted.where((F.col("wanted") > 0) & (F.col("squares") >= F.col("size") * F.col("wanted")))
+        .groupBy(F.col("source").alias("s"))
+        .agg(F.max_by(F.col("squares") / F.col("wanted"), "size").alias("certain_size"))
+    )
+
+
 def _mix_plan(ranks: DataFrame, **targets) -> DataFrame:
     """Per source: its target, its certain copies, and the rank at which its sample ends."""
     spark = ranks.sparkSession
@@ -86,9 +107,10 @@ def _mix_plan(ranks: DataFrame, **targets) -> DataFrame:
     sources = (
         sources.withColumn("copies", copies)
         .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size"))
-        .withColumn("mean_size", F.greatest(F.col("source_size") / F.col("source_rows"), F.lit(1.0)))
         .withColumn("buckets", buckets)
     )
+    sizes = _certain_sizes(ranks, sources)
+    sources = sources.join(sizes, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
     path = work_path(spark, "mix-sources")
     sources.write.parquet(path)
     sources = spark.read.parquet(path)
@@ -122,11 +144,15 @@ def _join_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _rank() -> Column:
-    return F.col("odds") * F.col("mean_size") / F.greatest(F.col("size"), F.lit(1))
+    """Random odds over inclusion odds; 0 for certain documents, null where nothing is sampled."""
+    size = F.greatest(F.col("size"), F.lit(1))  # a document without words is drawn like one of a single word
+    return F.when(size < F.col("certain_size"), F.col("odds") * (F.col("certain_size") - size) / size).when(
+        F.col("certain_size").isNotNull(), F.lit(0.0)
+    )
 
 
 def _bucket() -> Column:
-    return F.floor(F.col("rank") / (F.col("rank") + 1) * F.col("buckets"))
+    return F.when(F.col("rank") == 0, F.lit(-1)).otherwise(F.floor(F.col("rank") / (F.col("rank") + 1) * F.col("buckets")))
 
 
 def _times_taken() -> Column:

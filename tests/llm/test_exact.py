@@ -77,6 +77,17 @@ def test_mix_meets_its_targets(documents, odd_docs):
     assert mixing.mix(documents).count() == rows.times.sum()
 
 
+def test_inclusion_is_in_proportion_to_length(spark):
+    """400 equal sources of 40 short, 40 middling and 2 very long documents are as many draws of one sample."""
+    words = F.when(F.col("n") < 40, 50).when(F.col("n") < 80, 150).otherwise(1000)
+    rows = spark.range(400 * 82).select(F.col("id").alias("doc_id"), F.floor(F.col("id") / 82).cast("string").alias("source"), (F.col("id") % 82).alias("n"))
+    docs = rows.select("doc_id", "source", F.repeat(F.lit("w "), words).alias("text"))
+    rates = {r["size"]: r.rate for r in mixing.times_taken(docs, weights=(1,), total_share=0.5).groupBy("size").agg(F.avg("times").alias("rate")).collect()}
+    # 5,000 of 10,000 words: the long ones are certain, and 3,000 remain for 40 * (50 * 50 + 150 * 150) / certain size.
+    assert rates[1000] == 1
+    assert rates[50] == pytest.approx(50 * 3000 / 1_000_000, abs=0.01) and rates[150] == pytest.approx(150 * 3000 / 1_000_000, abs=0.01)
+
+
 def test_capped_sources_pass_their_excess_on(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 90)], "source string, size long")
     targets = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
