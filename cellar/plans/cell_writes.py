@@ -9,7 +9,7 @@ order. Rows repeating a ``seq`` are retried copies of one request.
 * Compare-and-put: a request checks one cell of its row and writes another, so later checks see
   earlier writes within the row. The requests are hash-partitioned by row key, sorted by
   (row_key, seq) inside each partition and folded in order by ``mapInPandas``, holding only the
-  current row's written cells in memory. Each request arrives with the starting state of the cell
+  current row's written cells in memory. A very busy row is split where its cells are unrelated. Each request arrives with the starting state of the cell
   it checks (a join), so the fold never needs a row's other cells. The fold hands on the cell that a
   request wrote, so the outcomes alone give the final table.
 
@@ -25,9 +25,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.plans.cell_reads import CELL_COLUMNS, KEY, cells, declared_families
-from cellar.session import read_table, table_path
 from cellar.functions.shipping import ship_by_value
+from cellar.operators.components import connected_components
+from cellar.plans.cell_reads import CELL_COLUMNS, KEY, cells, declared_families
+from cellar.session import read_table, stored, table_path
 from cellar.sources.cell_catalog import CellCatalog
 
 ship_by_value(__name__)
@@ -174,14 +175,14 @@ CAS_OUT_SCHEMA = "seq long, row_key string, if_absent boolean, applied boolean,
 
 
 def _fold_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Apply compare-and-put requests of rows arriving sorted by (row_key, seq)."""
+    """Apply compare-and-put requests arriving sorted by (row_key, part, seq); parts of a row share no cell."""
     row = None
     written: dict[tuple[str, str], str] = {}
     for pdf in batches:
         applied = []
         for r in pdf.itertuples(index=False):
-            if r.row_key != row:
-                row, written = r.row_key, {}
+            if (r.row_key, r.part) != row:
+                row, written = (r.row_key, r.part), {}
             check = (r.check_family, r.check_qualifier)
             if check in written:
                 present, text = True, written[check]
@@ -203,10 +204,30 @@ def _fold_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out.assign(if_absent=pdf["expected"].isna(), applied=applied)
 
 
-def cas_outcomes(cells_df: DataFrame, requests: DataFrame) -> DataFrame:
+BUSY_ROW_REQUESTS = 100_000
+
+
+def _row_parts(requests: DataFrame, busy: int) -> DataFrame:
+    """``row_key, check_family, check_qualifier, part`` for rows with over ``busy`` requests.
+
+    Cells that a request links, by testing one and writing the other, are in the same part. Requests
+    of different parts cannot affect each other.
+    """
+    rows = requests.groupBy("row_key").count().where(F.col("count") > busy).select("row_key")
+    tested = F.to_json(F.array("row_key", "check_family", "check_qualifier"))
+    written = F.to_json(F.array("row_key", "family", "qualifier"))
+    cells_of = stored(requests.join(rows, "row_key", "left_semi").select("row_key", "check_family", "check_qualifier", tested.alias("a"), written.alias("b")).distinct(), "linked-cells")
+    if cells_of.isEmpty():
+        return cells_of.select("row_key", "check_family", "check_qualifier", F.col("a").alias("part"))
+    parts = connected_components(cells_of).select(F.col("node").alias("a"), F.col("component").alias("part"))
+    return cells_of.select("row_key", "check_family", "check_qualifier", "a").distinct().join(parts, "a").drop("a")
+
+
+def cas_outcomes(cells_df: DataFrame, requests: DataFrame, busy: int = BUSY_ROW_REQUESTS) -> DataFrame:
     """Every compare-and-put request with ``applied``, and ``if_absent`` where it names no expected value.
 
-    Requests apply in ``seq`` order within their row.
+    Requests apply in ``seq`` order within their row. A row with over ``busy`` requests is split where
+    its requests touch unrelated cells.
     """
     c = cells_df.select(
         F.col("row_key").alias("_c_rk"),
@@ -221,7 +242,8 @@ def cas_outcomes(cells_df: DataFrame, requests: DataFrame) -> DataFrame:
         "seq", "row_key", "check_family", "check_qualifier", "expected", "family", "qualifier", "value",
         F.coalesce("init_state", F.lit("absent")).alias("init_state"), "init_value",
     )
-    ordered = staged.repartition("row_key").sortWithinPartitions("row_key", "seq")
+    parted = staged.join(_row_parts(req, busy), ["row_key", "check_family", "check_qualifier"], "left").fillna("", ["part"])
+    ordered = parted.repartition("row_key", "part").sortWithinPartitions("row_key", "part", "seq")
     return ordered.mapInPandas(_fold_rows, CAS_OUT_SCHEMA)
 
 

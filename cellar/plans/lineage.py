@@ -131,9 +131,11 @@ FROM names n
 """
 
 
-def closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def closure(edges: DataFrame, max_rounds: int | None = None, people: DataFrame | None = None) -> DataFrame:
     """(descendant, ancestor, depth) for every ancestor reachable upward, with the fewest edges.
 
+    With ``people`` (a column ``name``), only their ancestors are sought.
+
     Semi-naive: the frontier holds pairs first found in the last round; only it is joined to the
     edges, and pairs seen before are removed with an anti-join. Rounds stop when nothing is new,
     which happens after at most (longest shortest path) rounds, cycles included.
@@ -141,7 +143,8 @@ def closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = edges.select("child", "parent").distinct().checkpoint(eager=True)
-    frontier = e.select(
+    start = e if people is None else e.join(people, e.child == people.name, "left_semi")
+    frontier = start.select(
         F.col("child").alias("descendant"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth")
     ).checkpoint(eager=True)
     levels = [frontier]
@@ -188,3 +191,30 @@ def family_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     people = connected_components(records.edges(edge_lines(spark, tables_dir)), "child", "parent")
     sizes = people.groupBy("component").agg(F.count("*").alias("members"))
     return people.join(sizes, "component").select(F.col("node").alias("person"), F.col("component").alias("family"), "members")
+
+
+def related_couples(edges: DataFrame) -> DataFrame:
+    """``parent_a, parent_b, children, distance, ancestor`` for parents of a common child with a common ancestor.
+
+    Everyone is their own ancestor at distance 0. The nearest common ancestor has the smallest sum of
+    both distances; ties go to the smallest name. Only ancestors of such parents are sought.
+    """
+    e = stored(edges.select("child", "parent").distinct(), "family-edges")
+    a, b = e.select("child", F.col("parent").alias("parent_a")), e.select("child", F.col("parent").alias("parent_b"))
+    together = a.join(b, "child").where("parent_a < parent_b").groupBy("parent_a", "parent_b").agg(F.count("*").alias("children"))
+    couples = stored(together, "couples")
+    people = stored(couples.select(F.explode(F.array("parent_a", "parent_b")).alias("name")).distinct(), "couple-members")
+    above = closure(e, people=people).where("descendant <> ancestor")
+    lines = stored(above.unionByName(people.select(F.col("name").alias("descendant"), F.col("name").alias("ancestor"), F.lit(0).alias("depth"))), "couple-ancestors")
+    nearest = (
+        couples.join(lines.toDF("parent_a", "ancestor", "up_a"), "parent_a")
+        .join(lines.toDF("parent_b", "ancestor", "up_b"), ["parent_b", "ancestor"])
+        .groupBy("parent_a", "parent_b", "children")
+        .agg(F.min(F.struct((F.col("up_a") + F.col("up_b")).alias("distance"), "ancestor")).alias("nearest"))
+    )
+    return nearest.select("parent_a", "parent_b", "children", "nearest.distance", "nearest.ancestor")
+
+
+def related_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parents of a common child who are themselves related, with their nearest common ancestor."""
+    return related_couples(records.edges(edge_lines(spark, tables_dir)))

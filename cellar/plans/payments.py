@@ -267,8 +267,8 @@ def payment_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 18
     """Each user's payments cut into sessions wherever the gap to the previous payment exceeds 30 minutes.
 
     Payments are first collapsed to distinct (user, event_time, shop) with a count (map-side
-    combine), so the ordered window per user holds at most one row per second and shop of the
-    log's time range, however many payments a single user makes.
+    combine). They are cut within each user's day, and pieces of neighbouring days that lie close
+    enough are joined afterwards. So a busy user's days are sorted by different tasks.
     """
     pay = with_event_time(payments_min_fields(pay_log(spark, tables_dir)).select("user_id", "shop_id", "time"))
     points = (
@@ -276,24 +276,32 @@ def payment_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 18
         .groupBy("user_id", "event_time", "shop_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    w = Window.partitionBy("user_id").orderBy("event_time", "shop_id")
-    prev = F.lag("event_time").over(w)
-    starts = points.withColumn(
-        "_start",
-        F.when(
-            prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("event_time")) > gap_seconds),
-            F.col("event_time"),
-        ),
+    dated = points.withColumn("_day", F.to_date("event_time"))
+    pieces = (
+        _with_session_start(dated, ["user_id", "_day"], "event_time", "event_time", gap_seconds)
+        .groupBy("user_id", "_day", F.col("session_start").alias("_from"))
+        .agg(F.max("event_time").alias("_to"), F.sum("_n").alias("_n"), F.collect_set("shop_id").alias("_shops"))
     )
-    running = Window.partitionBy("user_id").orderBy("event_time", "shop_id").rowsBetween(Window.unboundedPreceding, 0)
-    tagged = starts.withColumn("session_start", F.max("_start").over(running))
-    return tagged.groupBy("user_id", "session_start").agg(
-        F.max("event_time").alias("session_end"),
-        F.sum("_n").cast("bigint").alias("payments"),
-        F.count_distinct("shop_id").alias("shops"),
+    return (
+        _with_session_start(pieces, ["user_id"], "_from", "_to", gap_seconds)
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("_to").alias("session_end"),
+            F.sum("_n").cast("bigint").alias("payments"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("_shops")))).cast("bigint").alias("shops"),
+        )
     )
 
 
+def _with_session_start(rows: DataFrame, keys: list[str], start: str, end: str, gap_seconds: int) -> DataFrame:
+    """``rows`` plus the ``start`` of the first row of their session; rows of a key must not overlap."""
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    previous = F.lag(end).over(in_order)
+    opens = previous.isNull() | (F.timestamp_diff("SECOND", previous, F.col(start)) > gap_seconds)
+    marked = rows.withColumn("_opens", F.when(opens, F.col(start)))
+    return marked.withColumn("session_start", F.max("_opens").over(in_order)).drop("_opens")
+
+
 def shop_sliding_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments per shop in one-hour windows starting every 15 minutes.
 

@@ -133,3 +133,38 @@ WORD_SEARCH_INDEX_SQL = WORD_TOKENS_SQL + """, held AS (
 ), spread AS (SELECT *, (count(*) OVER (PARTITION BY word))::BIGINT AS files FROM held)
 SELECT *, occurrences * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files) AS weight FROM spread
 """
+
+
+# ------------------------------------------------------------------ phrases
+
+def neighbours(lines: DataFrame) -> DataFrame:
+    """``first, second, count, lift`` for every two words that follow each other within a ``value``.
+
+    ``lift`` compares the count with what chance would give two words this frequent. The counts are
+    stored, as the totals per word and overall come from them.
+    """
+    words = lines.select(word_tokens(F.col("value")).alias("words"))
+    # The last word is paired with null, and dropped.
+    following = F.arrays_zip(F.col("words").alias("first"), F.slice("words", F.lit(2), F.size("words")).alias("second"))
+    pairs = words.select(F.inline(following)).toDF("first", "second").where(F.col("second").isNotNull())
+    counts = stored(pairs.groupBy("first", "second").agg(F.count("*").alias("count")), "word-pairs")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    as_first = counts.groupBy("first").agg(F.sum("count").alias("firsts"))
+    as_second = counts.groupBy("second").agg(F.sum("count").alias("seconds"))
+    lift = F.col("count") / F.col("firsts") * F.lit(total) / F.col("seconds")
+    return counts.join(as_first, "first").join(as_second, "second").select("first", "second", "count", lift.alias("lift"))
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often one word directly follows another, and how far that exceeds chance."""
+    return neighbours(text_lines(spark, tables_dir).select("value"))
+
+
+WORD_COLLOCATIONS_SQL = """
+WITH t AS (SELECT list_filter(regexp_split_to_array(value, '[ \\t\\n\\r\\f]+'), lambda x: x <> '') AS w FROM text_lines),
+p AS (SELECT unnest(list_transform(range(1, len(w)), lambda i: {'first': w[i], 'second': w[i + 1]}), recursive := true) FROM t),
+c AS (SELECT first, second, count(*)::BIGINT AS count FROM p GROUP BY first, second)
+SELECT first, second, count,
+       count * (SELECT sum(count) FROM c)::DOUBLE / (sum(count) OVER (PARTITION BY first) * sum(count) OVER (PARTITION BY second)) AS lift
+FROM c
+"""

@@ -11,6 +11,7 @@ from cellar.plans import (
     cell_tables,
     cell_writes,
     counters,
+    customers,
     lineage,
     payment_loads,
     payments,
@@ -41,7 +42,9 @@ CASES = [
     (payments.shop_sliding_hourly_counts, payments.SHOP_SLIDING_HOURLY_COUNTS_SQL),
     (payment_loads.payment_daily_load, payment_loads.PAYMENT_DAILY_LOAD_SQL),
     (shops.shop_retention_cohorts, shops.SHOP_RETENTION_COHORTS_SQL),
+    (customers.shop_affinity, customers.SHOP_AFFINITY_SQL),
     (words.word_search_index, words.WORD_SEARCH_INDEX_SQL),
+    (words.word_collocations, words.WORD_COLLOCATIONS_SQL),
     (words.word_count, words.WORD_COUNT_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
     (words.word_file_frequency, words.WORD_FILE_FREQUENCY_SQL),
