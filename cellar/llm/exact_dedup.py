@@ -1,13 +1,13 @@
 """Find documents with identical text through an extendible-hash index kept in shared files.
 
-The index has one entry per distinct text. Texts that share a 64-bit hash are told apart by
-comparing them in full, and are chained under that hash. A directory maps the leading bits of a hash
+The index has one entry per distinct text. A directory maps the leading bits of a text's 64-bit hash
 to a bucket. It starts with one bucket and doubles wherever a bucket would hold more than
-``capacity`` entries, so buckets stay even. Each bucket is written by one task, which owns that range
-of hashes.
+``capacity`` hashes, so buckets stay even. Each bucket is owned by one task, which receives the texts of
+that range of hashes, compares those that share a hash in full, chooses the id that stays, and chains
+different texts under their common hash.
 
-Copies are folded before they are shuffled, so a text that makes up a large share of the corpus
-reaches the index as a few rows. Looking up a document needs only its hash and digest, not its text.
+Texts repeated more than ``often`` times are folded before they are sent to their owner, so one that
+makes up a large share of the corpus arrives as a single row. Looking up a document needs only its hash and digest, not its text.
 
 Defined results: texts are equal when they match after each run of ASCII white space is replaced by
 one space; a null text counts as empty; a null id never becomes the kept id unless all ids of its
@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.llm.text import one_spaced
-from cellar.session import read_table, work_path
+from cellar.session import read_table, stored
 
-BUCKET_CAPACITY = 1 << 20
+BUCKET_CAPACITY = 1 << 14
+OFTEN = 64
 MAX_DEPTH = 16  # the directory has at most 65,536 cells, whatever the corpus
 
 
@@ -47,31 +48,26 @@ def _directory(entries: DataFrame, depth: int, capacity: int) -> DataFrame:
     )
 
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
+def build_index(docs: DataFrame, capacity: int = BUCKET_CAPACITY, often: int = OFTEN) -> DataFrame:
     """One row per distinct text: ``bucket, hash, chain, text_sha256, keep_id, group_size``."""
-    spark = docs.sparkSession
-    path = work_path(spark, "text-entries")
-    (
-        docs.select("doc_id", one_spaced(F.col("text")).alias("body"))
-        .select("doc_id", "body", F.xxhash64("body").alias("hash"))
-        .groupBy("hash", "body")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
-        .write.parquet(path)
-    )
-    entries = spark.read.parquet(path)
-    depth = min(MAX_DEPTH, math.ceil(math.log2(max(1, entries.count() / capacity))) + 3)
-    entries = entries.withColumn("cell", F.expr(f"cast(shiftrightunsigned(hash, {64 - depth}) as int)"))
+    texts = docs.select("doc_id", one_spaced(F.col("text")).alias("body")).select("doc_id", "body", F.xxhash64("body").alias("hash"))
+    counts = stored(texts.groupBy("hash").agg(F.count("*").alias("held")), "text-hashes")
+    hashes, rows = counts.agg(F.count("*"), F.coalesce(F.sum("held"), F.lit(0))).first()
+    depth = min(MAX_DEPTH, math.ceil(math.log2(max(1, hashes / capacity))) + 3)
+    cell = F.expr(f"cast(shiftrightunsigned(hash, {64 - depth}) as int)")
+
+    # At most 2^20 hashes can each hold more than a 2^20th of all rows, so they fit a broadcast.
+    hot = F.broadcast(counts.where(F.col("held") > max(often, rows >> 20)).select("hash"))
+    single = texts.join(hot, "hash", "left_anti").select("hash", "body", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("copies"))
+    folded = texts.join(hot, "hash", "left_semi").groupBy("hash", "body").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("copies"))
+
+    directory = F.broadcast(_directory(counts.withColumn("cell", cell), depth, capacity))  # at most 2^MAX_DEPTH rows
+    owned = single.unionByName(folded).withColumn("cell", cell).join(directory, "cell").repartition("bucket")
+    # Grouping and chaining happen where `repartition` has put a bucket: its owner compares the texts.
+    told_apart = owned.groupBy("bucket", "hash", "body").agg(F.min("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
     chain = Window.partitionBy("bucket", "hash").orderBy("text_sha256")
-    path = work_path(spark, "text-index")
-    (
-        entries.join(F.broadcast(_directory(entries, depth, capacity)), "cell")  # at most 2^MAX_DEPTH rows
-        .repartition("bucket")
-        .withColumn("chain", F.row_number().over(chain))
-        .select("bucket", "hash", "chain", "text_sha256", "keep_id", "group_size")
-        .write.parquet(path)
-    )
-    return spark.read.parquet(path)
+    index = told_apart.select("bucket", "hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size").withColumn("chain", F.row_number().over(chain))
+    return stored(index.select("bucket", "hash", "chain", "text_sha256", "keep_id", "group_size"), "text-index")
 
 
 def look_up(docs: DataFrame, index: DataFrame) -> DataFrame:

@@ -37,8 +37,9 @@ def test_exact_copies(documents, odd_docs):
     for text, ids in groups.items():
         keep = min((i for i in ids if i is not None), default=None)
         expected += [(i, keep, len(ids), i == keep, hashlib.sha256(text.encode()).hexdigest()) for i in ids]
-    found = exact_dedup.look_up(docs, exact_dedup.build_index(docs, capacity=16)).collect()
-    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    for often in (64, 2):  # few texts, or most repeated ones, are folded before they reach their bucket
+        found = exact_dedup.look_up(docs, exact_dedup.build_index(docs, capacity=16, often=often)).collect()
+        assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
 def test_index_buckets_split_until_they_fit(documents):
