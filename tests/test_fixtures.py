@@ -242,83 +242,88 @@ def test_factory_address_join_and_routing(spark):
 
 # ------------------------------------------------------------------ cells
 
-# Made-up roster cells for the test.
-F6 = [
-    ("2014212910", "info", "room", "east", None),
-    ("2014212910", "info", "room2", "1", None),
-    ("2014212911", "info", "add", "502", None),
-    ("2014212912", "age", "years", "20", None),
+# Roster cells made up for these tests: counters, absent columns, and values that differ in case or a
+# trailing space. Two row keys equal the keys that the scans compare with, to test both bounds.
+ROSTER = [
+    ("201300040007", "info", "add", "12 Mill Lane", None),
+    ("201300040007", "info", "room", "East", None),
+    ("201400310911", "info", "logins", None, 4),
+    ("201400310911", "info", "room", "east", None),
+    ("201400775120", "info", "room", "east ", None),
+    ("2014212911", "info", "status", "window", None),
+    ("2014212912", "age", "years", "31", None),
     ("2014212912", "info", "room", "north", None),
-    ("2015911000", "info", "room", "west", None),
+    ("201591100042", "info", "phone", "555-0142", None),
 ]
-A, B, C, D, E, F_ = F6
+LANE, UPPER, LOGINS, EAST, SPACED, STATUS, YEARS, NORTH, PHONE = ROSTER
 
 
 def cell_table(spark, extra=None):
-    return tables(spark, cells=(F6, CELLS), **(extra or {}))
+    return tables(spark, cells=(ROSTER, CELLS), **(extra or {}))
 
 
 @pytest.mark.parametrize(
     "job,expected",
     [
-        (cell_reads.scan_columns_query, [A, C, E, F_]),
-        (cell_reads.row_key_regex, [C, F_]),
-        (cell_reads.row_key_compare, [D, E, F_]),
-        (cell_reads.row_key_substring, [C, F_]),
+        (cell_reads.scan_columns_query, [LANE, UPPER, EAST, SPACED, NORTH]),
+        (cell_reads.row_key_regex, [LOGINS, EAST, STATUS, PHONE]),
+        (cell_reads.row_key_compare, [YEARS, NORTH, PHONE]),
+        (cell_reads.row_key_substring, [LOGINS, EAST, STATUS, PHONE]),
         (cell_reads.family_compare, []),
-        (cell_reads.qualifier_compare, [B, D]),
-        (cell_reads.value_compare, [F_]),
-        (cell_reads.column_value_filter_query, [A, B, C]),
-        (cell_reads.column_value_filter_if_missing, [A, B]),
-        (cell_reads.row_key_prefix, [A, B, C, D, E]),
-        (cell_reads.inclusive_stop, [A, B, C, D, E]),
-        (cell_reads.skip_rows_query, [A, B, C, F_]),
-        (cell_reads.while_match_query, [A, B, C, D]),
-        (cell_reads.filter_list_and, [A, E]),
-        (cell_reads.filter_list_or, [B, C, D, F_]),
+        (cell_reads.qualifier_compare, [STATUS, YEARS]),
+        (cell_reads.value_compare, [STATUS]),
+        (cell_reads.column_value_filter_query, [LOGINS, EAST, STATUS, PHONE]),
+        (cell_reads.column_value_filter_if_missing, [LOGINS, EAST]),
+        (cell_reads.row_key_prefix, ROSTER[2:8]),
+        (cell_reads.inclusive_stop, ROSTER[:8]),
+        (cell_reads.skip_rows_query, [LANE, UPPER, SPACED, STATUS, PHONE]),
+        (cell_reads.while_match_query, [LANE, UPPER]),
+        (cell_reads.filter_list_and, [EAST, SPACED, NORTH]),
+        (cell_reads.filter_list_or, [LOGINS, EAST, STATUS, YEARS, PHONE]),
     ],
     ids=lambda x: getattr(x, "__name__", ""),
 )
-def test_cell_filters_on_reference_example(spark, job, expected):
+def test_cell_filters(spark, job, expected):
     got = rows(job(spark, cell_table(spark)), "row_key", "family", "qualifier", "value", "counter")
-    assert got == sorted(expected)
+    assert got == sorted(expected, key=str)
 
 
 def test_page_rows_exact_limit(spark):
-    got = rows(cell_reads.page_rows(spark.createDataFrame(F6, CELLS), 2), "row_key", "qualifier")
-    assert got == [("2014212910", "room"), ("2014212910", "room2"), ("2014212911", "add")]
+    got = rows(cell_reads.page_rows(spark.createDataFrame(ROSTER, CELLS), 2), "row_key", "qualifier")
+    assert got == [("201300040007", "add"), ("201300040007", "room"), ("201400310911", "logins"), ("201400310911", "room")]
 
 
 def test_conditional_puts_see_earlier_writes(spark):
+    row = SPACED[0]
     cas = [
-        (1, "2014212910", "info", "room2", "1", "info", "room2", "3"),
-        (2, "2014212910", "info", "room2", "1", "info", "room2", "4"),
-        (3, "2014212910", "info", "room2", "3", "info", "room2", "5"),
-        (4, "2014212910", "info", "x", None, "info", "x", "a"),
-        (5, "2014212910", "info", "x", None, "info", "x", "b"),
-        (6, "2014212910", "info", "x", "a", "age", "years", "21"),
+        (1, row, "info", "room", "east ", "info", "room", "west wing"),
+        (2, row, "info", "room", "east ", "info", "room", "attic"),
+        (3, row, "info", "room", "west wing", "info", "status", "moved"),
+        (4, row, "info", "note", None, "info", "note", "first"),
+        (5, row, "info", "note", None, "info", "note", "second"),
+        (6, row, "info", "note", "first", "age", "years", "44"),
     ]
     schema = "seq bigint, row_key string, check_family string, check_qualifier string, expected string, family string, qualifier string, value string"
     d = cell_table(spark, {"cas_requests": (cas, schema)})
     eq = dict(rows(cell_writes.put_if_equals(spark, d), "seq", "applied"))
     absent = dict(rows(cell_writes.put_if_absent(spark, d), "seq", "applied"))
     assert eq == {1: True, 2: False, 3: True, 6: True} and absent == {4: True, 5: False}
-    state = rows(cell_writes.conditional_put_state(spark, d).where("row_key = '2014212910'"), "family", "qualifier", "value")
-    assert state == [("age", "years", "21"), ("info", "room", "east"), ("info", "room2", "5"), ("info", "x", "a")]
+    state = rows(cell_writes.conditional_put_state(spark, d).where(f"row_key = '{row}'"), "family", "qualifier", "value")
+    assert state == [("age", "years", "44"), ("info", "note", "first"), ("info", "room", "west wing"), ("info", "status", "moved")]
 
 
 def test_puts_last_seq_wins_and_rejects(spark):
     puts = [
-        (2, "2014212910", "info", "room", "y"),
-        (1, "2014212910", "info", "room", "x"),
-        (1, "2014212910", "info", "room", "x"),
-        (3, "2014212910", "Info", "room", "z"),
-        (4, "2014212999", "age", "years", None),
+        (2, "201300040007", "info", "room", "y"),
+        (1, "201300040007", "info", "room", "x"),
+        (1, "201300040007", "info", "room", "x"),
+        (3, "201300040007", "Info", "room", "z"),
+        (4, "201300049999", "age", "years", None),
     ]
     specs = ([("roster", ["info", "age"])], "table_name string, families array<string>")
     d = cell_table(spark, {"put_requests": (puts, "seq bigint, row_key string, family string, qualifier string, value string"), "table_specs": specs})
     new = rows(cell_writes.upsert_cells(spark, d), "row_key", "family", "qualifier", "value")
-    assert ("2014212910", "info", "room", "y") in new and len(new) == 6
+    assert ("201300040007", "info", "room", "y") in new and len(new) == 9
     assert rows(cell_writes.put_request_rejects(spark, d), "seq", "reason") == [(3, "undeclared_family"), (4, "null_value")]
 
 
@@ -365,8 +370,8 @@ def test_running_sum_buckets_give_the_same_totals(spark):
 def test_export_lines_in_key_order(spark, scratch):
     d = cell_table(spark)
     got = [(r.line_no, r.line) for r in cell_lookups.export_cells(spark, d).orderBy("line_no").collect()]
-    assert got[0] == (1, "2014212910 info room east") and got[-1] == (6, "2015911000 info room west")
-    assert [n for n, _ in got] == list(range(1, 7))
+    assert got[0] == (1, "201300040007 info add 12 Mill Lane") and got[-1] == (9, "201591100042 info phone 555-0142")
+    assert [n for n, _ in got] == list(range(1, 10))
 
 
 def test_catalog_create_is_idempotent_and_drop_fails_twice(spark):
@@ -390,9 +395,9 @@ def test_catalog_create_is_idempotent_and_drop_fails_twice(spark):
 
 def test_snapshot_validation_quarantines(spark):
     snap = spark.createDataFrame(
-        F6 + [("r1", "addr", "x", "v", None), ("r2", "info", "logins", "v", 3), ("r3", "info", "a", "1", None), ("r3", "info", "a", "1", None)],
+        ROSTER + [("r1", "addr", "x", "v", None), ("r2", "info", "logins", "v", 3), ("r3", "info", "a", "1", None), ("r3", "info", "a", "1", None)],
         CELLS,
     )
     valid, invalid = cell_tables.validate_snapshot(snap, ["info", "age"])
-    assert valid.count() == 6
+    assert valid.count() == 9
     assert sorted(r.reason for r in invalid.collect()) == ["duplicate_key", "duplicate_key", "undeclared_family", "value_and_counter"]
