@@ -178,9 +178,23 @@ def ancestor_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closure(records.edges(edge_lines(spark, tables_dir)).select("child", "parent"))
 
 
+def edges_near_loops(edges: DataFrame) -> DataFrame:
+    """The distinct edges left after repeatedly removing people without a parent or without a child.
+
+    Every loop stays whole, and in a family without loops nothing stays.
+    """
+    left = stored(edges.select("child", "parent").distinct(), "loop-edges")
+    while True:
+        parents, children = left.select(F.col("parent").alias("child")).distinct(), left.select(F.col("child").alias("parent")).distinct()
+        fewer = stored(left.join(parents, "child", "left_semi").join(children, "parent", "left_semi"), "loop-edges")
+        if fewer.count() == left.count():
+            return fewer
+        left = fewer
+
+
 def ancestry_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names that are their own ancestor, with the length of their shortest loop."""
-    c = ancestor_closure(spark, tables_dir)
+    c = closure(edges_near_loops(records.edges(edge_lines(spark, tables_dir))))
     return c.where(F.col("descendant") == F.col("ancestor")).select(
         F.col("descendant").alias("name"), F.col("depth").alias("cycle_length")
     )

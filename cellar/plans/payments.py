@@ -105,15 +105,19 @@ SELECT * FROM ranked WHERE rank <= 10
 
 
 def shop_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per shop: payments, distinct users, active days, first and last day (byte order)."""
+    """Per shop: payments, distinct users, active days, first and last day (byte order).
+
+    Days and users are counted apart. Two distinct counts in one aggregation would copy every payment.
+    """
     pay = payments(pay_log(spark, tables_dir)).select("user_id", "shop_id", "day")
-    return pay.groupBy("shop_id").agg(
-        F.count(F.lit(1)).alias("pay_count"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("day").alias("days"),
+    per_shop = daily_counts(pay).groupBy("shop_id").agg(
+        F.sum("pay_count").cast("bigint").alias("pay_count"),
+        F.count(F.lit(1)).alias("days"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
+    users = pay.select("shop_id", "user_id").distinct().groupBy("shop_id").agg(F.count(F.lit(1)).alias("users"))
+    return per_shop.join(users, "shop_id").select("shop_id", "pay_count", "users", "days", "first_day", "last_day")
 
 
 SHOP_PAYMENT_SUMMARY_SQL = PAYMENT_FIELDS_SQL + """

@@ -1,4 +1,4 @@
-"""Returning users, related parents and split keys. The small tables are made up for these tests."""
+"""Returning users, related parents, loops and split keys. The small tables are made up for these tests."""
 
 from __future__ import annotations
 
@@ -75,6 +75,13 @@ def test_related_parents(spark, sf001, odd):
     assert sorted(map(tuple, found.collect())) == sorted(related(small))
 
 
+def test_loops_are_found_without_the_rest_of_the_family(spark, sf001):
+    ancestors = lineage.ancestor_closure(spark, sf001).where("descendant = ancestor").select("descendant", "depth")
+    assert sorted(map(tuple, lineage.ancestry_cycles(spark, sf001).collect())) == sorted(map(tuple, ancestors.collect()))
+    tree = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d"), ("a", "d")], "child string, parent string")
+    assert lineage.edges_near_loops(tree).isEmpty()
+
+
 def test_a_split_row_gives_the_same_outcomes(spark, sf001):
     cells, requests = read_table(spark, sf001, "cells"), read_table(spark, sf001, "cas_requests")
     whole = sorted(map(tuple, cell_writes.cas_outcomes(cells, requests).collect()))
