@@ -12,7 +12,8 @@ unless there are too few documents to reach the number. Some texts are rewritten
 learns shapes that the patterns do not know.
 
 Defined results: a null text is empty; pattern matches always stay, also where two kinds overlap; added
-spans never overlap another span. Positions count characters, ends exclusive. Repeated rows are searched as
+spans never overlap another span. Counts per kind are of the pattern matches alone, so they do not depend on
+what the field has learned; the spans that it adds are counted apart. Positions count characters, ends exclusive. Repeated rows are searched as
 often as they occur; an empty table gives no rows.
 """
 
@@ -258,23 +259,23 @@ def _written(spans: list[Span]) -> str:
 
 
 def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, a count per kind, ``spans`` as text, and ``base_sha256``, a digest of the pattern matches."""
+    """``doc_id``, pattern matches per kind and a digest of them, all ``spans`` as text, and how many the field added."""
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in (t.as_py() or "" for t in batch.column(1)):
                 base = pattern_spans(text)
-                spans = base + _apart(field_spans(text, weights), base)
-                counts = [sum(kind == k for _, kind, _ in spans) for k in range(len(KINDS))]
-                rows.append((*counts, hashlib.sha256(_written(base).encode()).hexdigest(), _written(spans)))
-            types = [pa.int64()] * len(KINDS) + [pa.string()] * 2
+                added = _apart(field_spans(text, weights), base)
+                counts = [sum(kind == k for _, kind, _ in base) for k in range(len(KINDS))]
+                rows.append((*counts, hashlib.sha256(_written(base).encode()).hexdigest(), _written(base + added), len(added)))
+            types = [pa.int64()] * len(KINDS) + [pa.string()] * 2 + [pa.int64()]
             values = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
-            yield pa.record_batch([batch.column(0), *values], ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
+            yield pa.record_batch([batch.column(0), *values], ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans", "n_added"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"n_{k} bigint" for k in KINDS)
-    return docs.select("doc_id", "text").mapInArrow(searched, f"doc_id {id_type}, {counts}, base_sha256 string, spans string")
+    return docs.select("doc_id", "text").mapInArrow(searched, f"doc_id {id_type}, {counts}, base_sha256 string, spans string, n_added bigint")
 
 
 def learn_personal_data(docs: DataFrame) -> np.ndarray:

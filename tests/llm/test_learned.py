@@ -120,6 +120,14 @@ def test_the_field_adds_phones_without_a_country_code(spark, field, odd_docs, no
     assert personal_data.find_personal_data(no_docs, personal_data.learn_personal_data(no_docs)).isEmpty()
 
 
+def test_counts_are_of_pattern_matches_alone(spark, field):
+    text = "ring (212) 555-0147 soon, or +1 212 555 0148 later"  # made-up numbers
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, field).first()
+    assert found["spans"] == "phone:5:19,phone:29:44"
+    assert (found["n_email"], found["n_ip"], found["n_card"], found["n_phone"], found["n_added"]) == (0, 0, 0, 1, 1)
+
+
 def test_a_first_document_full_of_numbers_does_not_crowd_out_phones():
     """A made-up log comes before made-up texts with phone numbers."""
     draw = np.random.default_rng(7)
