@@ -94,11 +94,15 @@ def _tiles(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _met(anchors: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every anchor tile beside every candidate tile; anchor tiles are repeated once per shard of candidates."""
+    """Every anchor tile beside every candidate tile; anchor tiles are repeated once per shard of candidates.
+
+    The repeated tiles are far larger than Spark estimates from their columns, so the join is told to sort both
+    sides: broadcast, they would all pass through the driver.
+    """
     shards = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
     left = anchors.select(F.col("width").alias("anchor_width"), F.col("tile").alias("anchor_tile"), everywhere)
-    return left.join(candidates.withColumn("shard", F.pmod(F.xxhash64("tile"), F.lit(shards)).cast("int")), "shard").drop("shard")
+    return left.hint("merge").join(candidates.withColumn("shard", F.pmod(F.xxhash64("tile"), F.lit(shards)).cast("int")), "shard").drop("shard")
 
 
 #: From an anchor's row and a tile's ids, labels and scores in falling order: the heaps it feeds.

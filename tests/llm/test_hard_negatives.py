@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellar.llm import hard_negatives
 from cellar.llm.hard_negatives import mine_hard_negatives, strassen
+from cellar.session import stored
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, score string, id string"
 
@@ -58,3 +59,11 @@ def test_tables_without_anchors_or_rows_give_nothing(spark):
     assert mined(spark, [(1, [0.5], 1, None, None)], 20) == []
     assert mined(spark, [(20, [0.5], 1, None, None)], 20) == []
     assert mined(spark, [], 20) == []
+
+
+def test_repeated_tiles_do_not_pass_through_the_driver(spark, capsys):
+    tiles = stored(spark.createDataFrame([(1, bytearray(8))], "width int, tile binary"), "made-up-tiles")
+    met = hard_negatives._met(tiles, tiles)
+    met.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert met.count() == 1
