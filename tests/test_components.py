@@ -1,5 +1,6 @@
 from cellar.plans import lineage
 from cellar.sources import records
+from cellar.operators import components
 from cellar.operators.components import connected_components
 
 
@@ -9,6 +10,16 @@ def test_components_of_chains_stars_and_loops(spark):
     assert found == {(i, 1) for i in range(1, 41)} | {(i, 100) for i in range(100, 120)} | {(50, 50)}
 
 
+def test_every_round_halves_a_long_chain_or_nearly(spark):
+    """Each round moves all links that are left, so their number must fall fast."""
+    links, left = spark.range(2000).selectExpr("id a", "id + 1 b"), 2001
+    for draw in range(2):
+        joined, links = components._contracted(links, draw)
+        assert joined.count() == left
+        left = joined.select("joined").distinct().count()
+        assert links.count() == left - 1 < 0.65 * joined.count()
+
+
 def test_no_edges_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a int, b int")).isEmpty()
 
