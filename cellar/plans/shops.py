@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.parse import strict_date
+from cellar.functions.shipping import ship_by_value
 from cellar.operators.ordering import number_in_order, top_k_per_group
 from cellar.plans.payments import dated_counts, forecast_counts, pay_log
 from cellar.session import stored
@@ -16,6 +19,8 @@ from cellar.sources.records import payments, payments_min_fields
 
 log = logging.getLogger(__name__)
 
+ship_by_value(__name__)
+
 
 # ------------------------------------------------------------------ retention
 
@@ -96,46 +101,76 @@ def shop_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Few factors and strong regularisation: where users share no tastes, the ranking falls back to popularity.
 RANK = 4
 ITERATIONS = 6
+USERS_PER_BLOCK, SHOPS_PER_BLOCK = 5_000, 100_000
+SCORES_AT_ONCE = 4_000_000
 
 
 def _numbered(visits: DataFrame, column: str, number: str) -> DataFrame:
     return number_in_order(visits.select(column).distinct(), [column], number).withColumn(number, F.col(number).cast("int"))
 
 
-def _first_new(candidates: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` best candidates (``user, shop, score``) among shops that they have not visited."""
-    new = candidates.join(visits.select("user", "shop"), ["user", "shop"], "left_anti")
-    return top_k_per_group(new, ["user"], [F.col("score").desc(), F.col("shop")], k)
+def _known_shops(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("user").agg(F.collect_list("shop").alias("known"))
 
 
-def _wanted(visits: DataFrame, k: int) -> DataFrame:
-    """Per user, how many candidates leave ``k`` new ones: their visited shops and ``k``, up to a power of two."""
-    wanted = F.pow(F.lit(2), F.ceil(F.log2(F.count("*") + k))).cast("int")
-    return visits.groupBy("user").agg(wanted.alias("wanted"))
+def _matrix(features: pa.ChunkedArray) -> np.ndarray:
+    return features.combine_chunks().flatten().to_numpy().reshape(len(features), -1)
 
 
-def learned_recommendations(visits: DataFrame, k: int) -> DataFrame:
-    """``user, shop, score, rank`` from a factorisation of ``user, shop, payments`` (alternating least squares).
+def _best_of_block(users: pa.Table, shops: pa.Table, k: int) -> pa.Table:
+    """``user, shop, score`` of each user's ``k`` best shops in a block; of equal ones the first."""
+    shops = shops.sort_by("shop")
+    user, shop, known = users["user"].to_numpy(), shops["shop"].to_numpy(), users["known"].combine_chunks()
+    owner, visited = np.repeat(np.arange(len(user)), known.value_lengths().to_numpy()), known.flatten().to_numpy()
+    here = np.isin(visited, shop)
+    owner, visited = owner[here], np.searchsorted(shop, visited[here])
+    tastes, offers = _matrix(users["features"]), _matrix(shops["features"]).T
+    found = []
+    step = max(1, SCORES_AT_ONCE // len(shop))
+    for start in range(0, len(user), step):
+        scores = tastes[start : start + step] @ offers
+        first, last = np.searchsorted(owner, [start, start + step])
+        scores[owner[first:last] - start, visited[first:last]] = -np.inf
+        least = np.partition(scores, -k, axis=1)[:, -k, None] if k < len(shop) else -np.inf
+        row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+        order = np.lexsort((-scores[row, column], row))
+        row, column = row[order], column[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, column = row[best], column[best]
+        found.append((user[start + row], shop[column], scores[row, column].astype(np.float64)))
+    return pa.table([np.concatenate(values) for values in zip(*found)], ["user", "shop", "score"])
+
 
-    Candidates are scored in blocks of users and shops, and only each user's best ones leave a block.
-    Users who know many shops get more candidates, so that everyone has ``k`` new ones, or all there are.
+def _best_new(visits: DataFrame, users: DataFrame, shops: DataFrame, k: int) -> DataFrame:
+    """``user, shop, score, rank``: each user's ``k`` best shops among those that they have not visited.
+
+    A score is the product of the ``features`` of ``user, known, features`` and ``shop, features``. Blocks of
+    users meet blocks of shops, and only each user's best new ones leave a block.
     """
+    user_block, shop_block = (F.floor(F.col(c) / n).alias(f"{c}s") for c, n in (("user", USERS_PER_BLOCK), ("shop", SHOPS_PER_BLOCK)))
+    left = users.select("*", user_block).crossJoin(F.broadcast(visits.select(shop_block).distinct()))
+    right = shops.select("*", shop_block).crossJoin(F.broadcast(visits.select(user_block).distinct()))
+
+    def best(users: pa.Table, shops: pa.Table) -> pa.Table:
+        return _best_of_block(users, shops, k)
+
+    met = left.groupBy("users", "shops").cogroup(right.groupBy("users", "shops"))
+    found = met.applyInArrow(best, "user int, shop int, score double")
+    return top_k_per_group(found, ["user"], [F.col("score").desc(), F.col("shop")], k)
+
+
+def learned_recommendations(visits: DataFrame, k: int) -> DataFrame:
+    """``user, shop, score, rank`` from a factorisation of ``user, shop, payments`` (alternating least squares)."""
     als = ALS(rank=RANK, maxIter=ITERATIONS, implicitPrefs=True, alpha=1.0, regParam=1.0, seed=7, userCol="user", itemCol="shop", ratingCol="strength")
     model = als.fit(visits.select("user", "shop", F.log1p("payments").alias("strength")))
-    wanted = stored(_wanted(visits, k), "wanted-candidates")
-    found = None
-    for row in wanted.select("wanted").distinct().collect():  # powers of two up to the number of shops
-        users = wanted.where(F.col("wanted") == row.wanted).select("user")
-        some = model.recommendForUserSubset(users, row.wanted).select("user", F.inline("recommendations"))
-        found = some if found is None else found.unionByName(some)
-    return _first_new(found.select("user", "shop", F.col("rating").cast("double").alias("score")), visits, k)
+    users = _known_shops(visits).join(model.userFactors.toDF("user", "features"), "user")
+    return _best_new(visits, users, model.itemFactors.toDF("shop", "features"), k)
 
 
 def popular_recommendations(visits: DataFrame, k: int) -> DataFrame:
     """``user, shop, score, rank``: the shops with most users that a user has not visited."""
-    known = number_in_order(visits.groupBy("shop").agg(F.count("*").alias("users")), [F.col("users").desc(), F.col("shop")], "place")
-    places = _wanted(visits, k).select("user", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("wanted").cast("bigint"))).alias("place"))
-    return _first_new(places.join(known, "place").select("user", "shop", F.col("users").cast("double").alias("score")), visits, k)
+    users = _known_shops(visits).withColumn("features", F.array(F.lit(1.0)))
+    return _best_new(visits, users, visits.groupBy("shop").agg(F.array(F.count("*").cast("double")).alias("features")), k)
 
 
 def recommendation_quality(visits: DataFrame, k: int = 10) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cellar.plans import shops
@@ -68,3 +70,24 @@ def test_recommendations_learn_who_pays_where(spark):
     table = spark.createDataFrame(visits, "user int, shop int, payments bigint").dropDuplicates(["user", "shop"])
     hits = {r.method: r.hits / r.held_back for r in shops.recommendation_quality(table, k=4).collect()}
     assert hits["learned"] > 0.8 > hits["most visited"]
+
+
+def test_only_the_best_new_shops_leave_a_block(monkeypatch):
+    """However many shops a user knows, no more than ``k`` others are sent on; of equal ones the first."""
+    monkeypatch.setattr(shops, "SCORES_AT_ONCE", 100)
+    known = [list(range(0, n, 2)) + [999] for n in range(40)]
+    tastes, offers = np.arange(40.0), np.arange(40) % 7.0
+    users = pa.table({"user": pa.array(range(40), pa.int32()), "known": pa.array(known, pa.list_(pa.int32())), "features": [[t] for t in tastes]})
+    block = pa.table({"shop": pa.array(range(39, -1, -1), pa.int32()), "features": [[o] for o in offers[::-1]]})
+    for k in (3, 25, 60):
+        found = [(r["user"], r["shop"], r["score"]) for r in shops._best_of_block(users, block, k).to_pylist()]
+        new = [sorted((-t * offers[s], s) for s in range(40) if s not in known[u]) for u, t in enumerate(tastes)]
+        assert found == [(u, s, -score) for u, best in enumerate(new) for score, s in best[:k]]
+
+
+def test_recommendations_do_not_depend_on_the_blocks(spark, monkeypatch):
+    visits = spark.createDataFrame([(u, (u * n) % 30, 1) for u in range(1, 50) for n in range(1, 6)], "user int, shop int, payments bigint").distinct()
+    whole = sorted(shops.popular_recommendations(visits, 4).collect())
+    monkeypatch.setattr(shops, "USERS_PER_BLOCK", 7)
+    monkeypatch.setattr(shops, "SHOPS_PER_BLOCK", 8)
+    assert sorted(shops.popular_recommendations(visits, 4).collect()) == whole and len(whole) == 49 * 4
