@@ -1,4 +1,4 @@
-"""Laws of the blocks by which near copies meet. The sets are random numbers."""
+"""Laws of the blocks by which near copies meet, and of the tables that are joined. The sets are random numbers."""
 
 from __future__ import annotations
 
@@ -29,3 +29,29 @@ def test_similar_sets_share_as_many_blocks_as_each_has_to_spare():
 def test_a_set_sends_fewer_blocks_than_shingles():
     draws = np.random.default_rng(6)
     assert max(len(near_copies._signatures(random_set(draws, size))) / size for size in range(500, 3000, 50)) < 0.8
+
+
+def test_texts_that_are_not_wanted_are_dropped_before_they_are_moved(spark, capsys):
+    docs = spark.range(-5_000, 5_000).selectExpr("xxhash64(id) AS doc", "string(id) AS text")
+    ids = docs.where("int(text) % 100 = 0").select("doc")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = near_copies._texts(ids.unionByName(ids), docs.unionByName(docs))
+        texts.explain()
+        found = sorted(int(row.text) for row in texts.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert found == list(range(-5_000, 5_000, 100))
+    assert 0 < plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+    assert near_copies._likely(docs, ids).count() < 150
+
+
+def test_documents_that_share_a_short_name_are_paired(spark):
+    numbers = [5 << 32, (5 << 32) + 1, (5 << 32) + 2, 6 << 32, -1, -2]
+    docs = spark.createDataFrame([(n,) for n in numbers], "doc long")
+    pairs = {tuple(row) for row in near_copies._namesakes(docs).collect()}
+    assert pairs == {(numbers[0], numbers[1]), (numbers[0], numbers[2]), (numbers[1], numbers[2]), (-2, -1)}
+    sent = near_copies._deal([np.array([4], np.uint64)] * len(numbers), numbers, 16).column(2)[0].as_py()
+    assert np.frombuffer(sent, np.uint32).tolist() == [row[0] for row in docs.select(near_copies._name("doc")).collect()]
