cell_row_versions: number stored cells by their count of puts

Symptom: every stored cell went through the running count of puts, so the job shuffled 196 MB for 2.0 million versions.
Evidence: the table cells was read twice, and its rows crossed four shuffles (rows, bucket totals, offsets and back), though a stored value is always its cell's oldest version.
Fix: only puts are counted in call order; a stored value gets its number from how many puts its cell has, and crosses one shuffle.
Effect: at 1 GB of input CPU 533 -> 358 s, shuffle 2.11 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.46 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2154 -> 1673 s, shuffle 12.55 -> 7.95 GB, spill 1.13 -> 0.00 GB, read 3.12 -> 2.88 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 521 -> 515 s, shuffle 2.10 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.44 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellar.operators.running import LONG_MAX, running_sum
+from cellar.operators.running import running_sum
 from cellar.plans.cell_reads import CELL_COLUMNS, KEY, cells
 from cellar.plans.cell_writes import ROSTER_FAMILIES, classify_puts, distinct_requests, put_requests, roster_catalog, winning_puts
 from cellar.session import read_table, stored
@@ -93,11 +93,22 @@ def cell_versions(cells_df: DataFrame, puts: DataFrame, families: list[str] | tu
     ``cells_df`` holds is the oldest version, with ``seq`` NULL.
     """
     valid = classify_puts(puts, families).where("reason IS NULL")
-    written = valid.select(*KEY, "seq", "value", F.lit(None).cast("bigint").alias("counter"), (-F.col("seq")).alias("age"))
-    first = cells_df.select(*KEY, F.lit(None).cast("bigint").alias("seq"), "value", "counter", F.lit(LONG_MAX).alias("age"))
+    written = valid.select(*KEY, "seq", "value", (-F.col("seq")).alias("age"), F.lit(1).alias("one"))
     # Counted in bounded windows, since one cell may get a large share of all puts.
-    counted = running_sum(written.unionByName(first).withColumn("one", F.lit(1)), KEY, "age", "one", "version")
-    return counted.select(*KEY, "version", "seq", "value", "counter")
+    counted = running_sum(written, KEY, "age", "one", "version").withColumn("counter", F.lit(None).cast("bigint"))
+    # What a cell held at first follows all its puts, so it needs their number only: one row a cell, before the held ones.
+    put_counts = written.groupBy(*KEY).agg(F.count("*").alias("versions"))
+    held = cells_df.select(*CELL_COLUMNS, F.lit(1).cast("bigint").alias("versions"), F.lit(True).alias("held"))
+    puts_first = Window.partitionBy(*KEY).orderBy(F.col("held").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    first = (
+        held.unionByName(put_counts, allowMissingColumns=True)
+        .dropna(subset=KEY)  # a cell without its full key has no versions
+        .withColumn("version", F.sum("versions").over(puts_first))
+        .where("held")
+        .withColumn("seq", F.lit(None).cast("bigint"))
+    )
+    columns = [*KEY, "version", "seq", "value", "counter"]
+    return counted.select(*columns).unionByName(first.select(*columns))
 
 
 def cells_before(versions: DataFrame, seq: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cellar.plans.cell_mutations import apply_cell_mutations, cell_row_versions, cells_before, classify_mutations, mutate
+from cellar.plans.cell_mutations import apply_cell_mutations, cell_row_versions, cell_versions, cells_before, classify_mutations, mutate
 from cellar.session import read_table
 
 
@@ -64,3 +64,24 @@ def test_versions_give_the_table_before_any_request(spark, sf001):
     for seq in (numbers[0], numbers[len(numbers) // 2], numbers[-1] + 1):
         expected, _ = loop(spark, tables, {s: r for s, r in puts.items() if s < seq}, {})
         assert {tuple(r)[:3]: tuple(r)[3:] for r in cells_before(versions, seq).collect()} == expected
+
+
+def test_versions_of_odd_rows(spark):
+    """Made-up cells that come twice or lack a part of their key, and a put without a number."""
+    cell = "row_key string, family string, qualifier string"
+    cells = [("r", "info", "a", "old", None), ("r", "info", "a", "old", None), ("r", "age", "b", None, 3), (None, "info", "a", "lost", None)]
+    puts = [(4, "r", "info", "a", "x"), (4, "r", "info", "a", "x"), (70_000, "r", "info", "a", "y"), (5, None, "info", "a", "lost"), (None, "r", "age", "b", "z")]
+    versions = cell_versions(
+        spark.createDataFrame(cells, f"{cell}, value string, counter long"), spark.createDataFrame(puts, f"seq long, {cell}, value string"), ["info", "age"]
+    )
+    assert sorted((r.qualifier, r.version, r.seq, r.value, r.counter) for r in versions.collect()) == [
+        ("a", 1, 70_000, "y", None), ("a", 2, 4, "x", None), ("a", 3, None, "old", None), ("a", 4, None, "old", None), ("b", 2, None, None, 3)
+    ]
+    no_cells, no_puts = [spark.createDataFrame([], columns) for columns in (f"{cell}, value string, counter long", f"seq long, {cell}, value string")]
+    assert cell_versions(no_cells, no_puts, ["info", "age"]).isEmpty()
+
+
+def test_stored_cells_are_read_and_sent_once(spark, sf001):
+    cells, puts = [read_table(spark, sf001, t) for t in ("cells", "put_requests")]
+    plan = cell_versions(cells, puts, ["info", "age"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("cells.parquet") == 1
