@@ -5,8 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellar.session import work_path
+from cellar.session import stored, work_path
 
 
 def fresh_database(spark: SparkSession, name: str) -> str:
@@ -26,7 +27,10 @@ def append_new(rows: DataFrame, table: str, key: list[str], partition: str | Non
     if spark.catalog.tableExists(table):
         held = spark.table(table)
         if partition:
-            held = held.join(rows.select(partition).distinct(), partition, "left_semi")
+            # Needed twice: for the partitions to read and for the append. Stored, so that their source is read once.
+            rows = stored(rows, "rows-to-append")
+            values = [r[0] for r in rows.select(partition).distinct().collect()]  # one for each folder that the rows belong to
+            held = held.where(F.col(partition).isin(values))
         rows = rows.join(held.select(*key), key, "left_anti")
     if partition:
         # One file per value, but for busy values, which are split.
