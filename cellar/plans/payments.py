payment_sessions: bring only sessions near midnight together by user

Symptom: 2.4 million payments caused 161 MB of shuffle writes, in three shuffles of about the same size.
Evidence: after payments were cut into pieces by user and day, all pieces were shuffled again by user (58 MB), though only 21,150 of 2.3 million lay within 30 minutes of midnight and could go on in another day.
Fix: pieces away from midnight are returned as whole sessions; only the others are shuffled by user. The gap is compared in local time, without a time zone.
Effect: at 1 GB of input CPU 766 -> 770 s, shuffle 1.81 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3300 -> 3024 s, shuffle 11.29 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 669 -> 621 s, shuffle 1.81 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -271,8 +271,8 @@ def payment_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 18
     """Each user's payments cut into sessions wherever the gap to the previous payment exceeds 30 minutes.
 
     Payments are first collapsed to distinct (user, event_time, shop) with a count (map-side
-    combine). They are cut within each user's day, and pieces of neighbouring days that lie close
-    enough are joined afterwards. So a busy user's days are sorted by different tasks.
+    combine). They are cut within each user's day. Only pieces close to midnight can go on in another
+    day, so only those are brought together by user. So a busy user's days are sorted by different tasks.
     """
     pay = with_event_time(payments_min_fields(pay_log(spark, tables_dir)).select("user_id", "shop_id", "time"))
     points = (
@@ -286,8 +286,17 @@ def payment_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 18
         .groupBy("user_id", "_day", F.col("session_start").alias("_from"))
         .agg(F.max("event_time").alias("_to"), F.sum("_n").alias("_n"), F.collect_set("shop_id").alias("_shops"))
     )
-    return (
-        _with_session_start(pieces, ["user_id"], "_from", "_to", gap_seconds)
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    near_midnight = F.to_date(F.col("_from") - gap) != F.to_date(F.col("_to") + gap)
+    whole = pieces.where(~near_midnight).select(
+        "user_id",
+        F.col("_from").alias("session_start"),
+        F.col("_to").alias("session_end"),
+        F.col("_n").alias("payments"),
+        F.size("_shops").cast("bigint").alias("shops"),
+    )
+    joined = (
+        _with_session_start(pieces.where(near_midnight), ["user_id"], "_from", "_to", gap_seconds)
         .groupBy("user_id", "session_start")
         .agg(
             F.max("_to").alias("session_end"),
@@ -295,13 +304,14 @@ def payment_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 18
             F.size(F.array_distinct(F.flatten(F.collect_list("_shops")))).cast("bigint").alias("shops"),
         )
     )
+    return whole.unionByName(joined)
 
 
 def _with_session_start(rows: DataFrame, keys: list[str], start: str, end: str, gap_seconds: int) -> DataFrame:
     """``rows`` plus the ``start`` of the first row of their session; rows of a key must not overlap."""
     in_order = Window.partitionBy(*keys).orderBy(start)
     previous = F.lag(end).over(in_order)
-    opens = previous.isNull() | (F.timestamp_diff("SECOND", previous, F.col(start)) > gap_seconds)
+    opens = previous.isNull() | (F.col(start) > previous + F.make_dt_interval(secs=F.lit(gap_seconds)))
     marked = rows.withColumn("_opens", F.when(opens, F.col(start)))
     return marked.withColumn("session_start", F.max("_opens").over(in_order)).drop("_opens")
 

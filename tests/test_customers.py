@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import timedelta
 
@@ -98,3 +99,17 @@ def test_sessions_run_past_midnight(spark, scratch):
     assert [(str(r.session_start), str(r.session_end), r.payments, r.shops) for r in found] == [
         (times[0], times[2], 3, 2), (times[3], times[3], 1, 1), (times[4], times[4], 1, 1)
     ]
+
+
+def test_only_sessions_near_midnight_are_brought_together_by_user(spark, scratch):
+    day = ["00:30:00", "01:00:00", "12:00:00", "12:30:00", "13:00:01", "23:29:59", "23:45:00"]
+    times = [f"2016-07-01 {t}" for t in day] + ["2016-07-02 00:15:00", "2016-07-02 00:45:00", "2016-07-03 00:00:00"]
+    lines = [(i, f"u,{shop},{t}") for i, (t, shop) in enumerate(zip(times, "aabbbabcad"))] * 2
+    spark.createDataFrame([*lines, (99, "u,a,never"), (100, None)], "line_id long, line string").write.parquet(f"{scratch}/pay_log.parquet")
+    sessions = payments.payment_sessions(spark, scratch)
+    assert sorted((str(r.session_start), str(r.session_end), r.payments, r.shops) for r in sessions.collect()) == [
+        (times[0], times[1], 4, 1), (times[2], times[3], 4, 1), (times[4], times[4], 2, 1), (times[5], times[8], 8, 3), (times[9], times[9], 2, 1)
+    ]
+    plan = sessions._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+, \d+\).*\n(.*Project.*\n)?.*Filter", plan)
+    assert "ReusedExchange" in plan  # the payments are sent once for both kinds of session
